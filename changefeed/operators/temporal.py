@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changefeed.operators import segmented
 from changefeed.sources.tables import OFFSET_BLOCK, offset_block
@@ -29,8 +30,16 @@ TIME_SLICE_US = 10 * 60 * 1_000_000
 
 
 def time_slice(ts: Column | str, width_us: int = TIME_SLICE_US) -> Column:
+    """Slice number of a timestamp: whole ``width_us`` microsecond periods."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(width_us)).cast("long")
+    return F.floor(F.unix_micros(c.cast("timestamp")) / F.lit(width_us)).cast("long")
+
+
+def _slice_of(df: DataFrame, name: str, width: int) -> Column:
+    """Slice of a timestamp column, or of a number (divided by ``width``)."""
+    if isinstance(df.schema[name].dataType, (T.TimestampType, T.TimestampNTZType)):
+        return time_slice(name, width)
+    return F.floor(F.col(name) / F.lit(width)).cast("long")
 
 
 def with_arrival(df: DataFrame, out: str = "arrival", partition_keys: Sequence[str] = ("partition",),
@@ -96,8 +105,9 @@ def point_in_time_lookup(events: DataFrame, updates: DataFrame, on: str,
 
     ``events`` and ``updates`` share the key column ``on`` and the order
     columns ``order`` (usually arrival, side, partition, offset, with the side
-    telling which input wins a tie). ``slice_col`` is the leading, timestamp
-    order column used to split a key's timeline. ``payload`` names a column of
+    telling which input wins a tie). ``slice_col`` is a timestamp or number
+    that never decreases along ``order`` (usually the leading order column);
+    its slices of ``slice_width_us`` split a key's timeline. ``payload`` names a column of
     ``updates``; a null payload is a tombstone that clears the key, so a
     later event sees nothing until the next update.
 
@@ -118,7 +128,7 @@ def point_in_time_lookup(events: DataFrame, updates: DataFrame, on: str,
     evs = events.withColumn("_pit_event", F.lit(True))
     both = evs.unionByName(ups, allowMissingColumns=True)
     scanned = segmented.carry_last(
-        both, [on], list(order), time_slice(slice_col, slice_width_us),
+        both, [on], list(order), _slice_of(both, slice_col, slice_width_us),
         F.col("_pit_update"), "_pit_state", inclusive=True, reverse=forward,
     )
     result = (
