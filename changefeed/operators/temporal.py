@@ -120,9 +120,10 @@ def point_in_time_lookup(events: DataFrame, updates: DataFrame, on: str,
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
+    carried = list(order) + ([slice_col] if slice_col not in order else [])
     ups = (
         updates.where(F.col(on).isNotNull())
-        .select(on, *order, F.struct(F.col(payload).alias("v")).alias("_pit_update"))
+        .select(on, *carried, F.struct(F.col(payload).alias("v")).alias("_pit_update"))
         .withColumn("_pit_event", F.lit(False))
     )
     evs = events.withColumn("_pit_event", F.lit(True))

@@ -272,3 +272,197 @@ def onboarding_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
         "card_key",
         F.col("lsn").alias("card_lsn"),
     )
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+
+def _distinct_changes_sql(table: str) -> str:
+    return f'(SELECT DISTINCT ON ("partition", "offset") * FROM {table})'
+
+
+UNWRAP_CHANGES_SQL = f"""
+SELECT after."key" AS "key", after.proposalnumber AS proposalnumber,
+       after.proponentdocument AS proponentdocument, after.product AS product,
+       after.status AS status, "partition", "offset"
+FROM {_distinct_changes_sql('proposal_changes')} WHERE op IN ('c', 'u', 'r')"""
+
+UNWRAP_CHANGES_REWRITE_SQL = f"""
+SELECT img."key" AS "key", img.proposalnumber AS proposalnumber,
+       img.proponentdocument AS proponentdocument, img.product AS product, img.status AS status,
+       CASE WHEN op = 'd' THEN 'true' ELSE 'false' END AS __deleted,
+       op AS __op, ts_ms AS __ts_ms, "partition", "offset"
+FROM (SELECT *, CASE WHEN op = 'd' THEN "before" ELSE after END AS img
+      FROM {_distinct_changes_sql('proposal_changes')} WHERE op IS NOT NULL)"""
+
+
+def _snapshot_sql(rows: str, fields) -> str:
+    st = ", ".join(f"'{f}': \"{f}\"" for f in fields)
+    return f"""
+SELECT "key", 'r' AS op, NULL AS "before", {{{st}}} AS after, 1772409600000::BIGINT AS ts_ms
+FROM {rows}"""
+
+
+SNAPSHOT_CHANGES_PROPOSALS_SQL = _snapshot_sql(
+    "proposal_rows", ("key", "proposalnumber", "proponentdocument", "product", "status"))
+SNAPSHOT_CHANGES_CARDS_SQL = _snapshot_sql(
+    "card_rows", ("key", "cardnumber", "portadordocument", "status"))
+
+
+def _versions_sql(rows: str, changes: str, fields) -> str:
+    st = ", ".join(f"'{f}': \"{f}\"" for f in fields)
+    return f"""
+SELECT "key", 's' AS op, {{{st}}} AS image, 1772409600000::BIGINT AS valid_from,
+       0 AS phase, NULL::BIGINT AS lsn, NULL::INTEGER AS "partition", NULL::BIGINT AS "offset"
+FROM {rows}
+UNION ALL
+SELECT "key", op, CASE WHEN op <> 'd' THEN after END, ts_ms, 1, source.lsn, "partition", "offset"
+FROM {_distinct_changes_sql(changes)} WHERE op IS NOT NULL"""
+
+
+def _replica_sql(rows: str, changes: str, fields) -> str:
+    cols = ", ".join(f"image.\"{f}\" AS \"{f}\"" for f in fields)
+    return f"""
+SELECT {cols} FROM ({_versions_sql(rows, changes, fields)})
+QUALIFY row_number() OVER (PARTITION BY "key"
+          ORDER BY phase DESC, lsn DESC NULLS LAST, "partition" DESC NULLS LAST, "offset" DESC NULLS LAST) = 1
+    AND op <> 'd'"""
+
+
+def _history_sql(rows: str, changes: str, fields) -> str:
+    cols = ", ".join(f"image.\"{f}\" AS \"{f}\"" for f in fields if f != "key")
+    return f"""
+WITH v AS (
+  SELECT *, lead(valid_from) OVER w AS next_from, count(*) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later
+  FROM ({_versions_sql(rows, changes, fields)})
+  WINDOW w AS (PARTITION BY "key" ORDER BY phase, lsn NULLS FIRST, "partition" NULLS FIRST, "offset" NULLS FIRST)
+)
+SELECT "key", CAST(row_number() OVER (PARTITION BY "key" ORDER BY phase, lsn NULLS FIRST,
+                                        "partition" NULLS FIRST, "offset" NULLS FIRST) AS INTEGER) AS version,
+       {cols}, make_timestamptz(valid_from * 1000) AS valid_from,
+       make_timestamptz(next_from * 1000) AS valid_to, later = 0 AS is_current
+FROM v WHERE op <> 'd'"""
+
+
+_PROPOSAL_ROW = ("key", "proposalnumber", "proponentdocument", "product", "status")
+_CARD_ROW = ("key", "cardnumber", "portadordocument", "status")
+PROPOSAL_REPLICA_MERGE_SQL = _replica_sql("proposal_rows", "proposal_changes", _PROPOSAL_ROW)
+CARD_REPLICA_MERGE_SQL = _replica_sql("card_rows", "card_changes", _CARD_ROW)
+PROPOSAL_HISTORY_SQL = _history_sql("proposal_rows", "proposal_changes", _PROPOSAL_ROW)
+CARD_HISTORY_SQL = _history_sql("card_rows", "card_changes", _CARD_ROW)
+
+DOCUMENT_KEY_CHANGES_SQL = f"""
+SELECT "key", version, old_document, proponentdocument AS new_document, valid_from AS changed_at
+FROM (SELECT *, lag(proponentdocument) OVER w AS old_document, lag(version) OVER w AS prev_version
+      FROM ({PROPOSAL_HISTORY_SQL}) WINDOW w AS (PARTITION BY "key" ORDER BY version))
+WHERE prev_version IS NOT NULL AND old_document IS DISTINCT FROM proponentdocument"""
+
+PROPOSAL_STATUS_TRANSITIONS_SQL = f"""
+WITH h AS ({PROPOSAL_HISTORY_SQL}),
+allv AS (
+  SELECT "key", version, status FROM h
+  UNION ALL
+  SELECT "key", version + 1, 'DELETED' FROM h
+  WHERE NOT is_current AND valid_to IS NOT NULL
+    AND version = (SELECT max(version) FROM h h2 WHERE h2."key" = h."key")
+), pairs AS (
+  SELECT "key", lag(status) OVER w AS from_status, status AS to_status, lag(version) OVER w AS pv
+  FROM allv WINDOW w AS (PARTITION BY "key" ORDER BY version)
+)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT "key") AS proposals
+FROM pairs WHERE pv IS NOT NULL GROUP BY from_status, to_status"""
+
+PROPOSAL_ROWS_VS_CHANGES_SQL = f"""
+WITH e AS (
+  SELECT "key", "partition", "offset", op, source.lsn AS lsn,
+         lag(op) OVER (PARTITION BY "key" ORDER BY source.lsn, "partition", "offset") AS prev_op,
+         row_number() OVER (PARTITION BY "key" ORDER BY source.lsn, "partition", "offset") AS n
+  FROM {_distinct_changes_sql('proposal_changes')} WHERE op IS NOT NULL
+), p AS (
+  SELECT e.*, CASE WHEN n = 1 THEN r."key" IS NOT NULL ELSE prev_op <> 'd' END AS present
+  FROM e LEFT JOIN proposal_rows r ON e."key" = r."key"
+)
+SELECT "key", "partition", "offset", op,
+       CASE WHEN op IN ('u', 'd') AND NOT present THEN 'missing'
+            WHEN op = 'c' AND present THEN 'exists' END AS issue
+FROM p
+WHERE (op IN ('u', 'd') AND NOT present) OR (op = 'c' AND present)"""
+
+KEY_ONLY_DELETES_SQL = f"""
+SELECT 'proposal_changes' AS source, "key", "partition", "offset", ts_ms
+FROM {_distinct_changes_sql('proposal_changes')}
+WHERE op = 'd' AND ("before" IS NULL OR ("before"."key" IS NOT NULL AND "before".proposalnumber IS NULL
+      AND "before".proponentdocument IS NULL AND "before".product IS NULL AND "before".status IS NULL))
+UNION ALL
+SELECT 'card_changes', "key", "partition", "offset", ts_ms
+FROM {_distinct_changes_sql('card_changes')}
+WHERE op = 'd' AND ("before" IS NULL OR ("before"."key" IS NOT NULL AND "before".cardnumber IS NULL
+      AND "before".portadordocument IS NULL AND "before".status IS NULL))"""
+
+
+def _audit_sql(scheme: str) -> str:
+    d = [f"CAST(substr(doc, {i + 1}, 1) AS INTEGER)" for i in range(11)]
+    if scheme == "official":
+        s1 = " + ".join(f"{d[i]} * {10 - i}" for i in range(9))
+        c1 = f"(CASE WHEN ({s1}) % 11 < 2 THEN 0 ELSE 11 - ({s1}) % 11 END)"
+        s2 = " + ".join(f"{d[i]} * {11 - i}" for i in range(9)) + f" + {c1} * 2"
+    else:
+        s1 = " + ".join(f"{d[i]} * ({1 - i})" for i in range(9))
+        s2 = " + ".join(f"{d[i]} * ({2 - i})" for i in range(1, 9))
+    def check(s):
+        r = f"((({s}) % 11 + 11) % 11)"
+        return f"(CASE WHEN {r} < 2 THEN 0 ELSE 11 - {r} END)"
+    cls = (f"CASE WHEN doc IS NULL OR NOT regexp_full_match(doc, '[0-9]{{11}}') THEN 'malformed' "
+           f"WHEN {d[9]} = {check(s1)} AND {d[10]} = {check(s2)} THEN 'valid' ELSE 'invalid' END")
+    return f"""
+WITH docs AS (
+  SELECT 'proposal_rows' AS source, status, proponentdocument AS doc FROM proposal_rows
+  UNION ALL
+  SELECT 'card_rows', status, portadordocument FROM card_rows
+), c AS (SELECT source, status, {cls} AS cls FROM docs)
+SELECT source, status, count(*) FILTER (WHERE cls = 'valid') AS valid,
+       count(*) FILTER (WHERE cls = 'invalid') AS invalid,
+       count(*) FILTER (WHERE cls = 'malformed') AS malformed
+FROM c GROUP BY source, status"""
+
+
+AUDIT_DOCUMENTS_SAMPLE_SQL = _audit_sql("sample")
+AUDIT_DOCUMENTS_OFFICIAL_SQL = _audit_sql("official")
+
+ONBOARDING_END_TO_END_SQL = f"""
+WITH img AS (
+  SELECT 0 AS side, 0 AS phase, NULL::BIGINT AS lsn, "key" AS row_key, NULL::INTEGER AS "partition",
+         NULL::BIGINT AS "offset", proponentdocument AS doc, CAST(proposalnumber AS VARCHAR) AS pnum,
+         product, NULL::VARCHAR AS cnum, NULL::VARCHAR AS ckey,
+         "key" IS NOT NULL AND proposalnumber IS NOT NULL AND proponentdocument IS NOT NULL
+           AND product IS NOT NULL AND status IS NOT NULL AS complete
+  FROM proposal_rows
+  UNION ALL
+  SELECT 1, 0, NULL, "key", NULL, NULL, portadordocument, NULL, NULL, cardnumber, "key",
+         "key" IS NOT NULL AND cardnumber IS NOT NULL AND portadordocument IS NOT NULL AND status IS NOT NULL
+  FROM card_rows
+  UNION ALL
+  SELECT 0, 1, source.lsn, NULL, "partition", "offset", r.proponentdocument, CAST(r.proposalnumber AS VARCHAR),
+         r.product, NULL, NULL,
+         r."key" IS NOT NULL AND r.proposalnumber IS NOT NULL AND r.proponentdocument IS NOT NULL
+           AND r.product IS NOT NULL AND r.status IS NOT NULL
+  FROM (SELECT *, CASE WHEN op = 'd' THEN "before" ELSE after END AS r
+        FROM {_distinct_changes_sql('proposal_changes')} WHERE op IS NOT NULL)
+  UNION ALL
+  SELECT 1, 1, source.lsn, NULL, "partition", "offset", r.portadordocument, NULL, NULL, r.cardnumber, r."key",
+         r."key" IS NOT NULL AND r.cardnumber IS NOT NULL AND r.portadordocument IS NOT NULL AND r.status IS NOT NULL
+  FROM (SELECT *, CASE WHEN op = 'd' THEN "before" ELSE after END AS r
+        FROM {_distinct_changes_sql('card_changes')} WHERE op IS NOT NULL)
+), s AS (
+  SELECT *, last_value(CASE WHEN side = 0 THEN {{'pnum': pnum, 'product': product}} END IGNORE NULLS) OVER (
+              PARTITION BY doc ORDER BY phase, lsn NULLS FIRST, side, row_key NULLS FIRST,
+                                        "partition" NULLS FIRST, "offset" NULLS FIRST
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS p
+  FROM img WHERE complete AND doc IS NOT NULL
+)
+SELECT CASE lower(translate(p.product, 'İıſK', 'iisk'))
+         WHEN 'consignado' THEN 'event-new-client-consignado'
+         WHEN 'private' THEN 'event-new-client-private' END AS topic,
+       doc AS record_key, cnum AS "cardNumber", p.pnum AS "proposalNumber", doc AS document,
+       p.product AS product, 'CREATED' AS status, ckey AS card_key, lsn AS card_lsn
+FROM s
+WHERE side = 1 AND p IS NOT NULL AND lower(translate(p.product, 'İıſK', 'iisk')) IN ('consignado', 'private')"""

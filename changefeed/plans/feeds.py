@@ -71,3 +71,64 @@ def client_events(decoded: DataFrame) -> DataFrame:
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
     )
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+# The decoded logs stated in DuckDB SQL over the tables, for checking the
+# jobs above and the queries built on them: one row per distinct record, its
+# arrival, outcome and fields.
+
+def _decoded_sql(table: str, fields) -> str:
+    required = " OR ".join(f"json_extract_string(obj, '$.{f}') IS NULL" for f in fields)
+    cols = ", ".join(f"json_extract_string(obj, '$.{f}') AS \"{f}\"" for f in fields)
+    return f"""
+SELECT "topic", "partition", "offset", "timestamp", arrival,
+       "key" AS record_key_bytes, "value" AS raw_value,
+       CASE WHEN "value" IS NULL THEN 'tombstone'
+            WHEN obj IS NULL THEN 'undecodable'
+            WHEN {required} THEN 'incomplete'
+            ELSE 'event' END AS outcome,
+       {cols},
+       json_extract_string(obj, '$.__deleted') AS deleted,
+       json_extract_string(obj, '$.__op') AS op,
+       TRY_CAST(json_extract_string(obj, '$.__ts_ms') AS BIGINT) AS ts_ms,
+       json_keys(obj) AS field_names
+FROM (
+  SELECT *, CASE WHEN json_type(js) = 'OBJECT' THEN js END AS obj
+  FROM (
+    SELECT *, CASE WHEN json_valid(txt) THEN txt END AS js
+    FROM (
+      SELECT *, try(decode("value")) AS txt,
+             max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS arrival
+      FROM (SELECT DISTINCT ON ("partition", "offset") * FROM {table})
+    )
+  )
+)"""
+
+
+PROPOSAL_DECODED_SQL = _decoded_sql("proposal_feed", PROPOSAL_FIELDS)
+CARD_DECODED_SQL = _decoded_sql("card_feed", CARD_FIELDS)
+
+# Proposal and card events in join order, and every card with the proposal in
+# force when it arrived (``inforce``, null when none).
+CARDS_WITH_PROPOSAL_SQL = f"""
+WITH p AS (SELECT * FROM ({PROPOSAL_DECODED_SQL}) WHERE outcome = 'event'),
+c AS (SELECT * FROM ({CARD_DECODED_SQL}) WHERE outcome = 'event'),
+u AS (
+  SELECT proponentdocument AS document, arrival, 0 AS side, "partition", "offset",
+         NULL::VARCHAR AS card_key, NULL::VARCHAR AS cardnumber, NULL::VARCHAR AS card_deleted,
+         NULL::TIMESTAMPTZ AS card_timestamp,
+         {{'key': "key", 'proposalnumber': proposalnumber, 'product': product, 'status': status,
+          'deleted': deleted, 'arrival': arrival, 'partition': "partition", 'offset': "offset"}} AS prop
+  FROM p
+  UNION ALL BY NAME
+  SELECT portadordocument AS document, arrival, 1 AS side, "partition", "offset",
+         "key" AS card_key, cardnumber, deleted AS card_deleted, "timestamp" AS card_timestamp,
+         NULL AS prop
+  FROM c
+)
+SELECT *, last_value(prop IGNORE NULLS) OVER (
+            PARTITION BY document ORDER BY arrival, side, "partition", "offset"
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS inforce
+FROM u"""

@@ -413,3 +413,176 @@ def onboarding_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     card number or document is part of the output."""
     return stage_counts(feeds.decoded_proposals(spark, tables_dir),
                         feeds.decoded_cards(spark, tables_dir))
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+
+_ROUTE_SQL = ("CASE lower(translate({c}, 'İıſK', 'iisk')) "
+              "WHEN 'consignado' THEN 'event-new-client-consignado' "
+              "WHEN 'private' THEN 'event-new-client-private' END")
+
+PROPOSAL_CREATED_EVENTS_SQL = f"""
+SELECT proponentdocument AS record_key, "key", proposalnumber, proponentdocument, product, status,
+       "timestamp", "partition" AS source_partition, "offset" AS source_offset
+FROM ({feeds.PROPOSAL_DECODED_SQL}) WHERE outcome = 'event'"""
+
+CARD_CREATED_EVENTS_SQL = f"""
+SELECT portadordocument AS record_key, "key", cardnumber, portadordocument, status,
+       "timestamp", "partition" AS source_partition, "offset" AS source_offset
+FROM ({feeds.CARD_DECODED_SQL}) WHERE outcome = 'event'"""
+
+LOOKUP_JOIN_LEFT_SQL = f"""
+SELECT document, card_key, cardnumber, card_timestamp,
+       "partition" AS card_partition, "offset" AS card_offset,
+       inforce.key AS proposal_key, inforce.proposalnumber AS proposalnumber,
+       inforce.product AS product, inforce.status AS proposal_status,
+       inforce.partition AS proposal_partition, inforce.offset AS proposal_offset
+FROM ({feeds.CARDS_WITH_PROPOSAL_SQL}) WHERE side = 1"""
+
+CLIENT_CREATED_EVENTS_SQL = f"""
+SELECT document AS record_key, document AS "key", cardnumber AS "cardNumber",
+       inforce.proposalnumber AS "proposalNumber", document, inforce.product AS product,
+       'CREATED' AS status, card_timestamp AS "timestamp",
+       "partition" AS card_partition, "offset" AS card_offset
+FROM ({feeds.CARDS_WITH_PROPOSAL_SQL}) WHERE side = 1 AND inforce IS NOT NULL"""
+
+ONBOARDING_ROUTED_SQL = f"""
+SELECT {_ROUTE_SQL.format(c='product')} AS topic, *
+FROM ({CLIENT_CREATED_EVENTS_SQL})
+WHERE {_ROUTE_SQL.format(c='product')} IS NOT NULL"""
+
+LATEST_PROPOSAL_BY_DOCUMENT_SQL = f"""
+SELECT proponentdocument AS document, "key", proposalnumber, product, status, "timestamp",
+       "partition" AS source_partition, "offset" AS source_offset
+FROM ({feeds.PROPOSAL_DECODED_SQL}) WHERE outcome = 'event'
+QUALIFY row_number() OVER (PARTITION BY proponentdocument
+                           ORDER BY arrival DESC, "partition" DESC, "offset" DESC) = 1"""
+
+DOCUMENT_PROPOSAL_TIMELINE_SQL = f"""
+SELECT proponentdocument AS document,
+       row_number() OVER w AS seq, "key", proposalnumber, product, status,
+       arrival AS in_force_from, lead(arrival) OVER w AS in_force_to
+FROM ({feeds.PROPOSAL_DECODED_SQL}) WHERE outcome = 'event'
+WINDOW w AS (PARTITION BY proponentdocument ORDER BY arrival, "partition", "offset")"""
+
+CURRENT_PROPOSALS_FROM_FEED_SQL = f"""
+WITH ups AS (
+  SELECT decode(record_key_bytes) AS record_key, * FROM ({feeds.PROPOSAL_DECODED_SQL})
+  WHERE outcome <> 'undecodable'
+), per_partition AS (
+  SELECT * FROM ups
+  QUALIFY row_number() OVER (PARTITION BY record_key, "partition" ORDER BY "offset" DESC) = 1
+)
+SELECT record_key, "key", proposalnumber, proponentdocument, product, status, deleted, "partition", "offset"
+FROM per_partition
+QUALIFY row_number() OVER (PARTITION BY record_key ORDER BY "timestamp" DESC, "partition" DESC) = 1
+    AND outcome <> 'tombstone'"""
+
+FINAL_VS_IN_FORCE_DIFF_SQL = f"""
+WITH m AS ({LOOKUP_JOIN_LEFT_SQL}), f AS ({LATEST_PROPOSAL_BY_DOCUMENT_SQL})
+SELECT m.card_partition, m.card_offset, m.document, m.proposal_key AS in_force_key,
+       m.product AS in_force_product, f."key" AS final_key, f.product AS final_product,
+       m.product IS DISTINCT FROM f.product AS product_changed
+FROM m JOIN f ON m.document = f.document
+WHERE m.proposal_key IS NOT NULL
+  AND (m.proposal_partition <> f.source_partition OR m.proposal_offset <> f.source_offset)"""
+
+_LOST_WITH_NEXT_SQL = f"""
+SELECT *, first_value(CASE WHEN side = 0 THEN arrival END IGNORE NULLS) OVER (
+            PARTITION BY document ORDER BY arrival, side, "partition", "offset"
+            ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_proposal_arrival
+FROM ({feeds.CARDS_WITH_PROPOSAL_SQL})"""
+
+CARD_FIRST_RACE_SQL = f"""
+SELECT "partition" AS card_partition, "offset" AS card_offset, document, arrival AS card_arrival,
+       next_proposal_arrival AS proposal_arrival,
+       epoch_us(next_proposal_arrival) - epoch_us(arrival) AS delay_us
+FROM ({_LOST_WITH_NEXT_SQL})
+WHERE side = 1 AND inforce IS NULL AND next_proposal_arrival IS NOT NULL"""
+
+LOST_CARDS_DAILY_SQL = f"""
+SELECT CAST(timezone('UTC', card_timestamp) AS DATE) AS day,
+       CASE WHEN next_proposal_arrival IS NOT NULL THEN 'proposal_later' ELSE 'never' END AS reason,
+       count(*) AS cards, count(DISTINCT document) AS documents
+FROM ({_LOST_WITH_NEXT_SQL})
+WHERE side = 1 AND inforce IS NULL
+GROUP BY ALL"""
+
+CLIENTS_BY_PROPOSAL_STATUS_SQL = f"""
+SELECT proposal_status, count(*) AS clients, count(DISTINCT card_key) AS cards
+FROM ({LOOKUP_JOIN_LEFT_SQL}) WHERE proposal_key IS NOT NULL
+GROUP BY proposal_status"""
+
+CLIENTS_FROM_DELETES_SQL = f"""
+SELECT "partition" AS card_partition, "offset" AS card_offset, document,
+       coalesce(card_deleted = 'true', false) AS card_deleted,
+       coalesce(inforce.deleted = 'true', false) AS proposal_deleted
+FROM ({feeds.CARDS_WITH_PROPOSAL_SQL})
+WHERE side = 1 AND inforce IS NOT NULL
+  AND (coalesce(card_deleted = 'true', false) OR coalesce(inforce.deleted = 'true', false))"""
+
+TIME_TO_CARD_SQL = f"""
+WITH u AS ({feeds.CARDS_WITH_PROPOSAL_SQL}),
+ranked AS (
+  SELECT *, count(*) FILTER (WHERE side = 0) OVER (
+              PARTITION BY document ORDER BY arrival, side, "partition", "offset"
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS proposals_so_far
+  FROM u
+), firsts AS (
+  SELECT document,
+         min(arrival) FILTER (WHERE side = 0) AS first_proposal_arrival,
+         arg_min(arrival, (arrival, "partition", "offset")) FILTER (WHERE side = 1 AND proposals_so_far > 0)
+           AS first_card_arrival
+  FROM ranked GROUP BY document
+)
+SELECT document, first_proposal_arrival, first_card_arrival,
+       epoch_us(first_card_arrival) - epoch_us(first_proposal_arrival) AS delay_us
+FROM firsts WHERE first_card_arrival IS NOT NULL"""
+
+CLIENT_DEDUP_BY_CARD_SQL = f"""
+SELECT cardnumber AS "cardNumber",
+       arg_min(document, (arrival, "partition", "offset")) AS document,
+       arg_min(inforce.proposalnumber, (arrival, "partition", "offset")) AS "proposalNumber",
+       arg_min(inforce.product, (arrival, "partition", "offset")) AS product,
+       arg_min("partition", (arrival, "partition", "offset")) AS card_partition,
+       arg_min("offset", (arrival, "partition", "offset")) AS card_offset,
+       count(*) AS clients
+FROM ({feeds.CARDS_WITH_PROPOSAL_SQL})
+WHERE side = 1 AND inforce IS NOT NULL
+GROUP BY cardnumber"""
+
+ONBOARDING_FUNNEL_WEEKLY_SQL = f"""
+WITH k AS (
+  SELECT "timestamp", 'proposals' AS kind FROM ({feeds.PROPOSAL_DECODED_SQL}) WHERE outcome = 'event' AND op = 'c'
+  UNION ALL
+  SELECT "timestamp", 'cards' FROM ({feeds.CARD_DECODED_SQL}) WHERE outcome = 'event' AND op = 'c'
+  UNION ALL
+  SELECT "timestamp", 'clients' FROM ({CLIENT_CREATED_EVENTS_SQL})
+  UNION ALL
+  SELECT "timestamp", 'routed' FROM ({ONBOARDING_ROUTED_SQL})
+)
+SELECT CAST(date_trunc('week', timezone('UTC', "timestamp")) AS DATE) AS week,
+       count(*) FILTER (WHERE kind = 'proposals') AS proposals,
+       count(*) FILTER (WHERE kind = 'cards') AS cards,
+       count(*) FILTER (WHERE kind = 'clients') AS clients,
+       count(*) FILTER (WHERE kind = 'routed') AS routed
+FROM k GROUP BY ALL"""
+
+ONBOARDING_STAGE_COUNTS_SQL = f"""
+WITH domain(stage, outcome) AS (VALUES
+  ('proposal_read', 'event'), ('proposal_read', 'tombstone'), ('proposal_read', 'undecodable'),
+  ('proposal_read', 'incomplete'), ('card_read', 'event'), ('card_read', 'tombstone'),
+  ('card_read', 'undecodable'), ('card_read', 'incomplete'), ('client', 'matched'),
+  ('client', 'unmatched'), ('route', 'event-new-client-consignado'),
+  ('route', 'event-new-client-private'), ('route', 'dropped')
+), j AS (SELECT * FROM ({feeds.CARDS_WITH_PROPOSAL_SQL}) WHERE side = 1),
+c AS (
+  SELECT 'proposal_read' AS stage, outcome FROM ({feeds.PROPOSAL_DECODED_SQL})
+  UNION ALL SELECT 'card_read', outcome FROM ({feeds.CARD_DECODED_SQL})
+  UNION ALL SELECT 'client', CASE WHEN inforce IS NULL THEN 'unmatched' ELSE 'matched' END FROM j
+  UNION ALL SELECT 'route', coalesce({_ROUTE_SQL.format(c='inforce.product')}, 'dropped')
+            FROM j WHERE inforce IS NOT NULL
+)
+SELECT d.stage, d.outcome, count(c.stage) AS records
+FROM domain d LEFT JOIN c ON d.stage = c.stage AND d.outcome = c.outcome
+GROUP BY d.stage, d.outcome"""

@@ -92,3 +92,30 @@ def proposal_number_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.countDistinct("proponentdocument").alias("documents"),
     )
     return g.where(F.col("proposals") >= 2)
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+
+_CARD_EVENTS_SQL = f"SELECT * FROM ({feeds.CARD_DECODED_SQL}) WHERE outcome = 'event'"
+
+HOT_DOCUMENTS_TOPK_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY cards DESC, document) AS INTEGER) AS "rank", document, cards,
+       cards / (SELECT count(*) FROM ({_CARD_EVENTS_SQL})) AS share
+FROM (SELECT portadordocument AS document, count(*) AS cards FROM ({_CARD_EVENTS_SQL}) GROUP BY 1)
+ORDER BY cards DESC, document LIMIT 20"""
+
+HEAVY_HITTER_DOCUMENTS_SQL = f"""
+SELECT portadordocument AS document, CAST(count(*) AS DOUBLE) AS est_cards
+FROM ({_CARD_EVENTS_SQL}) GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM ({_CARD_EVENTS_SQL}))"""
+
+MULTI_CARD_HOLDERS_SQL = f"""
+SELECT portadordocument AS document, count(DISTINCT "key") AS card_keys,
+       count(DISTINCT replace(cardnumber, ' ', '')) AS card_numbers,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM ({_CARD_EVENTS_SQL}) GROUP BY 1 HAVING count(DISTINCT "key") >= 2"""
+
+PROPOSAL_NUMBER_REUSE_SQL = f"""
+SELECT proposalnumber, count(DISTINCT "key") AS proposals, count(DISTINCT proponentdocument) AS documents
+FROM ({feeds.PROPOSAL_DECODED_SQL}) WHERE outcome = 'event'
+GROUP BY 1 HAVING count(DISTINCT "key") >= 2"""

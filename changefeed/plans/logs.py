@@ -163,3 +163,66 @@ def tombstone_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
             (F.col("deletes") - F.col("paired")).alias("unpaired"), "tombstones", "orphans")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+
+DUPLICATE_DELIVERIES_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS source, (SELECT count(*) FROM {t}) AS "rows",
+       (SELECT count(*) FROM (SELECT DISTINCT "partition", "offset" FROM {t})) AS records,
+       (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT "partition", "offset" FROM {t})) AS relanded,
+       (SELECT count(*) FROM (
+          SELECT * FROM (SELECT DISTINCT ON ("partition", "offset") * FROM {t})
+          QUALIFY row_number() OVER (PARTITION BY "partition", "key", "value" ORDER BY "offset") > 1)) AS resent"""
+    for t in FEED_TABLES)
+
+_RECORDS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS source, "partition", "offset", "timestamp",
+           {'"value" IS NULL' if t in FEED_TABLES else 'op IS NULL'} AS tombstone
+    FROM (SELECT DISTINCT ON ("partition", "offset") * FROM {t})"""
+    for t in FEED_TABLES + CHANGE_TABLES)
+
+LATE_RECORDS_SQL = f"""
+WITH r AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY source, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM ({_RECORDS_SQL})
+)
+SELECT source, "partition", count(*) AS records,
+       count(*) FILTER (WHERE "timestamp" < prev_max) AS late,
+       coalesce(max(epoch_us(prev_max) - epoch_us("timestamp")) FILTER (WHERE "timestamp" < prev_max), 0)
+         AS max_lateness_us
+FROM r GROUP BY source, "partition\""""
+
+PARTITION_STATS_SQL = f"""
+SELECT source, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp,
+       count(*) FILTER (WHERE tombstone) AS tombstones
+FROM ({_RECORDS_SQL}) GROUP BY source, "partition\""""
+
+CAPTURE_LAG_HOURLY_SQL = f"""
+WITH l AS (
+  SELECT topic, ts_ms, floor(epoch_us("timestamp") / 1000)::BIGINT - ts_ms AS lag_ms
+  FROM ({feeds.PROPOSAL_DECODED_SQL}) WHERE ts_ms IS NOT NULL
+  UNION ALL
+  SELECT topic, ts_ms, floor(epoch_us("timestamp") / 1000)::BIGINT - ts_ms
+  FROM ({feeds.CARD_DECODED_SQL}) WHERE ts_ms IS NOT NULL
+)
+SELECT topic, date_trunc('hour', make_timestamptz(ts_ms * 1000)) AS hour, count(*) AS records,
+       max(lag_ms) AS max_lag_ms, avg(lag_ms) AS mean_lag_ms
+FROM l GROUP BY ALL"""
+
+TOMBSTONE_PAIRS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS source,
+       count(*) FILTER (WHERE is_del) AS deletes,
+       count(*) FILTER (WHERE is_del AND coalesce(next_tomb, false)) AS paired,
+       count(*) FILTER (WHERE is_del) - count(*) FILTER (WHERE is_del AND coalesce(next_tomb, false)) AS unpaired,
+       count(*) FILTER (WHERE is_tomb) AS tombstones,
+       count(*) FILTER (WHERE is_tomb AND NOT coalesce(prev_del, false)) AS orphans
+FROM (
+  SELECT *, lead(is_tomb) OVER w AS next_tomb, lag(is_del) OVER w AS prev_del
+  FROM (SELECT "partition", "offset", record_key_bytes, outcome = 'tombstone' AS is_tomb,
+               outcome IN ('event', 'incomplete') AND deleted = 'true' AS is_del
+        FROM ({sql}))
+  WINDOW w AS (PARTITION BY "partition", record_key_bytes ORDER BY "offset")
+)""" for name, sql in (("proposal_feed", feeds.PROPOSAL_DECODED_SQL), ("card_feed", feeds.CARD_DECODED_SQL)))

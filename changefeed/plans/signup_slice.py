@@ -58,3 +58,27 @@ def new_client_feeds(events: DataFrame) -> DataFrame:
 def new_client_feeds_from_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed new clients from the ``events`` table of ``tables_dir``."""
     return new_client_feeds(read_table(spark, tables_dir, "events"))
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+# Proposals and cards derived from the events table, joined as of each card's
+# time (greatest proposal time not after it, greater event id on a tie).
+
+NEW_CLIENT_FEEDS_SQL = """
+WITH ev AS (SELECT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+u AS (
+  SELECT lpad(user_id::VARCHAR, 11, '0') AS document, ts, 0 AS side, event_id,
+         {'num': event_id::VARCHAR,
+          'product': ['consignado', 'private', 'CONSIGNADO', 'Private', 'other'][event_id % 5 + 1]} AS p
+  FROM ev WHERE event_type = 'signup'
+  UNION ALL
+  SELECT lpad(user_id::VARCHAR, 11, '0'), ts, 1, event_id, NULL FROM ev WHERE event_type = 'purchase'
+), s AS (
+  SELECT *, last_value(p IGNORE NULLS) OVER (PARTITION BY document ORDER BY ts, side, event_id
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS inforce
+  FROM u
+)
+SELECT 'event-new-client-' || lower(inforce.product) AS topic, document AS "key",
+       event_id::VARCHAR AS "cardNumber", inforce.num AS "proposalNumber", document,
+       inforce.product AS product, 'CREATED' AS status
+FROM s WHERE side = 1 AND lower(inforce.product) IN ('consignado', 'private')"""
