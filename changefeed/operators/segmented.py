@@ -57,6 +57,15 @@ def _carried(summary: DataFrame, keys: list[str], value: str, kind: str) -> Data
     return summary.select(*keys, _B, agg.alias("_seg_carry"))
 
 
+def _join_carry(d: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join the per-bucket carry back onto the rows; null keys and null
+    buckets match each other (they form their own group)."""
+    cols = keys + [_B]
+    right = carry.select(*[F.col(c).alias(f"_seg_r{i}") for i, c in enumerate(cols)], "_seg_carry")
+    cond = [d[c].eqNullSafe(right[f"_seg_r{i}"]) for i, c in enumerate(cols)]
+    return d.join(right, cond, "left").drop(*[f"_seg_r{i}" for i in range(len(cols))])
+
+
 def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                bucket: Column, value: Column, out: str, *, inclusive: bool = True,
                reverse: bool = False) -> DataFrame:
@@ -80,7 +89,7 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     )
     carry = _carried(summary, keys, "_seg_s", "last")
     return (
-        d.join(carry, keys + [_B], "left")
+        _join_carry(d, carry, keys)
         .withColumn(out, F.coalesce("_seg_local", "_seg_carry"))
         .drop("_seg_v", "_seg_local", "_seg_carry", _B)
     )
@@ -106,7 +115,7 @@ def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     summary = src.groupBy(*keys, _B).agg(F.max("_seg_v").alias("_seg_s"))
     carry = _carried(summary, keys, "_seg_s", "max")
     return (
-        d.join(carry, keys + [_B], "left")
+        _join_carry(d, carry, keys)
         .withColumn(out, F.greatest("_seg_local", "_seg_carry"))
         .drop("_seg_v", "_seg_local", "_seg_carry", _B)
     )
@@ -122,7 +131,7 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     summary = d.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_seg_s"))
     carry = _carried(summary, keys, "_seg_s", "sum")
     return (
-        d.join(carry, keys + [_B], "left")
+        _join_carry(d, carry, keys)
         .withColumn(out, (F.col("_seg_local") + F.col("_seg_carry")).cast("int"))
         .drop("_seg_local", "_seg_carry", _B)
     )

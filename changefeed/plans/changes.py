@@ -237,10 +237,11 @@ _E2E_ORDER = ["phase", "lsn", "side", "row_key", "partition", "offset"]
 
 
 def _e2e_slice():
-    # Capture-start rows: one slice per table and leading key character; envelopes:
-    # ranges of commit positions. Never decreasing along the order above.
+    # Capture-start rows: one slice per table and leading key character; then
+    # envelopes without a commit position; then ranges of commit positions.
+    # Never decreasing along the order above.
     rows_slice = (F.col("side") * 0x110000 + F.ascii(F.col("row_key")) - (1 << 40))
-    env_slice = F.floor(F.col("lsn") / F.lit(cdc.LSN_BUCKET))
+    env_slice = F.coalesce(F.floor(F.col("lsn") / F.lit(cdc.LSN_BUCKET)), F.lit(-1))
     return F.when(F.col("phase") == 0, rows_slice).otherwise(env_slice)
 
 
@@ -374,8 +375,8 @@ FROM pairs WHERE pv IS NOT NULL GROUP BY from_status, to_status"""
 PROPOSAL_ROWS_VS_CHANGES_SQL = f"""
 WITH e AS (
   SELECT "key", "partition", "offset", op, source.lsn AS lsn,
-         lag(op) OVER (PARTITION BY "key" ORDER BY source.lsn, "partition", "offset") AS prev_op,
-         row_number() OVER (PARTITION BY "key" ORDER BY source.lsn, "partition", "offset") AS n
+         lag(op) OVER (PARTITION BY "key" ORDER BY source.lsn NULLS FIRST, "partition", "offset") AS prev_op,
+         row_number() OVER (PARTITION BY "key" ORDER BY source.lsn NULLS FIRST, "partition", "offset") AS n
   FROM {_distinct_changes_sql('proposal_changes')} WHERE op IS NOT NULL
 ), p AS (
   SELECT e.*, CASE WHEN n = 1 THEN r."key" IS NOT NULL ELSE prev_op <> 'd' END AS present

@@ -419,18 +419,21 @@ def proposal_replica_upserts(spark: SparkSession, tables_dir: str, *,
     rows = read_table(spark, tables_dir, "proposal_rows")
     fields = [f for f in rows.columns if f != "key"]
     changes = read_table_stream(spark, tables_dir, "proposal_changes", max_files_per_trigger)
+    image_fields = ["image_key"] + fields
     images = changes.where(F.col("op").isNotNull()).select(
         "key", "op",
+        F.when(F.col("op") == "d", F.col("before.key")).otherwise(F.col("after.key")).alias("image_key"),
         *[F.when(F.col("op") == "d", F.col(f"before.{f}")).otherwise(F.col(f"after.{f}")).alias(f)
           for f in fields],
         F.col("source.lsn").alias("lsn"), "partition", "offset")
     schema = T.StructType(
-        [T.StructField("key", T.StringType()), T.StructField("op", T.StringType())]
+        [T.StructField("key", T.StringType()), T.StructField("op", T.StringType()),
+         T.StructField("image_key", T.StringType())]
         + [rows.schema[f] for f in fields]
         + [T.StructField("lsn", T.LongType()), T.StructField("partition", T.IntegerType()),
            T.StructField("offset", T.LongType()), T.StructField("deleted", T.BooleanType())])
     merged = images.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=ReplicaMerge(fields), outputStructType=schema,
+        statefulProcessor=ReplicaMerge(image_fields), outputStructType=schema,
         outputMode="Update", timeMode="None")
     run_to_end(start(merged, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
                      {"merged": lambda b: b}, output_mode="update"))
@@ -441,10 +444,13 @@ def replica_view(rows: DataFrame, merged: DataFrame) -> DataFrame:
     """The replica table: capture-start rows overlaid with the merged
     changes, newest position per key, deleted keys absent."""
     fields = [f for f in rows.columns if f != "key"]
-    base = rows.select("key", *fields, F.lit(-1).cast("long").alias("lsn"),
-                       F.lit(-1).alias("partition"), F.lit(-1).cast("long").alias("offset"),
-                       F.lit(False).alias("deleted"))
-    allr = base.unionByName(merged.select(*base.columns))
-    t = latest_by_key(allr, ["key"], ["lsn", "partition", "offset"],
-                      F.struct("deleted", *fields), "r")
-    return t.where(~F.col("r.deleted")).select("key", *[F.col(f"r.{f}").alias(f) for f in fields])
+    base = rows.select("key", F.col("key").alias("image_key"), *fields,
+                       F.lit(0).alias("_phase"), F.lit(None).cast("long").alias("lsn"),
+                       F.lit(None).cast("int").alias("partition"),
+                       F.lit(None).cast("long").alias("offset"), F.lit(False).alias("deleted"))
+    changed = merged.select("key", "image_key", *fields, F.lit(1).alias("_phase"),
+                            "lsn", "partition", "offset", "deleted")
+    t = latest_by_key(base.unionByName(changed), ["key"], ["_phase", "lsn", "partition", "offset"],
+                      F.struct("deleted", "image_key", *fields), "r")
+    return t.where(~F.col("r.deleted")).select(
+        F.col("r.image_key").alias("key"), *[F.col(f"r.{f}").alias(f) for f in fields])

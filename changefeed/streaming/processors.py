@@ -31,6 +31,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NS_PER_US = 1000
+_NO_POSITION = -(1 << 63)
 
 
 def _micros(s: pd.Series) -> np.ndarray:
@@ -183,13 +184,16 @@ class ReplicaMerge(StatefulProcessor):
         pdf = _concat(rows)
         if pdf.empty:
             return
-        pdf = pdf.sort_values(["lsn", "partition", "offset"], kind="stable")
+        # A change without a log position sorts before every positioned one.
+        pdf = pdf.assign(_lsn=pdf["lsn"].fillna(_NO_POSITION).astype("int64"))
+        pdf = pdf.sort_values(["_lsn", "partition", "offset"], kind="stable")
         last = pdf.iloc[-1]
-        pos = (int(last["lsn"]), int(last["partition"]), int(last["offset"]))
+        pos = (int(last["_lsn"]), int(last["partition"]), int(last["offset"]))
         if self.state.exists() and tuple(self.state.get()) >= pos:
             return
         self.state.update(pos)
         out = pdf.iloc[[-1]][["key", "op", *self.fields, "lsn", "partition", "offset"]]
+        out = out.assign(lsn=out["lsn"].astype("Int64"))
         yield out.assign(deleted=out["op"] == "d")
 
     def close(self) -> None:
