@@ -6,8 +6,9 @@ per-key scan here is split into buckets: the caller supplies a bucket column
 that never decreases along the order (a time slice of the arrival, an offset
 block, a range of log positions). The scan then runs in three steps:
 
-1. the scan inside each (key, bucket), a window over a bounded group;
-2. one summary row per (key, bucket), aggregated map-side first;
+1. the scan inside each (key, bucket), a window over a bounded group, which
+   also marks the last row of each bucket;
+2. the last rows give one summary per (key, bucket) with no extra shuffle;
 3. a prefix scan over those summaries per key, whose size is the number of
    buckets a key touches, not its number of rows; the carried value is then
    joined back on (key, bucket).
@@ -15,16 +16,23 @@ block, a range of log positions). The scan then runs in three steps:
 Steps 1 and 2 share one hash partitioning on (key, bucket), and the join in
 step 3 reuses it on the large side, so only the small summary table moves
 again. A hot key is spread over as many tasks as it has buckets.
+
+Rows with a null key share one bucket of their key group (they are scanned
+together, unsplit), and a null bucket sorts before every other bucket, so
+plain equi-joins stay correct and keep the partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _B = "_seg_bucket"
+# Bucket of rows with a null key or a null bucket value: before all others.
+NULL_BUCKET = -(1 << 62)
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -36,12 +44,17 @@ def _ordering(order: Sequence[str | Column], reverse: bool) -> list[Column]:
     return [c.desc_nulls_last() for c in cols] if reverse else [c.asc_nulls_first() for c in cols]
 
 
-def _order_key(order: Sequence[str | Column]) -> Column:
-    return F.struct(*[c.alias(f"o{i}") for i, c in enumerate(_cols(order))])
+def bucket_for(keys: Sequence[str], bucket: Column) -> Column:
+    """The scan bucket of a row: ``bucket`` as a long, ``NULL_BUCKET`` when
+    it is null or any key is null."""
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    return F.when(any_null, F.lit(NULL_BUCKET)).otherwise(
+        F.coalesce(bucket.cast("long"), F.lit(NULL_BUCKET)))
 
 
-def _with_bucket(df: DataFrame, bucket: Column, reverse: bool) -> DataFrame:
-    b = bucket.cast("long")
+def _with_bucket(df: DataFrame, keys: list[str], bucket: Column, reverse: bool,
+                 prepared: bool) -> DataFrame:
+    b = bucket if prepared else bucket_for(keys, bucket)
     return df.withColumn(_B, -b if reverse else b)
 
 
@@ -58,66 +71,71 @@ def _carried(summary: DataFrame, keys: list[str], value: str, kind: str) -> Data
 
 
 def _join_carry(d: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join the per-bucket carry back onto the rows; null keys and null
-    buckets match each other (they form their own group)."""
-    cols = keys + [_B]
-    right = carry.select(*[F.col(c).alias(f"_seg_r{i}") for i, c in enumerate(cols)], "_seg_carry")
-    cond = [d[c].eqNullSafe(right[f"_seg_r{i}"]) for i, c in enumerate(cols)]
-    return d.join(right, cond, "left").drop(*[f"_seg_r{i}" for i in range(len(cols))])
+    return d.join(carry, keys + [_B], "left")
+
+
+def _last_in_bucket(keys: list[str], order, reverse: bool) -> Column:
+    w = Window.partitionBy(*keys, _B).orderBy(*_ordering(order, reverse))
+    return F.lead(F.lit(1)).over(w).isNull()
 
 
 def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                bucket: Column, value: Column, out: str, *, inclusive: bool = True,
-               reverse: bool = False) -> DataFrame:
+               reverse: bool = False, prepared_bucket: bool = False) -> DataFrame:
     """Add ``out``: the last non-null ``value`` among the rows of the same keys
     up to this row (``inclusive``) or strictly before it, in ``order``.
 
     With ``reverse`` the scan runs from the end: the first non-null value at
-    or after the row. Rows with null keys form their own group.
+    or after the row. ``prepared_bucket`` means ``bucket`` is already the
+    output of :func:`bucket_for`.
     """
     keys = list(keys)
-    d = _with_bucket(df, bucket, reverse).withColumn("_seg_v", value)
-    w = (Window.partitionBy(*keys, _B).orderBy(*_ordering(order, reverse))
-         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    d = d.withColumn("_seg_local", F.last("_seg_v", ignorenulls=True).over(w))
-    pick = F.min_by if reverse else F.max_by
-    summary = (
-        d.groupBy(*keys, _B)
-        .agg(pick(F.when(F.col("_seg_v").isNotNull(), F.struct(F.col("_seg_v").alias("v"))),
-                  F.when(F.col("_seg_v").isNotNull(), _order_key(order))).alias("_seg_s"))
-        .select(*keys, _B, F.col("_seg_s.v").alias("_seg_s"))
-    )
+    d = _with_bucket(df, keys, bucket, reverse, prepared_bucket).withColumn("_seg_v", value)
+    w = Window.partitionBy(*keys, _B).orderBy(*_ordering(order, reverse))
+    upto = F.last("_seg_v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    d = d.withColumn("_seg_upto", upto).withColumn("_seg_end", _last_in_bucket(keys, order, reverse))
+    if inclusive:
+        d = d.withColumn("_seg_local", F.col("_seg_upto"))
+    else:
+        d = d.withColumn("_seg_local", F.last("_seg_v", ignorenulls=True).over(
+            w.rowsBetween(Window.unboundedPreceding, -1)))
+    summary = d.where("_seg_end").select(*keys, _B, F.col("_seg_upto").alias("_seg_s"))
     carry = _carried(summary, keys, "_seg_s", "last")
     return (
         _join_carry(d, carry, keys)
         .withColumn(out, F.coalesce("_seg_local", "_seg_carry"))
-        .drop("_seg_v", "_seg_local", "_seg_carry", _B)
+        .drop("_seg_v", "_seg_upto", "_seg_end", "_seg_local", "_seg_carry", _B)
     )
 
 
 def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                 bucket: Column, value: Column, out: str, *, inclusive: bool = True,
-                summary_from: DataFrame | None = None) -> DataFrame:
+                summary_from: DataFrame | None = None, prepared_bucket: bool = False) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the same keys up to
     this row (``inclusive``) or strictly before it, in ``order``.
 
     ``summary_from`` may supply the rows for the per-bucket maxima when they
     are cheaper to read there (for example the input before a
-    deduplication, since copies do not change a maximum).
+    deduplication, since copies do not change a maximum); it must hold the
+    key columns and what ``bucket`` and ``value`` read.
     """
     keys = list(keys)
-    d = _with_bucket(df, bucket, False).withColumn("_seg_v", value)
-    w = (Window.partitionBy(*keys, _B).orderBy(*_ordering(order, False))
-         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    d = d.withColumn("_seg_local", F.max("_seg_v").over(w))
-    src = d if summary_from is None else (
-        _with_bucket(summary_from, bucket, False).withColumn("_seg_v", value))
-    summary = src.groupBy(*keys, _B).agg(F.max("_seg_v").alias("_seg_s"))
+    d = _with_bucket(df, keys, bucket, False, prepared_bucket).withColumn("_seg_v", value)
+    w = Window.partitionBy(*keys, _B).orderBy(*_ordering(order, False))
+    d = d.withColumn("_seg_local", F.max("_seg_v").over(
+        w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)))
+    if summary_from is None:
+        d = d.withColumn("_seg_end", _last_in_bucket(keys, order, False)).withColumn(
+            "_seg_upto", F.max("_seg_v").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        summary = d.where("_seg_end").select(*keys, _B, F.col("_seg_upto").alias("_seg_s"))
+    else:
+        src = _with_bucket(summary_from, keys, bucket, False, prepared_bucket).withColumn("_seg_v", value)
+        summary = src.groupBy(*keys, _B).agg(F.max("_seg_v").alias("_seg_s"))
     carry = _carried(summary, keys, "_seg_s", "max")
     return (
         _join_carry(d, carry, keys)
         .withColumn(out, F.greatest("_seg_local", "_seg_carry"))
-        .drop("_seg_v", "_seg_local", "_seg_carry", _B)
+        .drop("_seg_v", "_seg_local", "_seg_carry", "_seg_end", "_seg_upto", _B)
     )
 
 
@@ -125,23 +143,24 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
                 bucket: Column, out: str) -> DataFrame:
     """Add ``out``: 1, 2, ... along ``order`` within each key (as ``row_number``)."""
     keys = list(keys)
-    d = _with_bucket(df, bucket, False)
+    d = _with_bucket(df, keys, bucket, False, False)
     w = Window.partitionBy(*keys, _B).orderBy(*_ordering(order, False))
-    d = d.withColumn("_seg_local", F.row_number().over(w))
-    summary = d.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_seg_s"))
+    d = d.withColumn("_seg_local", F.row_number().over(w)).withColumn(
+        "_seg_end", _last_in_bucket(keys, order, False))
+    summary = d.where("_seg_end").select(*keys, _B, F.col("_seg_local").alias("_seg_s"))
     carry = _carried(summary, keys, "_seg_s", "sum")
     return (
         _join_carry(d, carry, keys)
-        .withColumn(out, (F.col("_seg_local") + F.col("_seg_carry")).cast("int"))
-        .drop("_seg_local", "_seg_carry", _B)
+        .withColumn(out, (F.col("_seg_local") + F.coalesce(F.col("_seg_carry"), F.lit(0))).cast("int"))
+        .drop("_seg_local", "_seg_end", "_seg_carry", _B)
     )
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                    bucket: Column, value: Column, out: str) -> DataFrame:
     """Add ``out``: ``value`` of the row just before this one in its key (as
-    ``lag``), a struct-free null for the first row. ``value`` may be null on
-    any row; the wrapper keeps such rows in the scan."""
+    ``lag``), null for the first row. ``value`` may be null on any row; a
+    wrapper keeps such rows in the scan."""
     d = carry_last(df, keys, order, bucket, F.struct(value.alias("v")), "_seg_prev",
                    inclusive=False)
     return d.withColumn(out, F.col("_seg_prev.v")).drop("_seg_prev")

@@ -61,13 +61,13 @@ def log_records(df: DataFrame, out: str = "arrival", block: int = OFFSET_BLOCK)
     result is unchanged) lets the scan reuse its partitioning.
     """
     cols = df.columns
-    blocked = df.withColumn("_log_blk", offset_block("offset", block))
+    blocked = df.withColumn("_log_blk", segmented.bucket_for(["partition"], offset_block("offset", block)))
     d = (
         blocked.repartition("partition", "_log_blk")
         .dropDuplicates(["partition", "_log_blk", "offset"])
     )
     d = segmented.running_max(d, ["partition"], ["offset"], F.col("_log_blk"),
-                              F.col("timestamp"), out,
+                              F.col("timestamp"), out, prepared_bucket=True,
                               summary_from=blocked.select("partition", "offset", "timestamp", "_log_blk"))
     return d.select(*cols, out)
 
