@@ -85,10 +85,9 @@ def decode_json(df: DataFrame, fields: Sequence[str], required: Sequence[str] |
         parsed.alias("_j"), text.alias("_text"),
     )
     reason = undecodable_reason(F.col("raw_value"), F.col("_text"), F.col("_j"))
-    missing = None
+    missing = F.lit(False)
     for f in required:
-        m = F.col(f"_j.{f}").isNull()
-        missing = m if missing is None else missing | m
+        missing = missing | F.col(f"_j.{f}").isNull()
     outcome = (
         F.when(F.col("raw_value").isNull(), F.lit("tombstone"))
         .when(F.col("reason").isNotNull(), F.lit("undecodable"))

@@ -18,6 +18,7 @@ against given folders for a long-running deployment.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,16 @@ from changefeed.streaming.processors import (
 PROPOSAL_SRC = "proposal"
 CARD_SRC = "card"
 
+# Buckets that key-grouped state is spread over. Each micro-batch makes at
+# most this many Python calls per stateful step, each over many keys; state
+# stays per key inside a bucket. Fixed for the lifetime of a checkpoint.
+STATE_BUCKETS = 1024
+
+
+def by_state_bucket(df: DataFrame, key: str, buckets: int = STATE_BUCKETS):
+    """``df`` grouped by a stable hash bucket of its ``key`` column."""
+    return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")).groupBy("_bucket")
+
 _RAW_COLS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 STAMPED_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -173,30 +184,57 @@ def card_event_stream(stamped_stream: DataFrame) -> DataFrame:
     return d.where(F.col("outcome") == "event")
 
 
+_BOTH_FIELDS = list(dict.fromkeys(list(PROPOSAL_FIELDS) + list(CARD_FIELDS)))
+
+
+def _join_rows(stamped_stream: DataFrame) -> DataFrame:
+    """Proposal and card events of one stamped stream, in the join's shape,
+    decoded in a single pass (no fork of the stream, so the stamping state
+    is kept once)."""
+    d = decode_json(stamped_stream, _BOTH_FIELDS, required=[])
+    is_p = F.col("src") == PROPOSAL_SRC
+
+    def complete(fields):
+        return reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in fields])
+
+    outcome = (F.when(F.col("outcome") != "event", F.col("outcome"))
+               .when(is_p & complete(PROPOSAL_FIELDS), F.lit("event"))
+               .when(~is_p & complete(CARD_FIELDS), F.lit("event"))
+               .otherwise(F.lit("incomplete")))
+    d = d.withColumn("outcome", outcome).observe(
+        "outcomes", *[F.count(F.when(is_p & (F.col("outcome") == o), 1)).alias(f"proposal_{o}")
+                      for o in ("event", "incomplete", "undecodable", "tombstone")],
+        *[F.count(F.when(~is_p & (F.col("outcome") == o), 1)).alias(f"card_{o}")
+          for o in ("event", "incomplete", "undecodable", "tombstone")])
+    ev = d.where(F.col("outcome") == "event")
+
+    def when_p(c):
+        return F.when(is_p, c)
+
+    def when_c(c):
+        return F.when(~is_p, c)
+
+    return ev.select(
+        F.when(is_p, F.col("proponentdocument")).otherwise(F.col("portadordocument")).alias("document"),
+        "arrival",
+        F.when(is_p, F.lit(0)).otherwise(F.lit(1)).alias("side"),
+        "partition", "offset",
+        when_c(F.col("key")).alias("card_key"), when_c(F.col("cardnumber")).alias("cardnumber"),
+        when_c(F.col("status")).alias("card_status"), when_c(F.col("deleted")).alias("card_deleted"),
+        when_c(F.col("timestamp")).alias("card_timestamp"),
+        when_p(F.col("key")).alias("p_key"), when_p(F.col("proposalnumber")).alias("p_proposalnumber"),
+        when_p(F.col("product")).alias("p_product"), when_p(F.col("status")).alias("p_status"),
+        when_p(F.col("deleted")).alias("p_deleted"),
+    )
+
+
 def joined_stream(proposal_raw: DataFrame, card_raw: DataFrame) -> DataFrame:
     """Every card event with the proposal in force at its arrival (``p_*``
     null when none), keeping the latest proposal per document as state."""
     s = stamped({PROPOSAL_SRC: proposal_raw, CARD_SRC: card_raw})
-    p = proposal_event_stream(s).select(
-        F.col("proponentdocument").alias("document"), "arrival", F.lit(0).alias("side"),
-        "partition", "offset",
-        *[F.lit(None).cast("string").alias(c) for c in
-          ("card_key", "cardnumber", "card_status", "card_deleted")],
-        F.lit(None).cast("timestamp").alias("card_timestamp"),
-        F.col("key").alias("p_key"), F.col("proposalnumber").alias("p_proposalnumber"),
-        F.col("product").alias("p_product"), F.col("status").alias("p_status"),
-        F.col("deleted").alias("p_deleted"),
-    )
-    c = card_event_stream(s).select(
-        F.col("portadordocument").alias("document"), "arrival", F.lit(1).alias("side"),
-        "partition", "offset",
-        F.col("key").alias("card_key"), "cardnumber", F.col("status").alias("card_status"),
-        F.col("deleted").alias("card_deleted"), F.col("timestamp").alias("card_timestamp"),
-        *[F.lit(None).cast("string").alias(c) for c in
-          ("p_key", "p_proposalnumber", "p_product", "p_status", "p_deleted")],
-    )
-    return p.unionByName(c).groupBy("document").transformWithStateInPandas(
-        statefulProcessor=InForceJoin(), outputStructType=JOINED_SCHEMA,
+    rows = _join_rows(s)
+    return by_state_bucket(rows, "document").transformWithStateInPandas(
+        statefulProcessor=InForceJoin(JOINED_SCHEMA.fieldNames()), outputStructType=JOINED_SCHEMA,
         outputMode="Append", timeMode="None")
 
 
@@ -374,8 +412,9 @@ def latest_proposal_upserts(spark: SparkSession, tables_dir: str, *,
     (update mode) and the table reads as one row per document."""
     work = work_dir or new_work_dir(spark, "latest-proposals")
     s = stamped({PROPOSAL_SRC: read_table_stream(spark, tables_dir, "proposal_feed", max_files_per_trigger)})
-    upserts = _proposal_events_for_table(s).groupBy("document").transformWithStateInPandas(
-        statefulProcessor=LatestProposal("last"), outputStructType=PROPOSAL_EVENT_SCHEMA,
+    upserts = by_state_bucket(_proposal_events_for_table(s), "document").transformWithStateInPandas(
+        statefulProcessor=LatestProposal(PROPOSAL_EVENT_SCHEMA.fieldNames(), "last"),
+        outputStructType=PROPOSAL_EVENT_SCHEMA,
         outputMode="Update", timeMode="None")
     run_to_end(start(upserts, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
                      {"upserts": lambda b: b}, output_mode="update"))
@@ -401,8 +440,8 @@ def proposal_table_changelog(spark: SparkSession, tables_dir: str, *,
     s = stamped({PROPOSAL_SRC: read_table_stream(spark, tables_dir, "proposal_feed", max_files_per_trigger)})
     schema = T.StructType(PROPOSAL_EVENT_SCHEMA.fields + [
         T.StructField("previous_key", T.StringType()), T.StructField("previous_offset", T.LongType())])
-    changes = _proposal_events_for_table(s).groupBy("document").transformWithStateInPandas(
-        statefulProcessor=LatestProposal("all"), outputStructType=schema,
+    changes = by_state_bucket(_proposal_events_for_table(s), "document").transformWithStateInPandas(
+        statefulProcessor=LatestProposal(schema.fieldNames(), "all"), outputStructType=schema,
         outputMode="Append", timeMode="None")
     run_to_end(start(changes, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
                      {"changes": lambda b: b}))
@@ -432,8 +471,8 @@ def proposal_replica_upserts(spark: SparkSession, tables_dir: str, *,
         + [rows.schema[f] for f in fields]
         + [T.StructField("lsn", T.LongType()), T.StructField("partition", T.IntegerType()),
            T.StructField("offset", T.LongType()), T.StructField("deleted", T.BooleanType())])
-    merged = images.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=ReplicaMerge(image_fields), outputStructType=schema,
+    merged = by_state_bucket(images, "key").transformWithStateInPandas(
+        statefulProcessor=ReplicaMerge(image_fields, schema.fieldNames()), outputStructType=schema,
         outputMode="Update", timeMode="None")
     run_to_end(start(merged, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
                      {"merged": lambda b: b}, output_mode="update"))

@@ -4,18 +4,23 @@
   records already seen (offset at or below the partition's high-water mark)
   and stamps each record with its arrival, the running maximum timestamp of
   its partition. State: two longs per topic partition.
-* :class:`InForceJoin`, keyed by document: applies the batch's proposal and
-  card events in join order and gives each card the proposal in force when
-  it arrived. State: the document's latest proposal, with no expiry.
-* :class:`LatestProposal`, keyed by document: keeps the document's latest
-  proposal event and emits the table's changes, either every update or the
-  last one per micro-batch.
-* :class:`ReplicaMerge`, keyed by primary key: applies captured changes by
-  commit position, ignoring replayed or older changes; readers merge its
-  output over the rows at capture start.
-
-Spark gives no order within a group, so each processor sorts the group's
-rows before applying them. Work per group is bounded by the micro-batch.
+* :class:`InForceJoin`, keyed by a bucket of documents: applies the batch's
+  proposal and card events in join order and gives each card the proposal
+  in force when it arrived. State: each document's latest proposal, with
+  no expiry.
+* :class:`LatestProposal`, keyed by a bucket of documents: keeps each
+  document's latest proposal event and emits the table's changes, either
+  every update or the last one per micro-batch.
+* :class:`ReplicaMerge`, keyed by a bucket of primary keys: applies
+  captured changes by commit position, ignoring replayed or older changes;
+  readers merge its output over the rows at capture start.
+
+Grouping by a hash bucket rather than by the key itself keeps the number of
+Python calls per micro-batch bounded by the bucket count, and each call
+handles its documents with vectorized pandas; the state is still kept per
+key, in a map state. Spark gives no order within a group, so each processor
+sorts the group's rows before applying them. Work per group is bounded by
+the micro-batch.
 """
 
 from __future__ import annotations
@@ -78,123 +83,156 @@ PROPOSAL_STATE = ("key string, proposalnumber string, product string, status str
 _P_FIELDS = ("key", "proposalnumber", "product", "status", "deleted", "partition", "offset", "arrival")
 
 
+def _last_before(pdf: pd.DataFrame, is_marked: np.ndarray, by: str) -> pd.Series:
+    """Position of the last marked row at or before each row within its
+    ``by`` group (rows already sorted by group, then order); NaN if none."""
+    idx = pd.Series(np.where(is_marked, np.arange(len(pdf)), np.nan))
+    return idx.groupby(pdf[by].to_numpy()).ffill()
+
+
 class InForceJoin(StatefulProcessor):
-    """Per document: each card event with the proposal in force at its arrival.
+    """Per bucket of documents: each card event with the proposal in force
+    for its document at its arrival.
 
-    Input rows have ``side`` 0 (proposal, fields ``p_*``) or 1 (card). Output
-    rows are the cards with ``p_*`` filled from the proposal in force, or
-    null when none is.
+    Input rows have ``document``, ``side`` 0 (proposal, fields ``p_*``) or 1
+    (card), ``arrival``, ``partition`` and ``offset``. Output rows are the
+    cards with ``p_*`` filled from the proposal in force, or null when none
+    is. State: the latest proposal of every document, keyed by document.
     """
 
+    def __init__(self, out_cols) -> None:
+        self.out_cols = list(out_cols)
+
     def init(self, handle) -> None:
-        self.current = handle.getValueState("proposal", PROPOSAL_STATE)
+        self.proposals = handle.getMapState("proposal", "document string", PROPOSAL_STATE)
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = _concat(rows)
         if pdf.empty:
             return
-        pdf = pdf.sort_values(["arrival", "side", "partition", "offset"], kind="stable").reset_index(drop=True)
+        pdf = pdf.assign(arr_us=_micros(pdf["arrival"])).sort_values(
+            ["document", "arr_us", "side", "partition", "offset"], kind="stable").reset_index(drop=True)
         is_p = (pdf["side"] == 0).to_numpy()
-        pos = pd.Series(np.where(is_p, np.arange(len(pdf)), np.nan)).ffill()
-        prior = self.current.get() if self.current.exists() else None
-        cards = pdf[~is_p].copy()
-        src = pos[~is_p]
-        has = src.notna().to_numpy()
-        idx = src.fillna(0).astype("int64").to_numpy()
-        for f in ("key", "proposalnumber", "product", "status", "deleted"):
-            col = f"p_{f}"
-            vals = pdf[col].to_numpy(dtype=object)[idx]
-            fallback = None if prior is None else prior[_P_FIELDS.index(f)]
-            cards[col] = np.where(has, vals, fallback)
-        for f in ("partition", "offset"):
-            vals = pdf[f].to_numpy()[idx]
-            fallback = None if prior is None else prior[_P_FIELDS.index(f)]
-            cards[f"p_{f}"] = pd.array(
-                [int(v) if h else (None if fallback is None else int(fallback))
-                 for v, h in zip(vals, has)], dtype="Int64")
-        if is_p.any():
-            last = pdf[is_p].iloc[-1]
-            self.current.update((
-                last["p_key"], last["p_proposalnumber"], last["p_product"], last["p_status"],
-                last["p_deleted"], int(last["partition"]), int(last["offset"]),
-                int(_micros(pdf.loc[[last.name], "arrival"])[0]),
-            ))
+        src = _last_before(pdf, is_p, "document")
+        cards = pdf[~is_p].reset_index(drop=True)
+        pos = src[~is_p].reset_index(drop=True)
+        has = pos.notna().to_numpy()
+        at = pos.fillna(0).astype("int64").to_numpy()
+        prior = {d: self.proposals.getValue((d,)) for d in cards.loc[~has, "document"].unique()}
+        empty = (None,) * len(_P_FIELDS)
+        fallback = [prior.get(d) or empty for d in cards["document"]]
+        for n, f in enumerate(_P_FIELDS[:5]):
+            batch_vals = pdf[f"p_{f}"].to_numpy(dtype=object)[at]
+            cards[f"p_{f}"] = [b if h else fb[n] for b, h, fb in zip(batch_vals, has, fallback)]
+        for n, f in ((5, "partition"), (6, "offset")):
+            batch_vals = pdf[f].to_numpy()[at]
+            vals = [int(b) if h else fb[n] for b, h, fb in zip(batch_vals, has, fallback)]
+            cards[f"p_{f}"] = pd.array(vals, dtype="Int32" if f == "partition" else "Int64")
+        latest = pdf[is_p].groupby("document", sort=False).tail(1)
+        for r in latest.itertuples(index=False):
+            self.proposals.updateValue((r.document,), (
+                r.p_key, r.p_proposalnumber, r.p_product, r.p_status, r.p_deleted,
+                int(r.partition), int(r.offset), int(r.arr_us)))
         if len(cards):
-            yield cards
+            yield cards[self.out_cols]
 
     def close(self) -> None:
         pass
 
 
 class LatestProposal(StatefulProcessor):
-    """Per document: the latest proposal event, as an updating table.
+    """Per bucket of documents: the latest proposal event of each document,
+    as an updating table.
 
-    ``emit='last'`` yields the document's new row once per micro-batch
-    (update mode); ``emit='all'`` yields every update in order with the
-    entry it replaced (``previous_key``, ``previous_offset``), a changelog.
+    ``emit='last'`` yields each changed document's new row once per
+    micro-batch (update mode); ``emit='all'`` yields every update in order
+    with the entry it replaced (``previous_key``, ``previous_offset``), a
+    changelog. State: the current entry of every document.
     """
 
-    def __init__(self, emit: str = "last") -> None:
+    def __init__(self, out_cols, emit: str = "last") -> None:
         if emit not in ("last", "all"):
             raise ValueError("emit must be 'last' or 'all'")
         self.emit = emit
+        self.out_cols = list(out_cols)
 
     def init(self, handle) -> None:
-        self.current = handle.getValueState("proposal", PROPOSAL_STATE)
+        self.current = handle.getMapState("proposal", "document string", PROPOSAL_STATE)
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = _concat(rows)
         if pdf.empty:
             return
-        pdf = pdf.sort_values(["arrival", "partition", "offset"], kind="stable").reset_index(drop=True)
-        prior = self.current.get() if self.current.exists() else None
-        last = pdf.iloc[-1]
-        self.current.update((
-            last["key"], last["proposalnumber"], last["product"], last["status"], last["deleted"],
-            int(last["partition"]), int(last["offset"]), int(_micros(pdf["arrival"].iloc[[-1]])[0]),
-        ))
-        if self.emit == "last":
-            yield pdf.iloc[[-1]]
-            return
-        prev_key = [None if prior is None else prior[0]] + pdf["key"].tolist()[:-1]
-        prev_off = [None if prior is None else int(prior[6])] + [int(v) for v in pdf["offset"].tolist()[:-1]]
-        yield pdf.assign(previous_key=prev_key,
-                         previous_offset=pd.array(prev_off, dtype="Int64"))
+        pdf = pdf.assign(arr_us=_micros(pdf["arrival"])).sort_values(
+            ["document", "arr_us", "partition", "offset"], kind="stable").reset_index(drop=True)
+        latest = pdf.groupby("document", sort=False).tail(1)
+        if self.emit == "all":
+            first = ~pdf["document"].duplicated().to_numpy()
+            prior = {d: self.current.getValue((d,)) for d in pdf.loc[first, "document"]}
+            prev_key = pdf.groupby("document", sort=False)["key"].shift(1).astype(object)
+            prev_off = pdf.groupby("document", sort=False)["offset"].shift(1)
+            pk, po = [], []
+            for d, f, k, o in zip(pdf["document"], first, prev_key, prev_off):
+                if f:
+                    p = prior.get(d)
+                    pk.append(None if p is None else p[0])
+                    po.append(None if p is None else int(p[6]))
+                else:
+                    pk.append(k)
+                    po.append(int(o))
+            out = pdf.assign(previous_key=pk, previous_offset=pd.array(po, dtype="Int64"))
+        else:
+            out = latest
+        for r in latest.itertuples(index=False):
+            self.current.updateValue((r.document,), (
+                r.key, r.proposalnumber, r.product, r.status, r.deleted,
+                int(r.partition), int(r.offset), int(r.arr_us)))
+        yield out[self.out_cols]
 
     def close(self) -> None:
         pass
 
 
 class ReplicaMerge(StatefulProcessor):
-    """Per primary key: the row after its newest applied change.
-
-    Input rows carry ``op``, the change's row image fields and its position
-    (``lsn``, ``partition``, ``offset``). A change at or below the applied
-    position is ignored. Emits the key's new state once per micro-batch when
-    it moved: the image fields, ``deleted`` and the position.
+    """Per bucket of primary keys: the row after each key's newest applied
+    change.
+
+    Input rows carry ``key``, ``op``, the change's row image fields and its
+    position (``lsn``, ``partition``, ``offset``). A change at or below the
+    key's applied position is ignored. Emits each moved key's new state once
+    per micro-batch: the image fields, ``deleted`` and the position. State:
+    the applied position of every key.
     """
 
-    def __init__(self, fields) -> None:
+    def __init__(self, fields, out_cols) -> None:
         self.fields = list(fields)
+        self.out_cols = list(out_cols)
 
     def init(self, handle) -> None:
-        self.state = handle.getValueState("position", "lsn long, partition int, offset long")
+        self.applied = handle.getMapState("position", "key string",
+                                          "lsn long, partition int, offset long")
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = _concat(rows)
         if pdf.empty:
             return
         # A change without a log position sorts before every positioned one.
-        pdf = pdf.assign(_lsn=pdf["lsn"].fillna(_NO_POSITION).astype("int64"))
-        pdf = pdf.sort_values(["_lsn", "partition", "offset"], kind="stable")
-        last = pdf.iloc[-1]
-        pos = (int(last["_lsn"]), int(last["partition"]), int(last["offset"]))
-        if self.state.exists() and tuple(self.state.get()) >= pos:
+        pdf = pdf.assign(lsn_pos=pdf["lsn"].fillna(_NO_POSITION).astype("int64"))
+        last = pdf.sort_values(["key", "lsn_pos", "partition", "offset"], kind="stable").groupby(
+            "key", sort=False).tail(1)
+        keep = []
+        for i, r in enumerate(last.itertuples(index=False)):
+            pos = (int(r.lsn_pos), int(r.partition), int(r.offset))
+            done = self.applied.getValue((r.key,))
+            if done is not None and tuple(done) >= pos:
+                continue
+            self.applied.updateValue((r.key,), pos)
+            keep.append(i)
+        if not keep:
             return
-        self.state.update(pos)
-        out = pdf.iloc[[-1]][["key", "op", *self.fields, "lsn", "partition", "offset"]]
+        out = last.iloc[keep][["key", "op", *self.fields, "lsn", "partition", "offset"]]
         out = out.assign(lsn=out["lsn"].astype("Int64"))
-        yield out.assign(deleted=out["op"] == "d")
+        yield out.assign(deleted=out["op"] == "d")[self.out_cols]
 
     def close(self) -> None:
         pass
