@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.functions.text import matching_word
+from changefeed.functions.text import equals_ignore_case, matching_word
 from changefeed.schemas import CLIENT_TOPIC_PREFIX, ROUTED_PRODUCTS
 
 
@@ -33,3 +33,9 @@ def route(df: DataFrame, product_col: str = "product", out: str = "topic") -> Da
 def unrouted(df: DataFrame, product_col: str = "product") -> DataFrame:
     """Events whose product matches no topic (the ones routing drops)."""
     return df.where(product_topic(F.col(product_col)).isNull())
+
+
+def filter_ignore_case(df: DataFrame, column: str, word: str) -> DataFrame:
+    """Rows whose ``column`` equals ``word`` ignoring case, letter by letter
+    (no trimming)."""
+    return df.where(equals_ignore_case(F.col(column), word))

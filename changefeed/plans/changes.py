@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.functions.documents import document_class
 from changefeed.operators import cdc, segmented
+from changefeed.operators.quality import audit_documents
 from changefeed.operators.routing import product_topic
 from changefeed.operators.temporal import point_in_time_lookup
 from changefeed.sources.tables import distinct_records, read_table
@@ -184,9 +184,7 @@ def _audit(spark: SparkSession, tables_dir: str, scheme: str) -> DataFrame:
         .unionByName(read_table(spark, tables_dir, "card_rows").select(
             F.lit("card_rows").alias("source"), "status", F.col("portadordocument").alias("doc")))
     )
-    cls = document_class(F.col("doc"), scheme)
-    return docs.groupBy("source", "status").agg(
-        *[F.count(F.when(cls == k, 1)).alias(k) for k in ("valid", "invalid", "malformed")])
+    return audit_documents(docs, "doc", ["source", "status"], scheme)
 
 
 def audit_documents_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefeed.functions.time import utc_date, utc_week
 from changefeed.operators.routing import product_topic, route
 from changefeed.operators.segmented import next_value, row_numbers
 from changefeed.operators.temporal import latest_by_key, point_in_time_lookup, time_slice
@@ -224,15 +225,19 @@ def final_vs_in_force_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _unmatched_with_next_proposal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards with no proposal in force, each with the first proposal event of
-    its document that comes after it in join order (``next_proposal``)."""
+    its document that comes after it in join order (``next_proposal``).
+
+    No proposal of such a card's document precedes it, so the first one
+    after it is the document's first proposal event overall: a
+    map-side-combined aggregate per document, then an equi-join.
+    """
     proposals = feeds.proposal_events(feeds.decoded_proposals(spark, tables_dir))
     cards = feeds.card_events(feeds.decoded_cards(spark, tables_dir))
-    joined = cards_with_proposal(proposals, cards, "left")
-    lost = joined.where(F.col("proposal").isNull()).drop("proposal")
-    return point_in_time_lookup(
-        lost, _proposal_updates(proposals), "document", JOIN_ORDER, "arrival", "proposal",
-        out="next_proposal", how="left", forward=True,
-    )
+    lost = cards_with_proposal(proposals, cards, "left").where(F.col("proposal").isNull()).drop("proposal")
+    ups = _proposal_updates(proposals)
+    first = ups.groupBy("document").agg(
+        F.min_by("proposal", F.struct("arrival", "partition", "offset")).alias("next_proposal"))
+    return lost.join(first, "document", "left")
 
 
 def card_first_race(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,7 +258,7 @@ def lost_cards_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards without a proposal in force per day, split by whether a
     proposal for the document arrived later or never."""
     r = _unmatched_with_next_proposal(spark, tables_dir).select(
-        F.to_date("card_timestamp").alias("day"),
+        utc_date(F.col("card_timestamp")).alias("day"),
         F.when(F.col("next_proposal").isNotNull(), F.lit("proposal_later"))
         .otherwise(F.lit("never")).alias("reason"),
         "document",
@@ -339,7 +344,7 @@ def unknown_product_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_feed_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New clients per product topic and day, with distinct holders."""
     ev = feeds.client_events(feeds.decoded_clients(spark, tables_dir))
-    r = route(ev).withColumn("day", F.to_date("timestamp"))
+    r = route(ev).withColumn("day", utc_date(F.col("timestamp")))
     return r.groupBy("topic", "day").agg(
         F.count(F.lit(1)).alias("clients"), F.countDistinct("document").alias("holders"))
 
@@ -349,7 +354,7 @@ def approx_distinct_holders_by_topic(spark: SparkSession, tables_dir: str,
     """Clients per product topic and week, with an estimate of distinct
     holders from a HyperLogLog++ sketch (``rsd`` relative standard error)."""
     ev = feeds.client_events(feeds.decoded_clients(spark, tables_dir))
-    r = route(ev).withColumn("week", F.to_date(F.date_trunc("week", "timestamp")))
+    r = route(ev).withColumn("week", utc_week(F.col("timestamp")))
     return r.groupBy("topic", "week").agg(
         F.count(F.lit(1)).alias("clients"),
         F.approx_count_distinct("document", rsd).cast("double").alias("holders"),
@@ -369,7 +374,7 @@ def onboarding_funnel_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     clients_ts = clients.select("timestamp", F.lit("clients").alias("kind"))
     routed = route(clients).select("timestamp", F.lit("routed").alias("kind"))
     allk = proposals.unionByName(cards).unionByName(clients_ts).unionByName(routed)
-    weekly = allk.withColumn("week", F.to_date(F.date_trunc("week", "timestamp")))
+    weekly = allk.withColumn("week", utc_week(F.col("timestamp")))
     kinds = ["proposals", "cards", "clients", "routed"]
     return weekly.groupBy("week").agg(
         *[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in kinds])

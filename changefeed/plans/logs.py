@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefeed.functions.time import utc_date, utc_hour
 from changefeed.operators import segmented
 from changefeed.plans import feeds
 from changefeed.sources.tables import distinct_records, offset_block, read_table
@@ -106,7 +107,7 @@ def _lags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capture_lag_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture delay per topic and commit hour: records, worst and mean lag."""
     l = _lags(spark, tables_dir).withColumn(
-        "hour", F.date_trunc("hour", F.timestamp_millis("ts_ms")))
+        "hour", utc_hour(F.timestamp_millis("ts_ms")))
     return l.groupBy("topic", "hour").agg(
         F.count(F.lit(1)).alias("records"),
         F.max("lag_ms").alias("max_lag_ms"),
@@ -131,7 +132,7 @@ def approx_distinct_documents_daily(spark: SparkSession, tables_dir: str, rsd: f
         "topic", "timestamp", F.col("proponentdocument").alias("document"))
     c = feeds.decoded_cards(spark, tables_dir).where(F.col("outcome") == "event").select(
         "topic", "timestamp", F.col("portadordocument").alias("document"))
-    e = p.unionByName(c).withColumn("day", F.to_date("timestamp"))
+    e = p.unionByName(c).withColumn("day", utc_date(F.col("timestamp")))
     return e.groupBy("topic", "day").agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("document", rsd).cast("double").alias("documents"),

@@ -159,8 +159,12 @@ def decode_frames(df: DataFrame, schema_versions: DataFrame, subject: str,
     )
     joined = join_small(framed, registry, framed["schema_id"] == registry["_sid"], "left",
                         max_rows=MAX_REGISTRY_ROWS)
-    decoded = joined.withColumn(
-        "_d", F.when(F.col("fields").isNotNull(), _decoder_udf(reader)(F.col("value"), F.col("fields")))
+    # Decode once per record: the one-row generator keeps filters on the
+    # decoded fields above it, so the optimizer cannot run the decoder twice.
+    decoded = joined.select(
+        "*", F.inline(F.array(F.struct(F.when(
+            F.col("fields").isNotNull(),
+            _decoder_udf(reader)(F.col("value"), F.col("fields"))).alias("_d")))),
     )
     reason = (
         F.when(F.col("value").isNull(), F.lit(None))

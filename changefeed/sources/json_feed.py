@@ -79,10 +79,12 @@ def decode_json(df: DataFrame, fields: Sequence[str], required: Sequence[str] |
          "allowNonNumericNumbers": "false"},
     )
     passthrough = [c for c in df.columns if c not in ("key", "value")]
+    # Parse once per record: the one-row generator keeps filters on the
+    # decoded fields above it, so the optimizer cannot copy the parse into them.
     d = df.select(
         *passthrough,
         F.col("key").alias("record_key_bytes"), F.col("value").alias("raw_value"),
-        parsed.alias("_j"), text.alias("_text"),
+        F.inline(F.array(F.struct(parsed.alias("_j"), text.alias("_text")))),
     )
     reason = undecodable_reason(F.col("raw_value"), F.col("_text"), F.col("_j"))
     missing = F.lit(False)
@@ -122,3 +124,25 @@ def missing_fields(required: Sequence[str]) -> Column:
         F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in required]),
         lambda x: x.isNotNull(),
     )
+
+
+def require_fields(df: DataFrame, fields: Sequence[str], on_error: str = "fail") -> DataFrame:
+    """Enforce the event contract: every field in ``fields`` is non-null.
+
+    ``'fail'`` stops the job at the first record with a missing field, naming
+    the fields, its partition and offset; ``'skip'`` drops such records;
+    ``'flag'`` keeps every record and adds ``missing``, the list of missing
+    fields (empty when complete).
+    """
+    missing = missing_fields(fields)
+    if on_error == "flag":
+        return df.withColumn("missing", missing)
+    if on_error == "skip":
+        return df.where(F.size(missing) == 0)
+    if on_error != "fail":
+        raise ValueError(f"on_error must be 'fail', 'skip' or 'flag', not {on_error!r}")
+    check = F.when(F.size(missing) > 0, F.raise_error(F.format_string(
+        "required fields %s missing at partition %d offset %d",
+        F.array_join(missing, ", "), F.col("partition"), F.col("offset"))))
+    # The check lives in a kept column, so column pruning cannot drop it.
+    return df.withColumn("_contract", check).where(F.col("_contract").isNull()).drop("_contract")

@@ -47,3 +47,43 @@ def write_kafka(records: DataFrame, bootstrap_servers: str) -> None:
     partition columns). Needs the Kafka connector on the classpath."""
     (records.select("key", "value", "topic", "partition").write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers).save())
+
+
+def read_kafka(spark, bootstrap_servers: str, topic: str, streaming: bool = True,
+               starting_offsets: str = "earliest"):
+    """Read a topic from its earliest offset (on first start) as raw records:
+    ``key``, ``value``, ``topic``, ``partition``, ``offset``, ``timestamp``.
+    Needs the Kafka connector on the classpath."""
+    reader = spark.readStream if streaming else spark.read
+    df = (reader.format("kafka")
+          .option("kafka.bootstrap.servers", bootstrap_servers)
+          .option("subscribe", topic)
+          .option("startingOffsets", starting_offsets)
+          .load())
+    return df.select("key", "value", "topic", "partition", "offset", "timestamp")
+
+
+def read_log(spark, source: str, streaming: bool = False, *, kafka_servers: str | None = None,
+             max_files_per_trigger: int | None = None):
+    """Raw records of a log from its first record: a Kafka topic when
+    ``kafka_servers`` is given, else a folder or file of Parquet records."""
+    if kafka_servers:
+        return read_kafka(spark, kafka_servers, source, streaming)
+    import os
+
+    from changefeed.sources.tables import read_table, read_table_stream
+    folder, name = os.path.split(source.rstrip("/"))
+    name = name[:-len(".parquet")] if name.endswith(".parquet") else name
+    if streaming:
+        return read_table_stream(spark, folder, name, max_files_per_trigger)
+    return read_table(spark, folder, name)
+
+
+def write_log(records: DataFrame, sink: str, *, kafka_servers: str | None = None,
+              order: Sequence[str] = ()) -> None:
+    """Append topic records to Kafka (``kafka_servers``) or to a folder,
+    equal keys in one partition, in ``order`` within it."""
+    if kafka_servers:
+        write_kafka(records, kafka_servers)
+    else:
+        write_records(records, sink, order)
