@@ -66,8 +66,7 @@ def log_records(df: DataFrame, out: str = "arrival", block: int = OFFSET_BLOCK)
         blocked.repartition("partition", "_log_blk")
         .dropDuplicates(["partition", "_log_blk", "offset"])
     )
-    d = segmented.running_max(d, ["partition"], ["offset"], F.col("_log_blk"),
-                              F.col("timestamp"), out, prepared_bucket=True,
+    d = segmented.running_max(d, ["partition"], ["offset"], "_log_blk", F.col("timestamp"), out,
                               summary_from=blocked.select("partition", "offset", "timestamp", "_log_blk"))
     return d.select(*cols, out)
 

@@ -50,13 +50,13 @@ def snapshot_changes_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def proposal_replica_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current proposal table: capture-start rows with every change applied."""
     return cdc.replica(read_table(spark, tables_dir, "proposal_rows"),
-                       _changes(spark, tables_dir, "proposal_changes"))
+                       read_table(spark, tables_dir, "proposal_changes"))
 
 
 def card_replica_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current card table: capture-start rows with every change applied."""
     return cdc.replica(read_table(spark, tables_dir, "card_rows"),
-                       _changes(spark, tables_dir, "card_changes"))
+                       read_table(spark, tables_dir, "card_changes"))
 
 
 def proposal_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,8 +32,9 @@ from changefeed.session import new_work_dir
 from changefeed.sources.avro_frames import decode_frames
 from changefeed.sources.json_feed import decode_json
 from changefeed.sources.tables import read_table, read_table_stream
+from changefeed.schemas import CAPTURE_START_MS
 from changefeed.streaming.processors import (
-    ArrivalStamper, InForceJoin, LatestProposal, ReplicaMerge,
+    ArrivalStamper, HistoryKeeper, InForceJoin, LatestProposal, ReplicaMerge,
 )
 
 PROPOSAL_SRC = "proposal"
@@ -493,3 +494,67 @@ def replica_view(rows: DataFrame, merged: DataFrame) -> DataFrame:
                       F.struct("deleted", "image_key", *fields), "r")
     return t.where(~F.col("r.deleted")).select(
         F.col("r.image_key").alias("key"), *[F.col(f"r.{f}").alias(f) for f in fields])
+
+
+def history_feed(spark: SparkSession, tables_dir: str, table: str = "proposal", *,
+                 max_files_per_trigger: int | None = None,
+                 work_dir: str | None = None) -> DataFrame:
+    """Keep the type 2 history of ``<table>_rows`` up to date from
+    ``<table>_changes``: each micro-batch closes the open version of every
+    changed key and appends the new versions. The history reads as the
+    newest emission per (key, version), over the capture-start rows as the
+    first versions."""
+    work = work_dir or new_work_dir(spark, f"{table}-history")
+    rows = read_table(spark, tables_dir, f"{table}_rows")
+    fields = [f for f in rows.columns if f != "key"]
+    types = [rows.schema[f].dataType.simpleString() for f in fields]
+    changes = read_table_stream(spark, tables_dir, f"{table}_changes", max_files_per_trigger)
+    ch = changes.where(F.col("op").isNotNull()).select(
+        "key", "op", *[F.when(F.col("op") != "d", F.col(f"after.{f}")).alias(f) for f in fields],
+        F.col("ts_ms").alias("valid_from"), F.col("source.lsn").alias("lsn"), "partition", "offset")
+    schema = T.StructType(
+        [T.StructField("key", T.StringType()), T.StructField("version", T.IntegerType())]
+        + [rows.schema[f] for f in fields]
+        + [T.StructField("valid_from_ms", T.LongType()), T.StructField("valid_to_ms", T.LongType()),
+           T.StructField("is_current", T.BooleanType())])
+    versions = by_state_bucket(ch, "key").transformWithStateInPandas(
+        statefulProcessor=HistoryKeeper(fields, types, schema.fieldNames(), CAPTURE_START_MS),
+        outputStructType=schema, outputMode="Append", timeMode="None",
+        initialState=by_state_bucket(rows, "key"))
+    out = os.path.join(work, "out")
+    run_to_end(start(versions, out, os.path.join(work, "checkpoint"), {"versions": lambda b: b}))
+    return history_view(spark, rows, out, schema)
+
+
+def history_view(spark: SparkSession, rows: DataFrame, out_dir: str, schema: T.StructType) -> DataFrame:
+    """The history table from the emitted versions: the newest emission of
+    each (key, version) wins; capture-start rows are the open first versions
+    of keys that have not changed yet."""
+    fields = [f for f in rows.columns if f != "key"]
+    base = rows.select("key", F.lit(1).alias("version"), *fields,
+                       F.lit(CAPTURE_START_MS).cast("long").alias("valid_from_ms"),
+                       F.lit(None).cast("long").alias("valid_to_ms"), F.lit(True).alias("is_current"),
+                       F.lit(-1).alias("batch_id"))
+    path = os.path.join(out_dir, "versions")
+    allv = base
+    if os.path.isdir(path) and any(e.startswith("batch_id=") for e in os.listdir(path)):
+        emitted = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())])
+                                    ).parquet(path)
+        allv = base.unionByName(emitted.select(*base.columns))
+    latest = latest_by_key(allv, ["key", "version"], ["batch_id"],
+                           F.struct(*fields, "valid_from_ms", "valid_to_ms", "is_current"), "v")
+    return latest.select(
+        "key", "version", *[F.col(f"v.{f}").alias(f) for f in fields],
+        F.timestamp_millis("v.valid_from_ms").alias("valid_from"),
+        F.timestamp_millis("v.valid_to_ms").alias("valid_to"),
+        F.col("v.is_current").alias("is_current"))
+
+
+def proposal_history_feed(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Continuous type 2 history of the proposal table (see history_feed)."""
+    return history_feed(spark, tables_dir, "proposal", **options)
+
+
+def card_history_feed(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Continuous type 2 history of the credit card table (see history_feed)."""
+    return history_feed(spark, tables_dir, "card", **options)

@@ -236,3 +236,94 @@ class ReplicaMerge(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class HistoryKeeper(StatefulProcessor):
+    """Per bucket of primary keys: type 2 versions of each row, kept up to
+    date as changes arrive.
+
+    Input rows carry ``key``, ``op``, the row image ``fields`` (null for a
+    delete), ``valid_from`` (commit time, ms) and the position ``lsn``,
+    ``partition``, ``offset``. Each change closes the key's open version
+    (its ``valid_to`` is the change's commit time); a create, update or
+    snapshot read opens the next version. Emits every version that was
+    opened or closed in the micro-batch, in its latest form. Changes at or
+    below the key's applied position (replays) are ignored; a key's changes
+    are expected in commit order across micro-batches, as a capture log
+    delivers them. State per key: the applied position and the open version.
+    """
+
+    def __init__(self, fields, field_types, out_cols, start_ms: int) -> None:
+        self.fields = list(fields)
+        self.field_types = list(field_types)
+        self.out_cols = list(out_cols)
+        self.start_ms = start_ms
+
+    def init(self, handle) -> None:
+        image = ", ".join(f"{f} {t}" for f, t in zip(self.fields, self.field_types))
+        self.versions = handle.getMapState(
+            "versions", "key string",
+            f"lsn long, partition int, offset long, version int, open boolean, valid_from long, {image}")
+
+    def _image(self, r) -> tuple:
+        vals = []
+        for f, t in zip(self.fields, self.field_types):
+            v = getattr(r, f)
+            if v is None or (isinstance(v, float) and v != v):
+                v = None
+            elif t in ("bigint", "int", "smallint", "tinyint"):
+                v = int(v)
+            vals.append(v)
+        return tuple(vals)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        for r in initialState.itertuples(index=False):
+            self.versions.updateValue((r.key,), (
+                _NO_POSITION, -1, -1, 1, True, self.start_ms, *self._image(r)))
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = _concat(rows)
+        if pdf.empty:
+            return
+        pdf = pdf.assign(lsn_pos=pdf["lsn"].fillna(_NO_POSITION).astype("int64")).sort_values(
+            ["key", "lsn_pos", "partition", "offset"], kind="stable")
+        n_fields = len(self.fields)
+        out = []
+        for k, group in pdf.groupby("key", sort=False):
+            st = self.versions.getValue((k,))
+            pos = None if st is None else (st[0], st[1], st[2])
+            version = 0 if st is None else st[3]
+            is_open = False if st is None else bool(st[4])
+            vfrom = None if st is None else st[5]
+            image = None if st is None else tuple(st[6:6 + n_fields])
+            emitted = {}
+            for r in group.itertuples(index=False):
+                here = (int(r.lsn_pos), int(r.partition), int(r.offset))
+                if pos is not None and here <= pos:
+                    continue
+                pos = here
+                ts = None if r.valid_from is None or r.valid_from != r.valid_from else int(r.valid_from)
+                if is_open:
+                    emitted[version] = (k, version, *image, vfrom, ts, False)
+                    is_open = False
+                if r.op != "d":
+                    version += 1
+                    vfrom = ts
+                    image = self._image(r)
+                    is_open = True
+                    emitted[version] = (k, version, *image, vfrom, None, True)
+            if pos is None:
+                continue
+            self.versions.updateValue((k,), (pos[0], pos[1], pos[2], version, is_open,
+                                             vfrom, *(image or (None,) * n_fields)))
+            out.extend(emitted.values())
+        if out:
+            cols = ["key", "version", *self.fields, "valid_from_ms", "valid_to_ms", "is_current"]
+            frame = pd.DataFrame(out, columns=cols)
+            frame["version"] = frame["version"].astype("int32")
+            frame["valid_from_ms"] = pd.array(frame["valid_from_ms"], dtype="Int64")
+            frame["valid_to_ms"] = pd.array(frame["valid_to_ms"], dtype="Int64")
+            yield frame[self.out_cols]
+
+    def close(self) -> None:
+        pass
