@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from changefeed.functions.time import utc_date, utc_week
 from changefeed.operators.routing import product_topic, route
-from changefeed.operators.segmented import next_value, row_numbers
+from changefeed.operators.segmented import bucket_for, next_value, row_numbers
 from changefeed.operators.temporal import latest_by_key, point_in_time_lookup, time_slice
 from changefeed.plans import feeds
 from changefeed.schemas import CLIENT_FIELDS
@@ -197,8 +197,10 @@ def document_proposal_timeline(spark: SparkSession, tables_dir: str) -> DataFram
     ev = feeds.proposal_events(feeds.decoded_proposals(spark, tables_dir))
     order = ["arrival", "source_partition", "source_offset"]
     t = ev.withColumnRenamed("proponentdocument", "document")
-    t = row_numbers(t, ["document"], order, time_slice("arrival"), "seq")
-    t = next_value(t, ["document"], order, time_slice("arrival"), F.col("arrival"), "in_force_to")
+    # Both scans share one slice column, hence one partitioning of the rows.
+    t = t.withColumn("_slice", bucket_for(["document"], time_slice("arrival")))
+    t = row_numbers(t, ["document"], order, "_slice", "seq")
+    t = next_value(t, ["document"], order, "_slice", F.col("arrival"), "in_force_to")
     return t.select("document", "seq", "key", "proposalnumber", "product", "status",
                     F.col("arrival").alias("in_force_from"), "in_force_to")
 
