@@ -234,11 +234,23 @@ def _images(spark: SparkSession, tables_dir: str, rows_name: str, changes_name:
 _E2E_ORDER = ["phase", "lsn", "side", "row_key", "partition", "offset"]
 
 
+_CODE_POINTS = 0x110000
+
+
+def _key_prefix_rank(key) -> "F.Column":
+    """A number that never decreases along the string order of ``key``:
+    its first three code points in base 0x110000 (a missing one counts 0)."""
+    rank = F.lit(0).cast("long")
+    for i in range(1, 4):
+        rank = rank * F.lit(_CODE_POINTS) + F.coalesce(F.ascii(F.substring(key, i, 1)), F.lit(0)).cast("long")
+    return rank
+
+
 def _e2e_slice():
-    # Capture-start rows: one slice per table and leading key character; then
-    # envelopes without a commit position; then ranges of commit positions.
-    # Never decreasing along the order above.
-    rows_slice = (F.col("side") * 0x110000 + F.ascii(F.col("row_key")) - (1 << 40))
+    # Capture-start rows: one slice per table and key prefix; then envelopes
+    # without a commit position; then ranges of commit positions. Never
+    # decreasing along the order above.
+    rows_slice = F.lit(-(1 << 62)) + F.col("side") * F.lit(1 << 61) + _key_prefix_rank(F.col("row_key"))
     env_slice = F.coalesce(F.floor(F.col("lsn") / F.lit(cdc.LSN_BUCKET)), F.lit(-1))
     return F.when(F.col("phase") == 0, rows_slice).otherwise(env_slice)
 
