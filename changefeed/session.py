@@ -24,6 +24,12 @@ def session_builder(app_name: str = "changefeed", master: str | None = None,
     UTC session time zone (all timestamps are UTC), adaptive execution with
     partition coalescing and skew-join splitting, RocksDB for streaming
     state, and no web UI.
+
+    The cache of compiled generated code is raised from 100 classes: one
+    per-key scan plan generates well over a hundred classes (projections,
+    orderings, whole-stage code), so with the default every query of a
+    long-lived session evicts the previous ones and each executor compiles
+    them again on the next run, which costs more CPU than the work itself.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -37,6 +43,7 @@ def session_builder(app_name: str = "changefeed", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
