@@ -34,7 +34,7 @@ from changefeed.sources.json_feed import decode_json
 from changefeed.sources.tables import read_table, read_table_stream
 from changefeed.schemas import CAPTURE_START_MS
 from changefeed.streaming.processors import (
-    ArrivalStamper, HistoryKeeper, InForceJoin, LatestProposal, ReplicaMerge,
+    ArrivalStamper, HistoryKeeper, InForceJoin, LatestProposal, ReplicaMerge, SeenOffsets,
 )
 
 PROPOSAL_SRC = "proposal"
@@ -62,6 +62,9 @@ STAMPED_SCHEMA = T.StructType([
     T.StructField("arrival", T.TimestampType()),
 ])
 
+# A raw topic record, as read.
+RAW_SCHEMA = T.StructType(STAMPED_SCHEMA.fields[:len(_RAW_COLS)])
+
 JOIN_INPUT_COLS = [
     "document", "arrival", "side", "partition", "offset",
     "card_key", "cardnumber", "card_status", "card_deleted", "card_timestamp",
@@ -168,6 +171,16 @@ def stamped(streams: dict[str, DataFrame]) -> DataFrame:
         outputMode="Append", timeMode="None")
 
 
+def once_per_record(raw: DataFrame) -> DataFrame:
+    """A raw topic stream with re-delivered copies dropped, per topic
+    partition, in any arrival order; the state per partition is its seen
+    offsets as merged intervals, so it stays small while the partition is
+    read in order and never holds one row per record."""
+    return raw.select(*_RAW_COLS).groupBy("partition").transformWithStateInPandas(
+        statefulProcessor=SeenOffsets(), outputStructType=RAW_SCHEMA,
+        outputMode="Append", timeMode="None")
+
+
 def _observed(df: DataFrame, name: str) -> DataFrame:
     return df.observe(name, *[F.count(F.when(F.col("outcome") == o, 1)).alias(o)
                               for o in ("event", "incomplete", "undecodable", "tombstone")])
@@ -268,7 +281,7 @@ def _created_feed(spark: SparkSession, tables_dir: str, table: str, fields, doc:
                   max_files_per_trigger: int | None = None, work_dir: str | None = None) -> DataFrame:
     work = work_dir or new_work_dir(spark, f"{table}-created")
     raw = read_table_stream(spark, tables_dir, table, max_files_per_trigger)
-    d = _observed(decode_json(raw.dropDuplicates(["partition", "offset"]), fields), "outcomes")
+    d = _observed(decode_json(once_per_record(raw), fields), "outcomes")
 
     def events(b: DataFrame) -> DataFrame:
         return b.where(F.col("outcome") == "event").select(
@@ -381,7 +394,7 @@ def client_product_topics(spark: SparkSession, tables_dir: str, *,
     work = work_dir or new_work_dir(spark, "client-topics")
     raw = read_table_stream(spark, tables_dir, "client_feed", max_files_per_trigger)
     registry = read_table(spark, tables_dir, "schema_versions")
-    d = decode_frames(raw.dropDuplicates(["partition", "offset"]), registry, CLIENT_SUBJECT, CLIENT_FIELDS)
+    d = decode_frames(once_per_record(raw), registry, CLIENT_SUBJECT, CLIENT_FIELDS)
     d = d.withColumn("topic", product_topic(F.col("product"))).observe(
         "routing",
         F.count(F.when(F.col("topic") == "event-new-client-consignado", 1)).alias("consignado"),

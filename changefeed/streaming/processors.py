@@ -4,6 +4,10 @@
   records already seen (offset at or below the partition's high-water mark)
   and stamps each record with its arrival, the running maximum timestamp of
   its partition. State: two longs per topic partition.
+* :class:`SeenOffsets`, keyed by topic partition: drops copies of records
+  already seen, whatever order the partition's records arrive in. State:
+  the seen offsets as merged intervals, one interval when the partition is
+  delivered in order.
 * :class:`InForceJoin`, keyed by a bucket of documents: applies the batch's
   proposal and card events in join order and gives each card the proposal
   in force when it arrived. State: each document's latest proposal, with
@@ -78,6 +82,64 @@ class ArrivalStamper(StatefulProcessor):
         pass
 
 
+def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Union of closed integer intervals, as sorted disjoint intervals;
+    intervals that overlap or touch (end + 1 == next start) merge."""
+    if len(starts) == 0:
+        return starts, ends
+    order = np.argsort(starts, kind="stable")
+    s, e = starts[order], ends[order]
+    reach = np.maximum.accumulate(e)
+    new_run = np.ones(len(s), dtype=bool)
+    new_run[1:] = s[1:] > reach[:-1] + 1
+    first = np.flatnonzero(new_run)
+    last = np.append(first[1:] - 1, len(s) - 1)
+    return s[first], reach[last]
+
+
+def covered(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each offset lies in one of the sorted disjoint intervals."""
+    if len(starts) == 0:
+        return np.zeros(len(offsets), dtype=bool)
+    i = np.searchsorted(starts, offsets, side="right") - 1
+    ok = i >= 0
+    hit = np.zeros(len(offsets), dtype=bool)
+    hit[ok] = offsets[ok] <= ends[i[ok]]
+    return hit
+
+
+class SeenOffsets(StatefulProcessor):
+    """Per topic partition: pass each record once, dropping copies of
+    records seen in this or an earlier micro-batch, in any arrival order."""
+
+    def init(self, handle) -> None:
+        self.seen = handle.getValueState("seen", "starts array<long>, ends array<long>")
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = _concat(rows)
+        if pdf.empty:
+            return
+        pdf = pdf.drop_duplicates("offset")
+        offsets = pdf["offset"].to_numpy(dtype="int64")
+        if self.seen.exists():
+            st = self.seen.get()
+            starts = np.asarray(st[0], dtype="int64")
+            ends = np.asarray(st[1], dtype="int64")
+        else:
+            starts = ends = np.zeros(0, dtype="int64")
+        fresh = ~covered(offsets, starts, ends)
+        if not fresh.any():
+            return
+        pdf, offsets = pdf[fresh], offsets[fresh]
+        starts, ends = merge_intervals(np.concatenate([starts, offsets]),
+                                       np.concatenate([ends, offsets]))
+        self.seen.update((starts.tolist(), ends.tolist()))
+        yield pdf
+
+    def close(self) -> None:
+        pass
+
+
 PROPOSAL_STATE = ("key string, proposalnumber string, product string, status string, "
                   "deleted string, partition int, offset long, arrival long")
 _P_FIELDS = ("key", "proposalnumber", "product", "status", "deleted", "partition", "offset", "arrival")
