@@ -65,7 +65,10 @@ def test_require_fields_modes(spark):
     assert [r.offset for r in require_fields(df, ["key", "doc"], "skip").collect()] == [1]
     flagged = {r.offset: r.missing for r in require_fields(df, ["key", "doc"], "flag").collect()}
     assert flagged == {1: [], 2: ["doc"], 3: ["key", "doc"]}
-    with pytest.raises(Exception, match="doc missing at partition 0 offset 2"):
+    # Two records break the contract in different tasks; whichever task
+    # fails first names its record, so either exact message is right.
+    with pytest.raises(Exception, match=r"fields (doc missing at partition 0 offset 2|"
+                                        r"key, doc missing at partition 0 offset 3)"):
         require_fields(df, ["key", "doc"], "fail").select("offset").collect()
 
 
