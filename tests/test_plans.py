@@ -40,3 +40,15 @@ def test_decoding_parses_each_record_once(spark, tables_dir):
 def test_avro_decoder_runs_once(spark, tables_dir):
     plan = _plan(flow.clients_by_product(spark, tables_dir))
     assert _python_nodes(plan) == 1
+
+
+def test_stream_copy_removal_keeps_state_per_partition(spark, tables_dir):
+    from changefeed.sources.tables import read_table_stream
+    from changefeed.streaming.jobs import once_per_record
+
+    raw = read_table_stream(spark, tables_dir, "proposal_feed")
+    plan = once_per_record(raw)._jdf.queryExecution().analyzed().toString()
+    # No per-record deduplication state: copies are dropped by a stateful
+    # step keyed by topic partition.
+    assert "Deduplicate" not in plan
+    assert "TransformWithStateInPySpark" in plan
