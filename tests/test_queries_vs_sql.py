@@ -64,6 +64,7 @@ CHECKED = {
 
 STREAMING = {
     "proposal_created_feed": (streaming_jobs.proposal_created_feed, flow.PROPOSAL_CREATED_EVENTS_SQL),
+    "card_created_feed": (streaming_jobs.card_created_feed, flow.CARD_CREATED_EVENTS_SQL),
     "client_created_feed": (streaming_jobs.client_created_feed, flow.CLIENT_CREATED_EVENTS_SQL),
     "onboarding_feed": (streaming_jobs.onboarding_feed, flow.ONBOARDING_ROUTED_SQL),
     "latest_proposal_upserts": (streaming_jobs.latest_proposal_upserts, flow.LATEST_PROPOSAL_BY_DOCUMENT_SQL),
