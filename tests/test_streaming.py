@@ -127,3 +127,13 @@ def test_history_in_commit_order_pieces(spark, tables_dir, scratch, fn, batch, t
     got = _run_in_pieces(spark, tables_dir, os.path.join(scratch, "staged"), fn, [table],
                          _commit_order_pieces, scratch)
     assert spark_rows(got) == spark_rows(batch(spark, tables_dir))
+
+
+def test_client_topics_stream_equals_batch_on_odd_tables(spark):
+    from tests.conftest import data_dir
+
+    odd = os.path.join(data_dir(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip(f"no tables at {odd}")
+    got = jobs.client_product_topics(spark, odd)
+    assert spark_rows(got) == spark_rows(flow.clients_by_product(spark, odd))
