@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SCHEMES = ("sample", "official")
-_ELEVEN_DIGITS = r"^[0-9]{11}$"
+_ELEVEN_DIGITS = r"\A[0-9]{11}\z"
 
 
 def is_well_formed(doc: Column) -> Column:

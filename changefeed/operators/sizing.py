@@ -1,23 +1,22 @@
-"""Size-checked broadcast joins.
-
-A side is broadcast only after its size has been measured against a bound;
-beyond the bound the join falls back to a shuffle join and adaptive execution
-decides at run time.
-"""
+"""Size-checked joins and row totals."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Most rows a side may hold to be sent whole to every executor; with the few
+# narrow columns such sides carry, about 100 MB.
+BROADCAST_ROWS = 4_000_000
+
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", *,
-               max_rows: int = 100_000) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when it holds
-    at most ``max_rows`` rows (measured with one count of ``small``)."""
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
+def join_measured(big: DataFrame, table: DataFrame, on, how: str = "inner", *,
+                  max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with ``table``, a narrow table already written to storage
+    (so counting it reads only file footers). Up to ``max_rows`` rows it is
+    broadcast and ``big`` is not shuffled; beyond, both sides shuffle and
+    adaptive execution splits skewed keys. The rows are the same either way."""
+    return big.join(F.broadcast(table) if table.count() <= max_rows else table, on, how)
 
 
 def total_rows(df: DataFrame) -> Column:

@@ -22,7 +22,8 @@ SIGNUP_PRODUCTS = ("consignado", "private", "CONSIGNADO", "Private", "other")
 
 
 def _document() -> F.Column:
-    return F.lpad(F.col("user_id").cast("string"), 11, "0")
+    user = F.col("user_id").cast("string")
+    return F.when(F.length(user) < 11, F.lpad(user, 11, "0")).otherwise(user)
 
 
 def new_client_feeds(events: DataFrame) -> DataFrame:
@@ -67,12 +68,12 @@ def new_client_feeds_from_events(spark: SparkSession, tables_dir: str) -> DataFr
 NEW_CLIENT_FEEDS_SQL = """
 WITH ev AS (SELECT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
 u AS (
-  SELECT lpad(user_id::VARCHAR, 11, '0') AS document, ts, 0 AS side, event_id,
+  SELECT lpad(user_id::VARCHAR, greatest(11, length(user_id::VARCHAR))::INTEGER, '0') AS document, ts, 0 AS side, event_id,
          {'num': event_id::VARCHAR,
           'product': ['consignado', 'private', 'CONSIGNADO', 'Private', 'other'][event_id % 5 + 1]} AS p
   FROM ev WHERE event_type = 'signup'
   UNION ALL
-  SELECT lpad(user_id::VARCHAR, 11, '0'), ts, 1, event_id, NULL FROM ev WHERE event_type = 'purchase'
+  SELECT lpad(user_id::VARCHAR, greatest(11, length(user_id::VARCHAR))::INTEGER, '0'), ts, 1, event_id, NULL FROM ev WHERE event_type = 'purchase'
 ), s AS (
   SELECT *, last_value(p IGNORE NULLS) OVER (PARTITION BY document ORDER BY ts, side, event_id
                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS inforce

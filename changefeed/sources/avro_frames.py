@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changefeed.operators.sizing import join_small
 
 _AVRO_SCHEMA = T.StructType([
     T.StructField("type", T.StringType()),
@@ -40,10 +39,6 @@ _AVRO_SCHEMA = T.StructType([
 # so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Most schema versions a registry subject is expected to hold; the registry is
-# broadcast to the frames only below this size.
-MAX_REGISTRY_ROWS = 100_000
-
 
 def frame_schema_id(value: Column) -> Column:
     """Schema id of a frame: bytes 1-4 big-endian, when byte 0 is 0x00 and
@@ -157,8 +152,7 @@ def decode_frames(df: DataFrame, schema_versions: DataFrame, subject: str,
         *passthrough, F.col("key").alias("record_key_bytes"), F.col("value"),
         frame_schema_id(F.col("value")).alias("schema_id"),
     )
-    joined = join_small(framed, registry, framed["schema_id"] == registry["_sid"], "left",
-                        max_rows=MAX_REGISTRY_ROWS)
+    joined = framed.join(registry, framed["schema_id"] == registry["_sid"], "left")
     # Decode once per record: the one-row generator keeps filters on the
     # decoded fields above it, so the optimizer cannot run the decoder twice.
     decoded = joined.select(

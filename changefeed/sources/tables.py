@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefeed.session import is_folder
+
 # Offsets per block when a per-partition scan over a log is split into
 # independent pieces; see ``operators.segmented``.
 OFFSET_BLOCK = 1 << 16
@@ -31,16 +33,15 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     The table is either a single parquet file or a folder of parquet files
     appended over time; both are read with their declared schema.
     """
-    import os
-
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    folder, _, file = path.rpartition("/")
+    return reader.option("pathGlobFilter", file).parquet(folder or "/")
 
 
 def offset_block(offset: Column | str, block: int = OFFSET_BLOCK) -> Column:

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changefeed.operators.routing import product_topic
 from changefeed.operators.temporal import latest_by_key
 from changefeed.schemas import CARD_FIELDS, CLIENT_FIELDS, CLIENT_SUBJECT, PROPOSAL_FIELDS
-from changefeed.session import new_work_dir
+from changefeed.session import STATE_STORE, is_folder, new_work_dir
 from changefeed.sources.avro_frames import decode_frames
 from changefeed.sources.json_feed import decode_json
 from changefeed.sources.tables import read_table, read_table_stream
@@ -133,7 +133,13 @@ def start(stream: DataFrame, out_dir: str, checkpoint: str, outputs: dict, *,
           output_mode: str = "append", partition_by: dict | None = None,
           available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
     """Start ``stream`` writing ``outputs`` (name -> batch selector) under
-    ``out_dir``, with its checkpoint at ``checkpoint``."""
+    ``out_dir``, with its checkpoint at ``checkpoint``.
+
+    The stateful steps keep several state variables each, which only the
+    RocksDB state store supports, so it is selected here whatever the session
+    was built with.
+    """
+    stream.sparkSession.conf.set(*STATE_STORE)
     w = (stream.writeStream.outputMode(output_mode)
          .option("checkpointLocation", checkpoint)
          .foreachBatch(_writer(out_dir, outputs, partition_by)))
@@ -146,7 +152,7 @@ def start(stream: DataFrame, out_dir: str, checkpoint: str, outputs: dict, *,
 def read_output(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """All rows a job wrote to output ``name``, without the batch column."""
     path = os.path.join(out_dir, name)
-    if not os.path.isdir(path) or not any(e.startswith("batch_id=") for e in os.listdir(path)):
+    if not is_folder(spark, path):  # no micro-batch ran: the input was empty
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
@@ -550,7 +556,7 @@ def history_view(spark: SparkSession, rows: DataFrame, out_dir: str, schema: T.S
                        F.lit(-1).alias("batch_id"))
     path = os.path.join(out_dir, "versions")
     allv = base
-    if os.path.isdir(path) and any(e.startswith("batch_id=") for e in os.listdir(path)):
+    if is_folder(spark, path):
         emitted = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())])
                                     ).parquet(path)
         allv = base.unionByName(emitted.select(*base.columns))
