@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 
 from changefeed.operators.graph import write_table
 from changefeed.operators.sizing import join_measured
+from changefeed.session import ship_package
 
 ORDER = 4
 SAMPLE_PER_LANGUAGE = 3000
@@ -41,11 +41,6 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SEPARATOR = 32
 
 
-@lru_cache(maxsize=1)
-def _letters() -> np.ndarray:
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
-
-
 def _symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased letters of ``texts``, runs of anything else as one
     separator, with ``ORDER - 1`` separators before each text; and the index
@@ -59,7 +54,7 @@ def _symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     padding = np.zeros(len(x), bool)
     for k in range(ORDER - 1):
         padding[starts + k] = True
-    letter = _letters()[x]
+    letter = np.strings.isalpha(x.view("<U1"))
     keep = letter | padding
     keep[1:] |= letter[:-1]
     x = np.where(letter, x, _SEPARATOR)[keep].astype(np.uint64)
@@ -244,6 +239,7 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def learn(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """A model from ``labelled`` (``id``, ``text``, ``language``), of which up
     to ``sample`` texts per language are read; a fifth of them calibrate it."""
+    ship_package(labelled.sparkSession)
     by_hash = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
     ids = labelled.where(F.col("language").isNotNull() & F.col("id").isNotNull()).select(
         "language", "id").withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= sample)
@@ -291,6 +287,7 @@ def _calibrate(model: LanguageModel, held: pd.DataFrame) -> LanguageModel:
 def identify(texts: DataFrame, text: str, model: LanguageModel, out: str = "language") -> DataFrame:
     """``texts`` with a struct column ``out``: ``language``, ``score`` (0 to 1)
     and ``rejected``. All other columns stay as they are."""
+    ship_package(texts.sparkSession)
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("language string, score double, rejected boolean")

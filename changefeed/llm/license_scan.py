@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changefeed.session import ship_package
+
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 # Names of licences as words (a pattern), each with its label and the word
@@ -160,6 +162,8 @@ def scan_licenses(texts: DataFrame, text: str, base: dict[str, str] = BASE_PHRAS
     ``first_word``, ``last_word`` and ``base_labels`` for the ``base``
     phrases; ``labels`` with those of the rules too; and ``score``, the
     confidence of the surest finding."""
+    ship_package(texts.sparkSession)
+
     @F.pandas_udf(_FINDINGS)
     def scan(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scanner = Scanner(base)

@@ -28,9 +28,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changefeed.llm.token_ids import Encoder
+from changefeed.llm.token_ids import encoder_for
 from changefeed.operators.graph import write_table
 from changefeed.operators.sizing import join_measured
+from changefeed.session import ship_package
 
 GROUPS = 24
 # A length is large from this share of a sequence on.
@@ -158,8 +159,10 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
     """Every document as pieces of at most ``capacity`` tokens, of which only
     the first may be shorter, with each piece's rank among those of its length
     in its task."""
+    ship_package(documents.sparkSession)
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, seen = Encoder(tokenizer), TaskContext.get().partitionId(), defaultdict(count)
+        encoder, part, seen = encoder_for(tokenizer), TaskContext.get().partitionId(), defaultdict(count)
         end = np.uint32(end_id).tobytes()
         for batch in batches:
             rows = []

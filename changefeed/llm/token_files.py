@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefeed.llm.store import open_file, write_file
-from changefeed.llm.token_ids import Encoder
+from changefeed.llm.token_ids import encoder_for
 from changefeed.operators.graph import write_table
-from changefeed.session import new_work_dir
+from changefeed.session import new_work_dir, ship_package
 
 FILE_TOKENS = 4_000_000
 _BLOCK_BYTES = 64
@@ -101,10 +101,11 @@ def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, *, doc_id: s
                  text: str = "text") -> DataFrame:
     """Write the ids of every document, ``end_id`` after each, and return the
     files in order: ``path``, ``n_tokens`` and ``start``, the tokens before it."""
+    ship_package(documents.sparkSession)
     folder = new_work_dir(documents.sparkSession, "token-files")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = Encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = encoder_for(tokenizer), TaskContext.get().partitionId()
         end, ids, docs, size, files = np.uint32(end_id).tobytes(), [], [], 0, 0
 
         def close() -> pd.DataFrame:

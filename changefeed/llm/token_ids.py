@@ -14,7 +14,7 @@ from collections.abc import Iterable
 
 import numpy as np
 
-_REMEMBERED = 300_000
+_REMEMBERED = 600_000
 _LONGEST_REMEMBERED = 48
 _AT_ONCE = 5_000
 _IRREGULAR = re.compile(r"\s ")
@@ -69,3 +69,14 @@ class Encoder:
         except KeyError:
             long = self._learn(set(pieces))
             return b"".join([self.known[p] if p in self.known else long[p] for p in pieces])
+
+
+_encoders: dict[str, Encoder] = {}
+
+
+def encoder_for(file: str) -> Encoder:
+    """This process's encoder for ``file``: a worker keeps what it has
+    learned from one task to the next."""
+    if file not in _encoders:
+        _encoders[file] = Encoder(file)
+    return _encoders[file]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from changefeed.llm.store import open_file, write_file
 from changefeed.operators.graph import write_table
 from changefeed.operators.sizing import join_measured
-from changefeed.session import new_work_dir
+from changefeed.session import new_work_dir, ship_package
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 32 << 20
@@ -79,6 +79,7 @@ def seek_table(frames: list[tuple[int, int]]) -> bytes:
 def write_archives(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", html: str = "html",
                    least_bytes: int = 0) -> DataFrame:
     """Write a record for every page; returns the index, a row per frame."""
+    ship_package(pages.sparkSession)
     folder = new_work_dir(pages.sparkSession, "archives")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).cast("string").alias("url"),
