@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.llm import (
-    chat_format, decontamination, language_id, license_scan, packing, token_files, url_filter, warc_bundles,
+    chat_format, decontamination, jaccard_join, language_id, license_scan, packing, token_files, url_filter,
+    vector_search, warc_bundles,
 )
 from changefeed.llm.token_ids import tokenizer_file
 from changefeed.sources.tables import read_table
@@ -74,3 +75,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens."""
     return packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents connected by a Jaccard similarity of 0.9 of their three-word shingles."""
+    return jaccard_join.linked_documents(read_table(spark, tables_dir, "documents"), shingle_words=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return vector_search.search(read_table(spark, tables_dir, "embeddings"), "vec_id % 50 = 0", k=5)

@@ -22,7 +22,7 @@ def write_file(folder: str, suffix: str, parts: list[bytes]) -> str:
     path = f"{folder}/{uuid.uuid4().hex}{suffix}"
     system, place = _located(path)
     system.create_dir(place.rpartition("/")[0], recursive=True)
-    with system.open_output_stream(place) as out:
+    with system.open_output_stream(place, compression=None) as out:
         for part in parts:
             out.write(part)
     return path
