@@ -8,12 +8,12 @@ A passage that many texts share fills no block alone, so it makes no list.
 
 Answers from a similar set. The members of a list are not compared with each
 other but with one of them, its leader. What a member adds to and lacks of the
-leader then decides the rest: two members can only be linked when one of them
-is linked to the leader, which puts both into its component already, or when
-they share differences. So the next lists are made of shared differences, and
-only where members are not yet known to be connected. Every list loses its
-leader from one step to the next, so the steps end; no group is ever expanded
-into all its pairs.
+leader then decides the rest: two members can only be linked when both are
+linked to the leader, which puts them into one component already, or when they
+share differences. So second lists are made of shared differences, and only
+pairs in different components are looked at there. A parity bitmap of each
+set bounds from below how much two sets differ, which leaves hardly any pair
+but the linked ones to compare in full.
 
 The result is the connected components over all links, without leaving one
 out. Equal sets are one set throughout. Null and empty texts, and texts of
@@ -24,7 +24,6 @@ equal sets; a document without an id takes part and counts as the smallest.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -38,6 +37,7 @@ from changefeed.session import ship_package
 
 # Sizes of one level lie within this ratio; its sets share one cut into blocks.
 LEVEL_RATIO = 1.6
+PARITY_BITS = 512
 
 
 def _top_size(level: int) -> int:
@@ -95,49 +95,55 @@ def _index(texts: DataFrame, size: int, percent: int) -> DataFrame:
         "doc_id", F.col("doc_id").cast("long"))
 
 
+def _parity(elements: np.ndarray) -> np.ndarray:
+    """A bitmap in which every element flips one bit. The bits in which two
+    sets' bitmaps differ are at most as many as the elements in which they do."""
+    flips = np.bincount((elements >> np.uint64(20)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+
+
 def _sets(texts: DataFrame, size: int) -> DataFrame:
-    """``set_id`` and ``elements`` of the texts' sets."""
+    """``set_id``, ``elements`` and ``parity`` of the texts' sets."""
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [s for s in shingle_sets(list(batch["text"]), size) if len(s)]
-            yield pd.DataFrame({"set_id": [_fingerprint(s) for s in sets], "elements": [s.view(np.int64) for s in sets]})
+            yield pd.DataFrame({"set_id": [_fingerprint(s) for s in sets], "elements": [s.view(np.int64) for s in sets],
+                                "parity": [_parity(s) for s in sets]})
 
-    found = texts.select("text").mapInPandas(build, "set_id long, elements array<long>")
+    found = texts.select("text").mapInPandas(build, "set_id long, elements array<long>, parity array<long>")
     return write_table(found.dropDuplicates(["set_id"]), "compared-sets")
 
 
-def _with_leaders(members: DataFrame, known: str | None = None) -> DataFrame:
-    """Members (``chain``, ``key``, ``set_id``) with the least set of their
-    list as ``leader``. Lists of one set are left out, and so are those whose
-    members are connected already: all have the same ``known`` component."""
-    same = Window.partitionBy("chain", "key")
-    led = members.withColumn("leader", F.min("set_id").over(same))
-    if known:
-        led = led.withColumn("open", F.min(known).over(same) != F.max(known).over(same)).where("open")
-    return led.where("set_id != leader").select("chain", "set_id", "leader").distinct()
-
-
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Whether each set is linked to its leader, and the differences between
-    them by which another linked set must be found."""
-    a, b = F.col("a"), F.col("b")
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (``set_id``, ``leader``) with the elements ``a`` and ``b`` of
+    both, ``parity`` of the first, and whether they are ``linked``."""
     both = pairs.join(sets.withColumnRenamed("elements", "a"), "set_id").join(
         sets.select(F.col("set_id").alias("leader"), F.col("elements").alias("b")), "leader")
-    both = both.withColumn("common", F.size(F.array_intersect(a, b)))
-    linked = 100 * F.col("common") >= percent * (F.size(a) + F.size(b) - F.col("common"))
-    # Two linked sets differ in so many elements at most; one more must hold a shared difference.
-    enough = F.floor(F.lit(100 - percent) * F.size(a) / percent).cast("int") + 1
-    differences = F.slice(F.concat(F.sort_array(F.array_except(a, b)), F.sort_array(F.array_except(b, a))), F.lit(1), enough)
-    return write_table(both.select("chain", "set_id", "leader", linked.alias("linked"), differences.alias("differences")),
-                       "compared-pairs")
+    both = both.withColumn("common", F.size(F.array_intersect("a", "b")))
+    return both.withColumn("linked", 100 * F.col("common") >= percent * (F.size("a") + F.size("b") - F.col("common")))
 
 
-def _components(compared: list[DataFrame]) -> DataFrame:
-    links = reduce(DataFrame.unionByName, [c.where("linked").select("set_id", "leader") for c in compared])
+def _components(links: DataFrame) -> DataFrame:
     hubs = links.select(F.explode(F.array("set_id", "leader")).alias("set_id"), "leader")
     return write_table(connected_components(hubs, "set_id", "leader"), "set-components")
 
 
+def _sharing_differences(led: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets of one leader that may be linked though at least one of
+    them is not linked to the leader."""
+    led = led.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    unsettled = led.groupBy("leader").agg(F.bool_and("linked").alias("settled")).where("not settled").select("leader")
+    lists = write_table(led.join(unsettled, "leader").select(
+        "leader", F.explode("differences").alias("difference"), "set_id", "component", "n", "parity", "linked"), "difference-lists")
+    other = lists.select("leader", "difference", *[F.col(c).alias(f"other_{c}") for c in lists.columns[2:]])
+    apart = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("other_parity", F.lit(i)))) for i in range(PARITY_BITS // 64))
+    # Linked sets differ in at most (100 - percent) / (100 + percent) of the sum of their sizes.
+    return lists.join(other, ["leader", "difference"]).where(
+        (F.col("set_id") < F.col("other_set_id")) & (F.col("component") != F.col("other_component"))
+        & ((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("other_n")))).select(
+        "set_id", F.col("other_set_id").alias("leader")).distinct()
+
+
 def similar_groups(documents: DataFrame, *, shingle_words: int, percent: int, doc_id: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """Every row of ``documents`` as ``row_key`` (a hash of its id and text),
@@ -147,26 +153,22 @@ def similar_groups(documents: DataFrame, *, shingle_words: int, percent: int, do
     texts = documents.select(F.col(doc_id).cast("string").alias("doc_id"), F.col(text).cast("string").alias("text"))
     texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
     index = _index(texts, shingle_words, percent)
-    lists = index.select(F.lit(0).cast("long").alias("chain"), F.explode("keys").alias("key"), "set_id")
-    pairs = write_table(_with_leaders(lists), "led-sets")
-    wanted = pairs.select(F.explode(F.array("set_id", "leader")).alias("set_id")).distinct()
-    rows = write_table(join_measured(index.where("keys is not null").select("set_id", "row_key"), write_table(wanted, "led-ids"), "set_id")
-                       .groupBy("set_id").agg(F.min("row_key").alias("row_key")).select("row_key").distinct(), "led-rows")
-    sets = _sets(join_measured(texts, rows, "row_key", "left_semi"), shingle_words)
-    compared = []
-    while True:
-        compared.append(_compare(pairs, sets, percent))
-        components = _components(compared)
-        last = compared[-1].join(components, "set_id", "left").select(
-            F.xxhash64("chain", "leader").alias("chain"), "set_id", "differences",
-            F.coalesce("component", "set_id").alias("component"))
-        unsettled = last.groupBy("chain").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-            "low != high").select("chain")
-        members = last.join(unsettled, "chain").select("chain", F.explode("differences").alias("key"), "set_id", "component")
-        pairs = write_table(_with_leaders(members, "component"), "led-sets")
-        if pairs.isEmpty():
-            break
-    return index.join(components, "set_id", "left").select(
+    same_list = Window.partitionBy("key")
+    pairs = write_table(index.select(F.explode("keys").alias("key"), "set_id").withColumn(
+        "leader", F.min("set_id").over(same_list)).where("set_id != leader").select("set_id", "leader").distinct(), "led-sets")
+    ids = write_table(pairs.select(F.explode(F.array("set_id", "leader")).alias("set_id")).distinct(), "led-ids")
+    rows = join_measured(index.where("keys is not null").select("set_id", "row_key"), ids, "set_id").groupBy("set_id").agg(
+        F.min("row_key").alias("row_key"))
+    sets = _sets(join_measured(texts, write_table(rows.select("row_key").distinct(), "led-rows"), "row_key", "left_semi"), shingle_words)
+    # Two linked sets differ in at most this many elements less one, so one of so many differences is shared.
+    enough = F.floor(F.lit(100 - percent) * F.size("a") / percent).cast("int") + 1
+    differences = F.slice(F.concat(F.sort_array(F.array_except("a", "b")), F.sort_array(F.array_except("b", "a"))), F.lit(1), enough)
+    led = write_table(_compared(pairs, sets, percent).select(
+        "set_id", "leader", "linked", F.size("a").alias("n"), "parity", differences.alias("differences")), "compared-with-leader")
+    links = led.where("linked").select("set_id", "leader")
+    more = write_table(_sharing_differences(led, _components(links), percent), "sharing-differences")
+    links = links.unionByName(_compared(more, sets, percent).where("linked").select("set_id", "leader"))
+    return index.join(_components(links), "set_id", "left").select(
         "row_key", "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("group"))
 
 
