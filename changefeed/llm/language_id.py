@@ -36,7 +36,7 @@ SAMPLE_PER_LANGUAGE = 3000
 # Nats per letter by which a text may be harder than its language's usual text.
 REJECT_MARGIN = 1.0
 UNDETERMINED = "und"
-_SLICE_CHARS = 1 << 20
+_SLICE_CHARS = 1 << 18
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SEPARATOR = 32
 

@@ -8,17 +8,21 @@ new token, so the pieces' ids joined are the text's ids.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Callable
 
 import numpy as np
+import regex
+from tokenizers import Tokenizer
 
-_REMEMBERED = 600_000
+_REMEMBERED = 300_000
 _LONGEST_REMEMBERED = 48
-_AT_ONCE = 5_000
 _IRREGULAR = re.compile(r"\s ")
-_CUT = re.compile(r"(?<=\S)(?= )")
+_CUT = re.compile(r"(?<=\S) ")
+# How a byte-level vocabulary splits text unless its file says otherwise.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,48 +31,75 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder:
-    """Encodes texts with a ``tokenizers`` vocabulary file."""
+def _byte_letters() -> list[str]:
+    """The letter that byte-level vocabularies write for each byte: printable
+    bytes stand for themselves, the others follow from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
+def _split_pattern(config: dict) -> str | None:
+    """The pattern by which a tokenizer splits text before its vocabulary
+    applies, when that is all it does besides writing bytes as letters."""
+    if any(not token["special"] for token in config["added_tokens"]):
+        return None
+    steps = config["pre_tokenizer"] or {}
+    steps = steps.get("pretokenizers", [steps])
+    if [s.get("type") for s in steps] == ["ByteLevel"] and not steps[0]["add_prefix_space"] and steps[0]["use_regex"]:
+        return _BYTE_LEVEL_SPLIT
+    if [s.get("type") for s in steps] == ["Split", "ByteLevel"] and steps[0]["invert"] and steps[0]["behavior"] == "Removed" \
+            and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"]:
+        return steps[0]["pattern"].get("Regex")
+    return None
+
+
+def _normalized(tokenizer: Tokenizer, config: dict) -> Callable[[str], str]:
+    """The tokenizer's normalization of a piece of Latin text."""
+    steps = config["normalizer"] or {"normalizers": []}
+    kinds = [s["type"] for s in steps.get("normalizers", [steps])]
+    if not kinds:
+        return str
+    # Latin letters are composed already, and the split drops white space.
+    return str.lower if kinds == ["NFC", "Replace", "Lowercase"] else tokenizer.normalizer.normalize_str
+
+
+class Encoder(dict):
+    """Encodes texts with a ``tokenizers`` vocabulary file. As a dictionary it
+    holds the ids of words that follow a space, as little-endian unsigned
+    32-bit integers."""
 
     def __init__(self, file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, pieces: Iterable[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch(list(pieces), add_special_tokens=False)]
-
-    def _learn(self, pieces: set[str]) -> dict[str, bytes]:
-        """Ids of ``pieces`` not known yet; the long ones are returned, not kept."""
-        new = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(new) > _REMEMBERED:
-            self.known.clear()
-            new = list(pieces)
-        long = {}
-        for i in range(0, len(new), _AT_ONCE):
-            part = new[i:i + _AT_ONCE]
-            for piece, ids in zip(part, self._encode(part), strict=True):
-                (self.known if len(piece) <= _LONGEST_REMEMBERED else long)[piece] = ids
-        return long
+        config = json.loads(self.tokenizer.to_str())
+        pattern = _split_pattern(config)
+        self.split = regex.compile(pattern).findall if pattern else None
+        self.normalize, self.model = _normalized(self.tokenizer, config), self.tokenizer.model
+        self.letters = dict(enumerate(_byte_letters()))
+
+    def _ids(self, piece: str) -> bytes:
+        # Beyond these letters, versions of Unicode may class characters differently.
+        if self.split is None or max(piece, default=" ") > "\u024f":
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        else:
+            ids = [token.id for part in self.split(self.normalize(piece))
+                   for token in self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))]
+        return np.array(ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._ids(" " + word)
+        if len(word) <= _LONGEST_REMEMBERED:
+            if len(self) >= _REMEMBERED:
+                self.clear()
+            self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        if _IRREGULAR.search(text):
-            pieces = _CUT.split(text)
-        else:
-            first, *rest = text.split(" ")
-            pieces = [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
-        try:
-            return b"".join([self.known[p] for p in pieces])
-        except KeyError:
-            long = self._learn(set(pieces))
-            return b"".join([self.known[p] if p in self.known else long[p] for p in pieces])
+        first, *words = _CUT.split(text) if text[:1] == " " or _IRREGULAR.search(text) else text.split(" ")
+        return self._ids(first) + b"".join(map(self.__getitem__, words))
 
 
 _encoders: dict[str, Encoder] = {}
