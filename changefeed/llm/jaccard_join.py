@@ -133,8 +133,13 @@ def _sharing_differences(led: DataFrame, components: DataFrame, percent: int) ->
     them is not linked to the leader."""
     led = led.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     unsettled = led.groupBy("leader").agg(F.bool_and("linked").alias("settled")).where("not settled").select("leader")
-    lists = write_table(led.join(unsettled, "leader").select(
-        "leader", F.explode("differences").alias("difference"), "set_id", "component", "n", "parity", "linked"), "difference-lists")
+    same_list = Window.partitionBy("leader", "difference")
+    lists = led.join(unsettled, "leader").select("leader", F.explode("differences").alias("difference"), "set_id", "component")
+    lists = lists.withColumn("open", F.min("component").over(same_list) != F.max("component").over(same_list)).where("open")
+    lists = write_table(lists.drop("open"), "difference-lists")
+    about = led.select("set_id", "n", "parity").dropDuplicates(["set_id"])
+    lists = write_table(lists.join(about, "set_id").select("leader", "difference", "set_id", "component", "n", "parity"),
+                        "open-differences")
     other = lists.select("leader", "difference", *[F.col(c).alias(f"other_{c}") for c in lists.columns[2:]])
     apart = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("other_parity", F.lit(i)))) for i in range(PARITY_BITS // 64))
     # Linked sets differ in at most (100 - percent) / (100 + percent) of the sum of their sizes.
@@ -154,8 +159,13 @@ def similar_groups(documents: DataFrame, *, shingle_words: int, percent: int, do
     texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
     index = _index(texts, shingle_words, percent)
     same_list = Window.partitionBy("key")
-    pairs = write_table(index.select(F.explode("keys").alias("key"), "set_id").withColumn(
-        "leader", F.min("set_id").over(same_list)).where("set_id != leader").select("set_id", "leader").distinct(), "led-sets")
+    listed = write_table(index.select(F.explode("keys").alias("key"), "set_id").withColumn(
+        "n", F.count(F.lit(1)).over(same_list)).where("n > 1").select("key", "set_id"), "shared-lists")
+    # The set on most lists leads: it is the centre of its similar sets, so few leaders serve them all.
+    places = write_table(listed.groupBy("set_id").agg((-F.count(F.lit(1))).alias("places")), "list-places")
+    leader = F.min(F.struct("places", "set_id")).over(same_list)["set_id"]
+    pairs = write_table(listed.join(places, "set_id").withColumn("leader", leader).where("set_id != leader").select(
+        "set_id", "leader").distinct(), "led-sets")
     ids = write_table(pairs.select(F.explode(F.array("set_id", "leader")).alias("set_id")).distinct(), "led-ids")
     rows = join_measured(index.where("keys is not null").select("set_id", "row_key"), ids, "set_id").groupBy("set_id").agg(
         F.min("row_key").alias("row_key"))

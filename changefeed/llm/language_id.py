@@ -229,9 +229,9 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for language, texts in batch.groupby("language")["text"]:
             x, owner = _symbols(list(texts))
             ends = np.flatnonzero(owner >= 0)
-            rows = np.stack([x[ends - k] for k in range(ORDER - 1, -1, -1)], axis=1)
-            uniq, n = np.unique(rows.astype(np.uint32), axis=0, return_counts=True)
-            text = uniq.tobytes().decode("utf-32-le", "surrogatepass")
+            _, first, n = np.unique(_hashes(x)[-1][ends], return_index=True, return_counts=True)
+            rows = np.stack([x[ends[first] - k] for k in range(ORDER - 1, -1, -1)], axis=1)
+            text = rows.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
             yield pd.DataFrame({"language": language, "n": n,
                                 "gram": [text[i:i + ORDER] for i in range(0, len(text), ORDER)]})
 
