@@ -2,9 +2,10 @@
 
 Lists by position. The hash range is cut into more blocks than two linked
 sets can differ in elements, so linked sets agree on the whole content of at
-least one block. A set enters one index list per block, named by the block's
-position and content; all lists of other positions and contents are skipped.
-A passage that many texts share fills no block alone, so it makes no list.
+least one block. A set enters an index list for each of its fullest blocks,
+named by the block's position and content; all lists of other positions and
+contents are skipped. A passage that many texts share seldom fills a block
+alone, so it makes few lists.
 
 Answers from a similar set. The members of a list are not compared with each
 other but with one of them, its leader. What a member adds to and lacks of the
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefeed.llm.shingles import mix, shingle_sets
@@ -61,10 +62,10 @@ def block_keys(elements: np.ndarray, percent: int) -> np.ndarray:
         differ = (100 - percent) * 2 * top // (100 + percent)
         blocks = differ + 1 + differ // 8
         cuts = np.searchsorted((elements >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32), np.arange(blocks + 1))
-        filled = cuts[1:] > cuts[:-1]
         mine = min((100 - percent) * n // percent, (100 - percent) * (n + top) // (100 + percent))
-        # Blocks empty in both sets agree too. They are listed only when no other one need agree.
-        listed = filled if blocks - mine > (~filled).sum() else np.ones(blocks, bool)
+        # All but ``mine`` blocks agree with any linked set, so the fullest that agrees is among
+        # the ``mine + 1`` fullest of both sets. Nearly empty blocks, which agree by chance, go.
+        listed = np.argsort(cuts[:-1] - cuts[1:], kind="stable")[:mine + 1]
         place = mix(np.arange(blocks, dtype=np.uint64) + np.uint64((level + 1) << 40))
         keys.append(mix(content[cuts[1:]] - content[cuts[:-1]] + place)[listed])
     return np.concatenate(keys)
@@ -76,22 +77,24 @@ def _fingerprint(elements: np.ndarray) -> int:
 
 def _index(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Of every row: ``row_key``, ``doc_id``, ``n_shingles``, ``set_id`` (null
-    for the empty set) and, once per task for each set, its lists ``keys``."""
+    for the empty set) and, once per task for each set, its ``parity`` bitmap
+    and its lists ``keys``."""
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            n, ids, keys = [], [], []
+            n, ids, keys, parity = [], [], [], []
             for elements in shingle_sets(list(batch["text"]), size):
                 n.append(len(elements))
                 ids.append(_fingerprint(elements) if len(elements) else None)
                 first = len(elements) and ids[-1] not in seen
                 keys.append(block_keys(elements, percent).view(np.int64) if first else None)
+                parity.append(_parity(elements) if first else None)
                 seen.add(ids[-1])
             yield pd.DataFrame({"row_key": batch["row_key"], "doc_id": batch["doc_id"], "n_shingles": n,
-                                "set_id": pd.array(ids, "Int64"), "keys": keys})
+                                "set_id": pd.array(ids, "Int64"), "parity": parity, "keys": keys})
 
     return write_table(texts.mapInPandas(
-        build, "row_key long, doc_id string, n_shingles long, set_id long, keys array<long>"), "shingle-index").withColumn(
+        build, "row_key long, doc_id string, n_shingles long, set_id long, parity array<long>, keys array<long>"), "shingle-index").withColumn(
         "doc_id", F.col("doc_id").cast("long"))
 
 
@@ -102,21 +105,30 @@ def _parity(elements: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
 
 
+def _may_link(percent: int) -> Column:
+    """Whether the bitmaps of two sets (the second's columns start with
+    ``other_``) allow a link. Linked sets differ in at most (100 - percent) /
+    (100 + percent) of the sum of their sizes."""
+    apart = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("other_parity", F.lit(i)))) for i in range(PARITY_BITS // 64))
+    return (100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("other_n"))
+
+
 def _sets(texts: DataFrame, size: int) -> DataFrame:
-    """``set_id``, ``elements`` and ``parity`` of the texts' sets."""
+    """``set_id`` and ``elements`` of the texts' sets. Half of each hash is
+    kept, which tells the elements of two single sets apart."""
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [s for s in shingle_sets(list(batch["text"]), size) if len(s)]
-            yield pd.DataFrame({"set_id": [_fingerprint(s) for s in sets], "elements": [s.view(np.int64) for s in sets],
-                                "parity": [_parity(s) for s in sets]})
+            yield pd.DataFrame({"set_id": [_fingerprint(s) for s in sets],
+                                "elements": [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets]})
 
-    found = texts.select("text").mapInPandas(build, "set_id long, elements array<long>, parity array<long>")
+    found = texts.select("text").mapInPandas(build, "set_id long, elements array<int>")
     return write_table(found.dropDuplicates(["set_id"]), "compared-sets")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``pairs`` (``set_id``, ``leader``) with the elements ``a`` and ``b`` of
-    both, ``parity`` of the first, and whether they are ``linked``."""
+    both and whether they are ``linked``."""
     both = pairs.join(sets.withColumnRenamed("elements", "a"), "set_id").join(
         sets.select(F.col("set_id").alias("leader"), F.col("elements").alias("b")), "leader")
     both = both.withColumn("common", F.size(F.array_intersect("a", "b")))
@@ -128,7 +140,7 @@ def _components(links: DataFrame) -> DataFrame:
     return write_table(connected_components(hubs, "set_id", "leader"), "set-components")
 
 
-def _sharing_differences(led: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _sharing_differences(led: DataFrame, about: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of one leader that may be linked though at least one of
     them is not linked to the leader."""
     led = led.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -137,15 +149,11 @@ def _sharing_differences(led: DataFrame, components: DataFrame, percent: int) ->
     lists = led.join(unsettled, "leader").select("leader", F.explode("differences").alias("difference"), "set_id", "component")
     lists = lists.withColumn("open", F.min("component").over(same_list) != F.max("component").over(same_list)).where("open")
     lists = write_table(lists.drop("open"), "difference-lists")
-    about = led.select("set_id", "n", "parity").dropDuplicates(["set_id"])
     lists = write_table(lists.join(about, "set_id").select("leader", "difference", "set_id", "component", "n", "parity"),
                         "open-differences")
     other = lists.select("leader", "difference", *[F.col(c).alias(f"other_{c}") for c in lists.columns[2:]])
-    apart = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("other_parity", F.lit(i)))) for i in range(PARITY_BITS // 64))
-    # Linked sets differ in at most (100 - percent) / (100 + percent) of the sum of their sizes.
     return lists.join(other, ["leader", "difference"]).where(
-        (F.col("set_id") < F.col("other_set_id")) & (F.col("component") != F.col("other_component"))
-        & ((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("other_n")))).select(
+        (F.col("set_id") < F.col("other_set_id")) & (F.col("component") != F.col("other_component")) & _may_link(percent)).select(
         "set_id", F.col("other_set_id").alias("leader")).distinct()
 
 
@@ -160,12 +168,18 @@ def similar_groups(documents: DataFrame, *, shingle_words: int, percent: int, do
     index = _index(texts, shingle_words, percent)
     same_list = Window.partitionBy("key")
     listed = write_table(index.select(F.explode("keys").alias("key"), "set_id").withColumn(
-        "n", F.count(F.lit(1)).over(same_list)).where("n > 1").select("key", "set_id"), "shared-lists")
+        "members", F.count(F.lit(1)).over(same_list)).where("members > 1"), "shared-lists")
+    about = write_table(index.where("keys is not null").select("set_id", F.col("n_shingles").alias("n"), "parity")
+                        .dropDuplicates(["set_id"]), "set-bitmaps")
     # The set on most lists leads: it is the centre of its similar sets, so few leaders serve them all.
     places = write_table(listed.groupBy("set_id").agg((-F.count(F.lit(1))).alias("places")), "list-places")
     leader = F.min(F.struct("places", "set_id")).over(same_list)["set_id"]
-    pairs = write_table(listed.join(places, "set_id").withColumn("leader", leader).where("set_id != leader").select(
-        "set_id", "leader").distinct(), "led-sets")
+    pairs = write_table(listed.join(places, "set_id").withColumn("leader", leader).where("set_id != leader").groupBy(
+        "set_id", "leader").agg(F.max("members").alias("members")), "led-sets")
+    # Two sets alone on their lists matter only if they are linked themselves.
+    pairs = write_table(pairs.join(about, "set_id").join(
+        about.select(F.col("set_id").alias("leader"), F.col("n").alias("other_n"), F.col("parity").alias("other_parity")), "leader")
+        .where((F.col("members") > 2) | _may_link(percent)).select("set_id", "leader"), "pairs-to-compare")
     ids = write_table(pairs.select(F.explode(F.array("set_id", "leader")).alias("set_id")).distinct(), "led-ids")
     rows = join_measured(index.where("keys is not null").select("set_id", "row_key"), ids, "set_id").groupBy("set_id").agg(
         F.min("row_key").alias("row_key"))
@@ -174,9 +188,9 @@ def similar_groups(documents: DataFrame, *, shingle_words: int, percent: int, do
     enough = F.floor(F.lit(100 - percent) * F.size("a") / percent).cast("int") + 1
     differences = F.slice(F.concat(F.sort_array(F.array_except("a", "b")), F.sort_array(F.array_except("b", "a"))), F.lit(1), enough)
     led = write_table(_compared(pairs, sets, percent).select(
-        "set_id", "leader", "linked", F.size("a").alias("n"), "parity", differences.alias("differences")), "compared-with-leader")
+        "set_id", "leader", "linked", differences.alias("differences")), "compared-with-leader")
     links = led.where("linked").select("set_id", "leader")
-    more = write_table(_sharing_differences(led, _components(links), percent), "sharing-differences")
+    more = write_table(_sharing_differences(led, about, _components(links), percent), "sharing-differences")
     links = links.unionByName(_compared(more, sets, percent).where("linked").select("set_id", "leader"))
     return index.join(_components(links), "set_id", "left").select(
         "row_key", "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("group"))
