@@ -33,9 +33,9 @@ from changefeed.operators.graph import write_table
 from changefeed.operators.sizing import join_measured
 from changefeed.session import ship_package
 
-GROUPS = 24
+GROUPS = 100
 # A length is large from this share of a sequence on.
-LARGE_SHARE = 0.2
+LARGE_SHARE = 1 / 3
 _PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, part int, local_rank long"
 
 
