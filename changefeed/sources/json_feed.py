@@ -30,6 +30,10 @@ _CORRUPT = "_corrupt_record"
 _OBJECT_START = r"^[ \t\r\n]*\{"
 _OBJECT_END = r"\}[ \t\r\n]*$"
 
+# A bare number, with everything since the last one: strings are skipped whole.
+_NUMBER = (r'''\G((?:[^"0-9\-]|"(?:[^"\\]|\\.)*+")*+)'''
+           r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+\-]?[0-9]+)?)")
+
 OUTCOMES = ("event", "incomplete", "undecodable", "tombstone")
 
 
@@ -41,13 +45,20 @@ def _json_schema(fields: Sequence[str]) -> T.StructType:
     )
 
 
+def _numbers_as_text(text: Column) -> Column:
+    """JSON with its numbers quoted, so that ``1.50`` and ``1e3`` keep their
+    literal text; integers keep theirs anyway."""
+    return F.when(text.rlike("[0-9][.eE]"), F.regexp_replace(text, _NUMBER, '$1"$2"')).otherwise(text)
+
+
 def undecodable_reason(value: Column, text: Column, parsed: Column) -> Column:
     """Short reason why a non-null value does not decode, else null."""
     return (
         F.when(F.length(value) == 0, F.lit("empty value"))
         .when(~F.is_valid_utf8(value), F.lit("invalid UTF-8"))
         .when(~text.rlike(_OBJECT_START), F.lit("not a JSON object"))
-        .when(parsed.isNull() | parsed[_CORRUPT].isNotNull() | ~text.rlike(_OBJECT_END),
+        .when(parsed.isNull() | parsed[_CORRUPT].isNotNull() | ~text.rlike(_OBJECT_END)
+              | ~F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(F.lit(1)),
               F.when(text.contains("'") & ~text.contains('"'), F.lit("single-quoted JSON"))
               .otherwise(F.lit("malformed or cut-short JSON")))
     )
@@ -73,7 +84,7 @@ def decode_json(df: DataFrame, fields: Sequence[str], required: Sequence[str] |
     required = list(fields if required is None else required)
     text = F.col("value").cast("string")
     parsed = F.from_json(
-        text, _json_schema(fields),
+        _numbers_as_text(text), _json_schema(fields),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
          "allowSingleQuotes": "false", "allowUnquotedFieldNames": "false",
          "allowNonNumericNumbers": "false"},

@@ -165,3 +165,14 @@ def test_check_digits(spark, doc, sample, official):
     r = df.select(document_class(F.col("d"), "sample").alias("s"),
                   document_class(F.col("d"), "official").alias("o")).first()
     assert (r.s, r.o) == (sample, official)
+
+
+def test_json_numbers_keep_their_text_and_only_one_object_decodes(spark):
+    from changefeed.sources.json_feed import decode_json
+
+    values = ['{"a": 1.50, "b": "x 2.5"}', '{"a":1e3,"b":-7}', '{"a":"1"}{"b":2}', '{"a":"1"} junk}', '{"a":12,"b":"q\\"1.0"}']
+    rows = [(None, v.encode(), "t", 0, i) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    got = {r.offset: (r.outcome, r.a, r.b) for r in decode_json(df, ["a", "b"], required=[]).collect()}
+    assert got[0] == ("event", "1.50", "x 2.5") and got[1] == ("event", "1e3", "-7") and got[4] == ("event", "12", 'q"1.0')
+    assert got[2][0] == got[3][0] == "undecodable"
