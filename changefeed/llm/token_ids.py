@@ -11,13 +11,15 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Callable
+from functools import lru_cache
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-_REMEMBERED = 300_000
+# Words, and parts of words, that a process remembers: about 300 MB at most.
+_REMEMBERED = 1_000_000
 _LONGEST_REMEMBERED = 48
 _IRREGULAR = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S) ")
@@ -64,6 +66,10 @@ def _normalized(tokenizer: Tokenizer, config: dict) -> Callable[[str], str]:
     return str.lower if kinds == ["NFC", "Replace", "Lowercase"] else tokenizer.normalizer.normalize_str
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder(dict):
     """Encodes texts with a ``tokenizers`` vocabulary file. As a dictionary it
     holds the ids of words that follow a space, as little-endian unsigned
@@ -78,15 +84,22 @@ class Encoder(dict):
         self.split = regex.compile(pattern).findall if pattern else None
         self.normalize, self.model = _normalized(self.tokenizer, config), self.tokenizer.model
         self.letters = dict(enumerate(_byte_letters()))
+        self.remembered_part = lru_cache(_REMEMBERED)(self._part_ids)
+
+    def _part_ids(self, part: str) -> bytes:
+        """Ids of what the vocabulary's own split leaves in one part."""
+        if part.isascii() and part.isprintable():  # of these bytes, only the space has another letter
+            letters = part.replace(" ", self.letters[32])
+        else:
+            letters = part.encode().decode("latin-1").translate(self.letters)
+        return _packed([token.id for token in self.model.tokenize(letters)])
 
     def _ids(self, piece: str) -> bytes:
         # Beyond these letters, versions of Unicode may class characters differently.
         if self.split is None or max(piece, default=" ") > "\u024f":
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        else:
-            ids = [token.id for part in self.split(self.normalize(piece))
-                   for token in self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))]
-        return np.array(ids, "<u4").tobytes()
+            return _packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        return b"".join([(self.remembered_part if len(part) <= _LONGEST_REMEMBERED else self._part_ids)(part)
+                         for part in self.split(self.normalize(piece))])
 
     def __missing__(self, word: str) -> bytes:
         ids = self._ids(" " + word)
