@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changefeed.operators.routing import product_topic
-from changefeed.operators.temporal import latest_by_key
+from changefeed.operators.temporal import latest_by_key, log_records
 from changefeed.schemas import CARD_FIELDS, CLIENT_FIELDS, CLIENT_SUBJECT, PROPOSAL_FIELDS
 from changefeed.session import STATE_STORE, is_folder, new_work_dir
 from changefeed.sources.avro_frames import decode_frames
@@ -428,24 +428,37 @@ def latest_proposal_upserts(spark: SparkSession, tables_dir: str, *,
                             max_files_per_trigger: int | None = None,
                             work_dir: str | None = None) -> DataFrame:
     """Keep the current proposal per document up to date as an updating
-    table with no expiry: each micro-batch emits its changed documents
-    (update mode) and the table reads as one row per document."""
+    table with no expiry, whatever order the records come in.
+
+    Inside a topic partition the greatest offset is the latest, so the stream
+    keeps that event per document and partition and each micro-batch emits the
+    ones that moved. Which partition's event is the latest of a document
+    depends on arrivals, which are worked out from the log when the table is
+    read: one row per document."""
     work = work_dir or new_work_dir(spark, "latest-proposals")
-    s = stamped({PROPOSAL_SRC: read_table_stream(spark, tables_dir, "proposal_feed", max_files_per_trigger)})
-    upserts = by_state_bucket(_proposal_events_for_table(s), "document").transformWithStateInPandas(
-        statefulProcessor=LatestProposal(PROPOSAL_EVENT_SCHEMA.fieldNames(), "last"),
-        outputStructType=PROPOSAL_EVENT_SCHEMA,
-        outputMode="Update", timeMode="None")
+    raw = read_table_stream(spark, tables_dir, "proposal_feed", max_files_per_trigger)
+    events = _observed(decode_json(raw, PROPOSAL_FIELDS), "proposal_outcomes").where(
+        (F.col("outcome") == "event") & F.col("proponentdocument").isNotNull())
+    entry = F.struct("offset", "key", "proposalnumber", "product", "status", "timestamp")
+    upserts = events.select(F.col("proponentdocument").alias("document"), F.col("partition").alias("topic_partition"),
+                            "offset", entry.alias("entry")).groupBy("document", "topic_partition").agg(
+        F.max_by("entry", "offset").alias("entry")).select(
+            "document", F.col("topic_partition").alias("partition"), "entry.*")
     run_to_end(start(upserts, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
                      {"upserts": lambda b: b}, output_mode="update"))
-    return current_table(read_output(spark, os.path.join(work, "out"), "upserts", PROPOSAL_EVENT_SCHEMA))
-
-
-def current_table(upserts: DataFrame) -> DataFrame:
-    """The per-document table from its emitted upserts: the newest per document."""
-    t = latest_by_key(upserts, ["document"], ["arrival", "partition", "offset"],
-                      F.struct("key", "proposalnumber", "product", "status", "timestamp",
-                               "partition", "offset"), "p")
+    return current_table(read_output(spark, os.path.join(work, "out"), "upserts", upserts.schema),
+                         read_table(spark, tables_dir, "proposal_feed"))
+
+
+def current_table(upserts: DataFrame, log: DataFrame) -> DataFrame:
+    """The per-document table from its emitted upserts: the newest per
+    document, by arrival in ``log``."""
+    fields = ["key", "proposalnumber", "product", "status", "timestamp", "offset"]
+    newest = latest_by_key(upserts, ["document", "partition"], ["offset"], F.struct(*fields), "p").select(
+        "document", "partition", *[f"p.{f}" for f in fields])
+    arrivals = log_records(log.select("partition", "offset", "timestamp")).select("partition", "offset", "arrival")
+    t = latest_by_key(newest.join(arrivals, ["partition", "offset"]), ["document"], ["arrival", "partition", "offset"],
+                      F.struct("partition", *fields), "p")
     return t.select(
         "document", "p.key", "p.proposalnumber", "p.product", "p.status", "p.timestamp",
         F.col("p.partition").alias("source_partition"), F.col("p.offset").alias("source_offset"))
@@ -461,7 +474,7 @@ def proposal_table_changelog(spark: SparkSession, tables_dir: str, *,
     schema = T.StructType(PROPOSAL_EVENT_SCHEMA.fields + [
         T.StructField("previous_key", T.StringType()), T.StructField("previous_offset", T.LongType())])
     changes = by_state_bucket(_proposal_events_for_table(s), "document").transformWithStateInPandas(
-        statefulProcessor=LatestProposal(schema.fieldNames(), "all"), outputStructType=schema,
+        statefulProcessor=LatestProposal(schema.fieldNames()), outputStructType=schema,
         outputMode="Append", timeMode="None")
     run_to_end(start(changes, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
                      {"changes": lambda b: b}))

@@ -1,9 +1,9 @@
 """Stateful processors for the continuous jobs (``transformWithStateInPandas``).
 
 * :class:`ArrivalStamper`, keyed by (source, partition): drops copies of
-  records already seen (offset at or below the partition's high-water mark)
-  and stamps each record with its arrival, the running maximum timestamp of
-  its partition. State: two longs per topic partition.
+  records already seen and stamps each record with its arrival, the running
+  maximum timestamp of its partition. State: the seen offsets as merged
+  intervals and the greatest timestamp.
 * :class:`SeenOffsets`, keyed by topic partition: drops copies of records
   already seen, whatever order the partition's records arrive in. State:
   the seen offsets as merged intervals, one interval when the partition is
@@ -13,8 +13,7 @@
   in force when it arrived. State: each document's latest proposal, with
   no expiry.
 * :class:`LatestProposal`, keyed by a bucket of documents: keeps each
-  document's latest proposal event and emits the table's changes, either
-  every update or the last one per micro-batch.
+  document's latest proposal event and emits every update of that table.
 * :class:`ReplicaMerge`, keyed by a bucket of primary keys: applies
   captured changes by commit position, ignoring replayed or older changes;
   readers merge its output over the rows at capture start.
@@ -29,6 +28,7 @@ the micro-batch.
 
 from __future__ import annotations
 
+import json
 import sys
 
 import numpy as np
@@ -53,30 +53,30 @@ def _concat(rows) -> pd.DataFrame:
 
 
 class ArrivalStamper(StatefulProcessor):
-    """Per topic partition: drop re-delivered copies, stamp arrival."""
+    """Per topic partition: drop re-delivered copies, stamp arrival. A record
+    that comes after later ones of its partition is stamped from the records
+    before it in its micro-batch, so it never looks newer than it is."""
 
     def init(self, handle) -> None:
-        self.mark = handle.getValueState("mark", "offset long, max_ts long")
+        self.seen = handle.getValueState("seen", "starts array<long>, ends array<long>, max_ts long")
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = _concat(rows)
         if pdf.empty:
             return
         pdf = pdf.sort_values("offset", kind="stable").drop_duplicates("offset")
-        if self.mark.exists():
-            hwm, max_ts = self.mark.get()
-            pdf = pdf[pdf["offset"] > hwm]
-        else:
-            max_ts = None
+        starts, ends, max_ts = self.seen.get() if self.seen.exists() else ([], [], None)
+        starts, ends = np.asarray(starts, dtype="int64"), np.asarray(ends, dtype="int64")
+        pdf = pdf[~covered(pdf["offset"].to_numpy(dtype="int64"), starts, ends)]
         if pdf.empty:
             return
-        ts = _micros(pdf["timestamp"])
-        arrival = np.maximum.accumulate(ts)
+        offsets = pdf["offset"].to_numpy(dtype="int64")
+        arrival = np.maximum.accumulate(_micros(pdf["timestamp"]))
         if max_ts is not None:
-            arrival = np.maximum(arrival, max_ts)
-        pdf = pdf.assign(arrival=pd.to_datetime(arrival * _NS_PER_US))
-        self.mark.update((int(pdf["offset"].iloc[-1]), int(arrival[-1])))
-        yield pdf
+            arrival = np.where(offsets > ends[-1], np.maximum(arrival, max_ts), arrival)
+        starts, ends = merge_intervals(np.concatenate([starts, offsets]), np.concatenate([ends, offsets]))
+        self.seen.update((starts.tolist(), ends.tolist(), int(max(arrival[-1], arrival[-1] if max_ts is None else max_ts))))
+        yield pdf.assign(arrival=pd.to_datetime(arrival * _NS_PER_US))
 
     def close(self) -> None:
         pass
@@ -145,6 +145,17 @@ PROPOSAL_STATE = ("key string, proposalnumber string, product string, status str
 _P_FIELDS = ("key", "proposalnumber", "product", "status", "deleted", "partition", "offset", "arrival")
 
 
+def _keep_latest(state, latest: pd.DataFrame, prefix: str = "") -> None:
+    """Put each document's row of ``latest`` into the map state ``state``,
+    unless the entry there is newer."""
+    for r in latest.itertuples(index=False):
+        position = (int(r.arr_us), int(r.partition), int(r.offset))
+        held = state.getValue((r.document,))
+        if held is None or (held[7], held[5], held[6]) < position:
+            state.updateValue((r.document,), (*[getattr(r, prefix + f) for f in _P_FIELDS[:5]],
+                                              position[1], position[2], position[0]))
+
+
 def _last_before(pdf: pd.DataFrame, is_marked: np.ndarray, by: str) -> pd.Series:
     """Position of the last marked row at or before each row within its
     ``by`` group (rows already sorted by group, then order); NaN if none."""
@@ -190,11 +201,7 @@ class InForceJoin(StatefulProcessor):
             batch_vals = pdf[f].to_numpy()[at]
             vals = [int(b) if h else fb[n] for b, h, fb in zip(batch_vals, has, fallback)]
             cards[f"p_{f}"] = pd.array(vals, dtype="Int32" if f == "partition" else "Int64")
-        latest = pdf[is_p].groupby("document", sort=False).tail(1)
-        for r in latest.itertuples(index=False):
-            self.proposals.updateValue((r.document,), (
-                r.p_key, r.p_proposalnumber, r.p_product, r.p_status, r.p_deleted,
-                int(r.partition), int(r.offset), int(r.arr_us)))
+        _keep_latest(self.proposals, pdf[is_p].groupby("document", sort=False).tail(1), "p_")
         if len(cards):
             yield cards[self.out_cols]
 
@@ -203,19 +210,12 @@ class InForceJoin(StatefulProcessor):
 
 
 class LatestProposal(StatefulProcessor):
-    """Per bucket of documents: the latest proposal event of each document,
-    as an updating table.
+    """Per bucket of documents: every update of the table that holds each
+    document's latest proposal event, in order, with the entry it replaced
+    (``previous_key``, ``previous_offset``). State: the current entry of every
+    document."""
 
-    ``emit='last'`` yields each changed document's new row once per
-    micro-batch (update mode); ``emit='all'`` yields every update in order
-    with the entry it replaced (``previous_key``, ``previous_offset``), a
-    changelog. State: the current entry of every document.
-    """
-
-    def __init__(self, out_cols, emit: str = "last") -> None:
-        if emit not in ("last", "all"):
-            raise ValueError("emit must be 'last' or 'all'")
-        self.emit = emit
+    def __init__(self, out_cols) -> None:
         self.out_cols = list(out_cols)
 
     def init(self, handle) -> None:
@@ -227,29 +227,21 @@ class LatestProposal(StatefulProcessor):
             return
         pdf = pdf.assign(arr_us=_micros(pdf["arrival"])).sort_values(
             ["document", "arr_us", "partition", "offset"], kind="stable").reset_index(drop=True)
-        latest = pdf.groupby("document", sort=False).tail(1)
-        if self.emit == "all":
-            first = ~pdf["document"].duplicated().to_numpy()
-            prior = {d: self.current.getValue((d,)) for d in pdf.loc[first, "document"]}
-            prev_key = pdf.groupby("document", sort=False)["key"].shift(1).astype(object)
-            prev_off = pdf.groupby("document", sort=False)["offset"].shift(1)
-            pk, po = [], []
-            for d, f, k, o in zip(pdf["document"], first, prev_key, prev_off):
-                if f:
-                    p = prior.get(d)
-                    pk.append(None if p is None else p[0])
-                    po.append(None if p is None else int(p[6]))
-                else:
-                    pk.append(k)
-                    po.append(int(o))
-            out = pdf.assign(previous_key=pk, previous_offset=pd.array(po, dtype="Int64"))
-        else:
-            out = latest
-        for r in latest.itertuples(index=False):
-            self.current.updateValue((r.document,), (
-                r.key, r.proposalnumber, r.product, r.status, r.deleted,
-                int(r.partition), int(r.offset), int(r.arr_us)))
-        yield out[self.out_cols]
+        first = ~pdf["document"].duplicated().to_numpy()
+        prior = {d: self.current.getValue((d,)) for d in pdf.loc[first, "document"]}
+        prev_key = pdf.groupby("document", sort=False)["key"].shift(1).astype(object)
+        prev_off = pdf.groupby("document", sort=False)["offset"].shift(1)
+        pk, po = [], []
+        for d, f, k, o in zip(pdf["document"], first, prev_key, prev_off):
+            if f:
+                p = prior.get(d)
+                pk.append(None if p is None else p[0])
+                po.append(None if p is None else int(p[6]))
+            else:
+                pk.append(k)
+                po.append(int(o))
+        _keep_latest(self.current, pdf.groupby("document", sort=False).tail(1))
+        yield pdf.assign(previous_key=pk, previous_offset=pd.array(po, dtype="Int64"))[self.out_cols]
 
     def close(self) -> None:
         pass
@@ -302,17 +294,15 @@ class ReplicaMerge(StatefulProcessor):
 
 class HistoryKeeper(StatefulProcessor):
     """Per bucket of primary keys: type 2 versions of each row, kept up to
-    date as changes arrive.
+    date as changes arrive, in any order.
 
     Input rows carry ``key``, ``op``, the row image ``fields`` (null for a
     delete), ``valid_from`` (commit time, ms) and the position ``lsn``,
-    ``partition``, ``offset``. Each change closes the key's open version
-    (its ``valid_to`` is the change's commit time); a create, update or
-    snapshot read opens the next version. Emits every version that was
-    opened or closed in the micro-batch, in its latest form. Changes at or
-    below the key's applied position (replays) are ignored; a key's changes
-    are expected in commit order across micro-batches, as a capture log
-    delivers them. State per key: the applied position and the open version.
+    ``partition``, ``offset``. By position, each change closes the key's open
+    version (its ``valid_to`` is the change's commit time), and a create,
+    update or snapshot read opens the next one. Emits every version that a
+    micro-batch adds or alters, in its latest form. State: each key's changes,
+    since an older change that arrives late moves the versions after it.
     """
 
     def __init__(self, fields, field_types, out_cols, start_ms: int) -> None:
@@ -322,12 +312,10 @@ class HistoryKeeper(StatefulProcessor):
         self.start_ms = start_ms
 
     def init(self, handle) -> None:
-        image = ", ".join(f"{f} {t}" for f, t in zip(self.fields, self.field_types))
-        self.versions = handle.getMapState(
-            "versions", "key string",
-            f"lsn long, partition int, offset long, version int, open boolean, valid_from long, {image}")
+        # A JSON list of [lsn, partition, offset, op, valid_from, image].
+        self.changes = handle.getMapState("changes", "key string", "changes string")
 
-    def _image(self, r) -> tuple:
+    def _image(self, r) -> list:
         vals = []
         for f, t in zip(self.fields, self.field_types):
             v = getattr(r, f)
@@ -336,55 +324,52 @@ class HistoryKeeper(StatefulProcessor):
             elif t in ("bigint", "int", "smallint", "tinyint"):
                 v = int(v)
             vals.append(v)
-        return tuple(vals)
+        return vals
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
         for r in initialState.itertuples(index=False):
-            self.versions.updateValue((r.key,), (
-                _NO_POSITION, -1, -1, 1, True, self.start_ms, *self._image(r)))
+            self.changes.updateValue((r.key,), (json.dumps([[_NO_POSITION, -1, -1, "r", self.start_ms, self._image(r)]]),))
+
+    @staticmethod
+    def _versions(changes: list) -> dict[int, tuple]:
+        """(image, valid_from, valid_to, is_current) of each version."""
+        out, version, is_open = {}, 0, False
+        for *_, op, ts, image in changes:
+            if is_open:
+                out[version] = (*out[version][:2], ts, False)
+            is_open = op != "d"
+            if is_open:
+                version += 1
+                out[version] = (image, ts, None, True)
+        return out
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = _concat(rows)
         if pdf.empty:
             return
-        pdf = pdf.assign(lsn_pos=pdf["lsn"].fillna(_NO_POSITION).astype("int64")).sort_values(
-            ["key", "lsn_pos", "partition", "offset"], kind="stable")
-        n_fields = len(self.fields)
+        pdf = pdf.assign(lsn_pos=pdf["lsn"].fillna(_NO_POSITION).astype("int64"))
         out = []
         for k, group in pdf.groupby("key", sort=False):
-            st = self.versions.getValue((k,))
-            pos = None if st is None else (st[0], st[1], st[2])
-            version = 0 if st is None else st[3]
-            is_open = False if st is None else bool(st[4])
-            vfrom = None if st is None else st[5]
-            image = None if st is None else tuple(st[6:6 + n_fields])
-            emitted = {}
+            held = self.changes.getValue((k,))
+            before = json.loads(held[0]) if held else []
+            known = {tuple(c[:3]): c for c in before}
             for r in group.itertuples(index=False):
-                here = (int(r.lsn_pos), int(r.partition), int(r.offset))
-                if pos is not None and here <= pos:
-                    continue
-                pos = here
                 ts = None if r.valid_from is None or r.valid_from != r.valid_from else int(r.valid_from)
-                if is_open:
-                    emitted[version] = (k, version, *image, vfrom, ts, False)
-                    is_open = False
-                if r.op != "d":
-                    version += 1
-                    vfrom = ts
-                    image = self._image(r)
-                    is_open = True
-                    emitted[version] = (k, version, *image, vfrom, None, True)
-            if pos is None:
+                position = (int(r.lsn_pos), int(r.partition), int(r.offset))
+                known.setdefault(position, [*position, r.op, ts, self._image(r)])
+            if len(known) == len(before):  # only copies
                 continue
-            self.versions.updateValue((k,), (pos[0], pos[1], pos[2], version, is_open,
-                                             vfrom, *(image or (None,) * n_fields)))
-            out.extend(emitted.values())
+            changes = [known[position] for position in sorted(known)]
+            self.changes.updateValue((k,), (json.dumps(changes),))
+            old = self._versions(before)
+            out += [(k, version, *row[0], *row[1:]) for version, row in self._versions(changes).items()
+                    if old.get(version) != row]
         if out:
             cols = ["key", "version", *self.fields, "valid_from_ms", "valid_to_ms", "is_current"]
             frame = pd.DataFrame(out, columns=cols)
             frame["version"] = frame["version"].astype("int32")
-            frame["valid_from_ms"] = pd.array(frame["valid_from_ms"], dtype="Int64")
-            frame["valid_to_ms"] = pd.array(frame["valid_to_ms"], dtype="Int64")
+            for c in ("valid_from_ms", "valid_to_ms", *[f for f, t in zip(self.fields, self.field_types) if t == "bigint"]):
+                frame[c] = pd.array(frame[c], dtype="Int64")
             yield frame[self.out_cols]
 
     def close(self) -> None:

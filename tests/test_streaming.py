@@ -112,23 +112,24 @@ def test_unordered_feeds_in_pieces(spark, tables_dir, scratch, fn, batch, table)
     assert spark_rows(got) == spark_rows(batch(spark, tables_dir))
 
 
-def _commit_order_pieces(name, table):
-    lsn = np.array([(-1 if s is None or s["lsn"] is None else s["lsn"])
-                    for s in table.column("source").to_pylist()], dtype="float64")
-    edges = np.quantile(lsn, [i / PIECES for i in range(1, PIECES)])
-    return np.searchsorted(edges, lsn, side="left")
-
-
 @pytest.mark.parametrize("fn,batch,table", [
     (jobs.proposal_history_feed, changes.proposal_history, "proposal_changes"),
     (jobs.card_history_feed, changes.card_history, "card_changes"),
-], ids=["proposal_history_feed", "card_history_feed"])
-def test_history_in_commit_order_pieces(spark, tables_dir, scratch, fn, batch, table):
+    (jobs.latest_proposal_upserts, flow.latest_proposal_by_document, "proposal_feed"),
+], ids=["proposal_history_feed", "card_history_feed", "latest_proposal_upserts"])
+def test_late_changes_are_applied(spark, tables_dir, scratch, fn, batch, table):
     got = _run_in_pieces(spark, tables_dir, os.path.join(scratch, "staged"), fn, [table],
-                         _commit_order_pieces, scratch)
+                         _random_pieces, scratch)
     assert spark_rows(got) == spark_rows(batch(spark, tables_dir))
 
 
+def test_changelog_has_every_event_once(spark, tables_dir, scratch):
+    got = _run_in_pieces(spark, tables_dir, os.path.join(scratch, "staged"), jobs.proposal_table_changelog,
+                         ["proposal_feed"], _random_pieces, scratch)
+    events = flow.proposal_created_events(spark, tables_dir)
+    assert spark_rows(got.select("partition", "offset")) == spark_rows(events.select("source_partition", "source_offset"))
+
+
 def test_client_topics_stream_equals_batch_on_odd_tables(spark):
     from tests.conftest import data_dir
 
