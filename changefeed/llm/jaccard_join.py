@@ -147,6 +147,7 @@ def _sharing_differences(led: DataFrame, about: DataFrame, components: DataFrame
     unsettled = led.groupBy("leader").agg(F.bool_and("linked").alias("settled")).where("not settled").select("leader")
     same_list = Window.partitionBy("leader", "difference")
     lists = led.join(unsettled, "leader").select("leader", F.explode("differences").alias("difference"), "set_id", "component")
+    lists = lists.repartition("leader", "difference")  # not by leader alone, which may have many members
     lists = lists.withColumn("open", F.min("component").over(same_list) != F.max("component").over(same_list)).where("open")
     lists = write_table(lists.drop("open"), "difference-lists")
     lists = write_table(lists.join(about, "set_id").select("leader", "difference", "set_id", "component", "n", "parity"),

@@ -8,6 +8,7 @@ worse than it explains its own texts.
 Learning reads at most ``SAMPLE_PER_LANGUAGE`` labelled texts per language
 (those with the lowest hash of their id), counts their n-grams on the
 executors and builds the tables on the driver, whose size the sample bounds.
+A repeated id counts once, with its least text.
 A model is two sorted hash arrays per order: n-grams with their
 log-probability in every language, and contexts with their back-off weight in
 every language. Scoring reads whole texts, in one pass, with no shuffle.
@@ -240,13 +241,17 @@ def learn(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageMod
     """A model from ``labelled`` (``id``, ``text``, ``language``), of which up
     to ``sample`` texts per language are read; a fifth of them calibrate it."""
     ship_package(labelled.sparkSession)
+    named = labelled.where(F.col("language").isNotNull() & F.col("id").isNotNull()).select("language", "id")
+    sizes = write_table(named.groupBy("language").agg(F.count(F.lit(1)).alias("_size")), "language-sizes")
+    # The lowest hashes lie in a part of the range that a language's size tells, so only few rows are ranked.
+    place = F.xxhash64("id") / F.lit(2.0**64) + 0.5
+    low = join_measured(named, sizes, "language").where(place * F.col("_size") < 1.2 * sample + 100).select("language", "id")
     by_hash = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    ids = labelled.where(F.col("language").isNotNull() & F.col("id").isNotNull()).select(
-        "language", "id").withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= sample)
-    ids = write_table(ids.select("id", "language", (F.col("_n") % 5 == 0).alias("calibrates")).distinct(),
-                      "language-sample")
-    texts = write_table(join_measured(labelled.where(F.col("text").isNotNull()), ids, ["id", "language"]).select(
-        "language", "text", "calibrates"), "language-texts")
+    ids = low.distinct().withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= sample)
+    ids = write_table(ids.select("id", "language", (F.col("_n") % 5 == 0).alias("calibrates")), "language-sample")
+    texts = join_measured(labelled.where(F.col("text").isNotNull()), ids, ["id", "language"])
+    texts = write_table(texts.groupBy("id", "language", "calibrates").agg(F.min("text").alias("text")).drop("id"),
+                        "language-texts")
     grams = texts.where(~F.col("calibrates")).select("language", "text").mapInPandas(
         _count_grams, "language string, n long, gram string").groupBy("language", "gram").agg(
         F.sum("n").alias("n")).toPandas()
