@@ -39,6 +39,8 @@ def _slice_of(df: DataFrame, name: str, width: int) -> Column:
     """Slice of a timestamp column, or of a number (divided by ``width``)."""
     if isinstance(df.schema[name].dataType, (T.TimestampType, T.TimestampNTZType)):
         return time_slice(name, width)
+    if isinstance(df.schema[name].dataType, T.IntegralType):
+        return F.expr(f"`{name}` div {width}")  # exact, where a double would merge neighbouring slices
     return F.floor(F.col(name) / F.lit(width)).cast("long")
 
 

@@ -9,7 +9,7 @@ whole onboarding flow run from the envelopes in one job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.operators import cdc, segmented
@@ -19,21 +19,24 @@ from changefeed.operators.temporal import point_in_time_lookup
 from changefeed.sources.tables import distinct_records, read_table
 
 
-def _changes(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return distinct_records(read_table(spark, tables_dir, name))
+def _changes(spark: SparkSession, tables_dir: str, name: str, wanted: Column | None = None) -> DataFrame:
+    """The change records of a table, each once. Copies are equal, so records
+    that are not ``wanted`` go before the shuffle that finds copies."""
+    records = read_table(spark, tables_dir, name)
+    return distinct_records(records if wanted is None else records.where(wanted))
 
 
 def unwrap_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposal envelopes replaced by their new row state; deletes and
     tombstones dropped (the capture's default unwrapping)."""
-    return cdc.unwrap_changes(_changes(spark, tables_dir, "proposal_changes"))
+    return cdc.unwrap_changes(_changes(spark, tables_dir, "proposal_changes", F.col("op").isin(*cdc.UPSERT_OPS)))
 
 
 def unwrap_changes_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposal envelopes unwrapped with deletes kept as their old row
     flagged ``__deleted='true'``, and the operation and commit time copied
     into the row."""
-    return cdc.unwrap_changes(_changes(spark, tables_dir, "proposal_changes"),
+    return cdc.unwrap_changes(_changes(spark, tables_dir, "proposal_changes", F.col("op").isNotNull()),
                               deletes="rewrite", add_fields=("op", "ts_ms"))
 
 
@@ -62,47 +65,45 @@ def card_replica_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def proposal_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every proposal row with its validity interval."""
     return cdc.history(read_table(spark, tables_dir, "proposal_rows"),
-                       _changes(spark, tables_dir, "proposal_changes"))
+                       _changes(spark, tables_dir, "proposal_changes", F.col("op").isNotNull()))
 
 
 def card_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every card row with its validity interval."""
     return cdc.history(read_table(spark, tables_dir, "card_rows"),
-                       _changes(spark, tables_dir, "card_changes"))
+                       _changes(spark, tables_dir, "card_changes", F.col("op").isNotNull()))
 
 
-def _version_bucket():
-    return F.floor(F.col("version") / F.lit(1 << 12))
+def _proposal_changes_in_order(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str], str]:
+    return cdc.changes_in_order(read_table(spark, tables_dir, "proposal_rows"),
+                                _changes(spark, tables_dir, "proposal_changes", F.col("op").isNotNull()))
 
 
 def document_key_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposal versions whose holder document differs from the previous
     version's; the old document's entry stays in force in a per-document
     table."""
-    h = proposal_history(spark, tables_dir)
-    h = segmented.previous_value(h, ["key"], ["version"], _version_bucket(),
-                                 F.col("proponentdocument"), "old_document")
-    h = segmented.previous_value(h, ["key"], ["version"], _version_bucket(), F.lit(True), "_has_prev")
-    return h.where(F.col("_has_prev").isNotNull()
-                   & ~F.col("old_document").eqNullSafe(F.col("proponentdocument"))).select(
-        "key", "version", "old_document",
-        F.col("proponentdocument").alias("new_document"),
-        F.col("valid_from").alias("changed_at"),
-    )
+    v, order, bucket = _proposal_changes_in_order(spark, tables_dir)
+    v = v.where(F.col("op") != "d").select("key", *order, bucket, "valid_from", F.col("image.proponentdocument").alias("new_document"))
+    v = segmented.row_numbers(v, ["key"], order, bucket, "version")
+    v = segmented.carry_last(v, ["key"], order, bucket, F.struct("new_document"), "_previous", inclusive=False)
+    return v.where(F.col("_previous").isNotNull()
+                   & ~F.col("_previous.new_document").eqNullSafe(F.col("new_document"))).select(
+        "key", "version", F.col("_previous.new_document").alias("old_document"), "new_document",
+        F.timestamp_millis("valid_from").alias("changed_at"))
 
 
 def proposal_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status pairs between consecutive versions of each proposal, with a
     final ``DELETED`` state for rows removed at the end."""
-    h = proposal_history(spark, tables_dir).select("key", "version", "status", "valid_to", "is_current")
-    h = segmented.next_value(h, ["key"], ["version"], _version_bucket(), F.lit(True), "_has_next")
-    deleted = h.where(F.col("_has_next").isNull() & ~F.col("is_current") & F.col("valid_to").isNotNull()).select(
-        "key", (F.col("version") + 1).alias("version"), F.lit("DELETED").alias("status"))
-    allv = h.select("key", "version", "status").unionByName(deleted)
-    allv = segmented.previous_value(allv, ["key"], ["version"], _version_bucket(),
-                                    F.struct("status"), "_prev")
-    pairs = allv.where(F.col("_prev").isNotNull()).select(
-        F.col("_prev.status").alias("from_status"), F.col("status").alias("to_status"), "key")
+    v, order, bucket = _proposal_changes_in_order(spark, tables_dir)
+    v = v.select("key", *order, bucket, "op", "valid_from", F.col("image.status").alias("from_status"))
+    v = segmented.carry_last(v, ["key"], order, bucket, F.when(F.col("op") != "d", F.struct("from_status")), "_version",
+                             inclusive=False, reverse=True)
+    v = segmented.carry_last(v, ["key"], order, bucket, F.struct("valid_from"), "_change", inclusive=False, reverse=True)
+    removed = F.col("_version").isNull() & F.col("_change.valid_from").isNotNull()
+    pairs = v.where((F.col("op") != "d") & (F.col("_version").isNotNull() | removed)).select(
+        "from_status", F.when(removed, F.lit("DELETED")).otherwise(F.col("_version.from_status")).alias("to_status"), "key")
     return pairs.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.countDistinct("key").alias("proposals"))
 
@@ -111,7 +112,7 @@ def proposal_rows_vs_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes that disagree with the rows at capture start: updates or
     deletes of keys not present at that point, creates of keys present."""
     rows = read_table(spark, tables_dir, "proposal_rows").select("key", F.lit(True).alias("_had_row"))
-    env = _changes(spark, tables_dir, "proposal_changes").where(F.col("op").isNotNull()).select(
+    env = _changes(spark, tables_dir, "proposal_changes", F.col("op").isNotNull()).select(
         "key", "partition", "offset", "op", F.col("source.lsn").alias("lsn"))
     order = ["lsn", "partition", "offset"]
     bucket = F.floor(F.col("lsn") / F.lit(cdc.LSN_BUCKET))
@@ -130,12 +131,12 @@ def key_only_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     at all), which break jobs that expect a full row with a document."""
     out = None
     for name in ("proposal_changes", "card_changes"):
-        c = _changes(spark, tables_dir, name)
+        c = _changes(spark, tables_dir, name, F.col("op") == "d")
         others = [f for f in c.schema["before"].dataType.fieldNames() if f != "key"]
         only_key = F.col("before.key").isNotNull()
         for f in others:
             only_key = only_key & F.col(f"before.{f}").isNull()
-        sel = c.where((F.col("op") == "d") & (F.col("before").isNull() | only_key)).select(
+        sel = c.where(F.col("before").isNull() | only_key).select(
             F.lit(name).alias("source"), "key", "partition", "offset", "ts_ms")
         out = sel if out is None else out.unionByName(sel)
     return out
@@ -216,7 +217,7 @@ def _images(spark: SparkSession, tables_dir: str, rows_name: str, changes_name:
         F.col("key").alias("row_key"),
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
     )
-    ch = _changes(spark, tables_dir, changes_name).where(F.col("op").isNotNull())
+    ch = _changes(spark, tables_dir, changes_name, F.col("op").isNotNull())
     env = ch.select(
         F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after")).alias("row"),
         F.lit(1).alias("phase"), F.col("source.lsn").alias("lsn"), F.lit(side).alias("side"),
