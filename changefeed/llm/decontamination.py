@@ -3,19 +3,21 @@
 Texts are turned into templates: numbers, units after numbers and names (a
 capital inside a sentence) become typed placeholders. Every run of five
 template words of a document is looked up among those of the benchmark. A
-document holds an item when at least half of the item's runs occur in it and
-the slots agree: wherever the item repeats a number or name, the document
-repeats its own. So a question asked again with other values is found, and an
-unrelated text of the same form is not.
+document holds an item when, at one place of it, at least half of the item's
+runs occur and the slots agree: wherever the item repeats a number or name, the document
+repeats its own. Every such place is judged, so a variant with other values
+does not hide the item further on. A place allows for words put in or left
+out, up to a quarter of the item's, unless the item is short.
+
+Runs with more than two placeholders tell too little and are not counted, so an
+item without any other run (such as one of under five words) is never reported.
 
 Only column functions and joins are used. The benchmark's runs are written
 first, so the planner knows their size: a small benchmark is sent to every
 executor and documents are read in one pass without a shuffle.
 
-Defined cases: null and empty texts hold nothing; runs with more than two
-placeholders tell too little and are not counted, so an item without any other
-run (such as one of under five words) is never reported; equal texts are
-judged once and reported for each document.
+Defined cases: null texts and those without a word hold nothing and are never
+found; equal texts are judged once and reported for each document.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from changefeed.operators.sizing import join_measured
 
 RUN_WORDS = 5
 LEAST_SHARE = 0.5
+# Items of up to so many words are short: their words must all stand at one place.
+LEAST_WORDS = 13
 _NAME, _NUMBER, _UNIT = "\u0001", "\u0002", "\u0003"
 _UNITS = ("percent|km|cm|mm|kg|mg|ml|m|g|l|lb|lbs|oz|ft|mph|kmh|usd|eur|dollars?|euros?|cents?|pounds?|miles?|feet|"
           "inch(?:es)?|met(?:er|re)s?|lit(?:er|re)s?|grams?|seconds?|minutes?|hours?|days?|weeks?|months?|years?")
@@ -62,30 +66,57 @@ def _is_slot(word: Column) -> Column:
 
 
 def benchmark_runs(items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The items' words (``item_id``, ``words``, ``plain``) and their telling
-    runs (``run``, ``item_id``, ``item_at``, ``n_runs``)."""
+    """The items' words (``item_id``, ``item`` with ``word`` and ``plain``)
+    and their runs (``run``, ``item_id``, ``item_at``, ``n_words``, ``n_runs``
+    and ``size``, the number of plain words in a run or 0 for template runs)."""
     both = F.arrays_zip(template_words(F.col("text")).alias("word"), plain_words(F.col("text")).alias("plain"))
-    zipped = items.where(F.col("text").isNotNull()).select("item_id", F.filter(both, lambda w: w["word"] != "").alias("z"))
-    words = write_table(zipped.select("item_id", F.col("z.word").alias("words"), F.col("z.plain").alias("plain")).distinct(),
-                        "benchmark-words")
+    zipped = items.where(F.col("text").isNotNull()).select("item_id", F.filter(both, lambda w: w["word"] != "").alias("item"))
+    words = write_table(zipped.where(F.size("item") > 0).distinct(), "benchmark-words")
+    n_words = F.size("item").alias("n_words")
     slots = F.size(F.filter(F.slice("words", F.col("item_at") + 1, RUN_WORDS), _is_slot))
-    runs = words.select("item_id", "words", F.posexplode(_runs(F.col("words"))).alias("item_at", "run")).where(
-        (F.col("item_at") <= F.size("words") - RUN_WORDS) & (slots <= 2))
-    counts = runs.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_runs"))
-    return words, write_table(runs.join(counts, "item_id").select("run", "item_id", "item_at", "n_runs"), "benchmark-runs")
-
-
-def _aligned(doc: Column, shift: Column, length: Column) -> Column:
-    """The document's words that stand where the item's do."""
-    padded = F.concat(F.array_repeat(F.lit(""), F.greatest(-shift, F.lit(0))), doc)
-    return F.slice(padded, F.greatest(shift, F.lit(0)) + 1, length)
-
-
-def _slots_agree(item: str, item_plain: str, doc: str, doc_plain: str) -> Column:
-    """Whether each slot value of the item always meets the same value in the
-    document; the four columns hold words standing at the same places."""
-    both = F.filter(F.arrays_zip(item, item_plain, doc, doc_plain), lambda z: _is_slot(z[item]) & (z[item] == z[doc]))
-    pairs = F.array_distinct(F.transform(both, lambda z: F.struct(z[item_plain].alias("item"), z[doc_plain].alias("doc"))))
+    telling = words.select("item_id", n_words, F.col("item.word").alias("words")).select(
+        "*", F.posexplode(_runs(F.col("words"))).alias("item_at", "run")).where(
+        (F.col("item_at") <= F.col("n_words") - RUN_WORDS) & (slots <= 2))
+    counts = telling.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_runs"))
+    columns = ["run", "item_id", "item_at", "n_words", "n_runs", "size"]
+    runs = telling.join(counts, "item_id").withColumn("size", F.lit(0)).select(columns)
+    return words, write_table(runs, "benchmark-runs")
+
+
+def _places(found: DataFrame) -> DataFrame:
+    """The runs found (``at`` in the text) gathered by text, item and place:
+    ``share`` of the item's runs, and ``stretches`` of the item (``first`` to
+    ``last`` run) that stand ``shift`` words further on in the text."""
+    width = F.when(F.col("n_words") > LEAST_WORDS, F.ceil(F.col("n_words") / 4)).otherwise(1)
+    part = F.floor(F.col("shift") / width)
+    # Parts overlap by half, so that none cuts through a copy with small edits.
+    parts = F.when(width > 1, F.array(part, part + 1)).otherwise(F.array(part))
+    gathered = found.withColumn("shift", F.col("at") - F.col("item_at")).withColumn("place", F.explode(parts)).groupBy(
+        "text_digest", "item_id", "n_runs", "size", "place").agg(F.collect_list(F.struct("shift", "item_at")).alias("hits"))
+
+    def stretch(shift: Column) -> Column:
+        at = F.transform(F.filter("hits", lambda h: h["shift"] == shift), lambda h: h["item_at"])
+        return F.struct(shift.alias("shift"), F.array_min(at).alias("first"), F.array_max(at).alias("last"))
+
+    return gathered.select("text_digest", "item_id", (F.size(F.array_distinct("hits.item_at")) / F.col("n_runs")).alias("share"),
+                           F.transform(F.array_distinct("hits.shift"), stretch).alias("stretches"))
+
+
+def _aligned(item: Column, doc: Column, stretches: Column, main: Column) -> Column:
+    """Each word of the item with the text's word that stands in its place:
+    by the stretch ``main``, by another where only that one covers the word."""
+    def counterpart(word: Column, i: Column) -> Column:
+        covering = F.filter(F.concat(F.array(main), stretches), lambda s: (s["first"] <= i) & (i < s["last"] + RUN_WORDS))
+        shift = F.coalesce(F.get(covering, F.lit(0))["shift"], main["shift"])
+        return F.struct(word.alias("item"), F.get(doc, i + shift).alias("doc"))
+
+    return F.transform(item, counterpart)
+
+
+def _slots_agree(aligned: Column) -> Column:
+    """Whether each slot value of the item always meets the same value in the text."""
+    both = F.filter(aligned, lambda z: _is_slot(z["item"]["word"]) & (z["item"]["word"] == z["doc"]["word"]))
+    pairs = F.array_distinct(F.transform(both, lambda z: F.struct(z["item"]["plain"].alias("item"), z["doc"]["plain"].alias("doc"))))
     return F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item"])))
 
 
@@ -98,15 +129,20 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, doc_id: st
     digest = F.md5("text").alias("text_digest")
     found = docs.select(digest, template_words(F.col("text")).alias("words")).select(
         "text_digest", F.posexplode(_runs(F.col("words"))).alias("at", "run")).join(runs, "run")
-    places = found.groupBy("text_digest", "item_id", "n_runs", "item_at").agg(F.min(F.col("at") - F.col("item_at")).alias("shift"))
-    shares = places.groupBy("text_digest", "item_id", "n_runs").agg(
-        (F.count(F.lit(1)) / F.col("n_runs")).alias("share"), F.mode("shift", True).alias("shift"))
-    likely = write_table(shares.where(F.col("share") >= least_share).join(items, "item_id").select(
-        "text_digest", "item_id", "share", "shift", "words", "plain"), "likely-contamination")
+    likely = write_table(_places(found.distinct()).where(F.col("share") >= least_share).groupBy("text_digest", "item_id").agg(
+        F.collect_list(F.struct("share", "stretches")).alias("places")).join(items, "item_id"), "likely-contamination")
     held = join_measured(docs.select("doc_id", "text", digest), likely, "text_digest")
-    held = held.select("*", *[_aligned(words(F.col("text")), F.col("shift"), F.size("words")).alias(name)
-                              for name, words in (("doc_words", template_words), ("doc_plain", plain_words))])
-    return held.where(_slots_agree("words", "plain", "doc_words", "doc_plain")).select("doc_id", "item_id", "share", "text_digest")
+    # A generator keeps the words from being worked out anew for each use.
+    words = F.arrays_zip(template_words(F.col("text")).alias("word"), plain_words(F.col("text")).alias("plain"))
+    held = held.select("doc_id", "item_id", "text_digest", "item", "places", F.explode(F.array(words)).alias("doc"))
+
+    def holds(place: Column) -> Column:
+        aligned = F.transform(place["stretches"], lambda main: _aligned(F.col("item"), F.col("doc"), place["stretches"], main))
+        return F.exists(aligned, lambda a: _slots_agree(a))
+
+    shares = F.transform(F.filter("places", holds), lambda p: p["share"])
+    best = F.slice(F.sort_array(shares, asc=False), 1, 1)
+    return held.select("doc_id", "item_id", F.explode(best).alias("share"), "text_digest")
 
 
 def without_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

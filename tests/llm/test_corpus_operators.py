@@ -106,6 +106,22 @@ def test_reparameterised_questions_are_found(spark):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [3, 4, 5, 6]
 
 
+def _found(spark, items: list[str], texts: list[str]) -> set[tuple]:
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = [(r.doc_id, r.item_id) for r in decontamination.find_contamination(docs, benchmark).collect()]
+    assert len(rows) == len(set(rows))
+    return set(rows)
+
+
+def test_every_place_of_a_document_is_judged(spark):
+    item = "A farmer sells 12 apples and then 12 pears to Maria before he drives 40 km to the next market town"
+    variant = item.replace("12 apples", "7 apples").replace("12 pears", "8 pears")
+    edited = item.replace("before he", "on the day before he")
+    assert _found(spark, [item], [f"{variant}. {variant}. {item}.", f"{variant}. {variant}.", f"{variant}. {edited}",
+                                  variant.replace("before he", "on the day before he")]) == {(0, 0), (2, 0)}
+
+
 def test_snapshots_collapse_to_the_longest(spark):
     turns = [("user", "a"), ("assistant", "b"), ("user", None), ("assistant", "<|im_end|>")]
     rows = [(c, t, *turns[t]) for c, n in ((1, 2), (2, 4), (3, 4), (4, 1)) for t in range(n)]
