@@ -4,7 +4,8 @@ Texts are turned into templates: numbers, units after numbers and names (a
 capital inside a sentence) become typed placeholders. Every run of five
 template words of a document is looked up among those of the benchmark. A
 document holds an item when, at one place of it, at least half of the item's
-runs occur and the slots agree: wherever the item repeats a number or name, the document
+runs occur, enough words are the item's (all of them when the item is short)
+and the slots agree: wherever the item repeats a number or name, the document
 repeats its own. Every such place is judged, so a variant with other values
 does not hide the item further on. A place allows for words put in or left
 out, up to a quarter of the item's, unless the item is short.
@@ -30,7 +31,7 @@ from changefeed.operators.sizing import join_measured
 
 RUN_WORDS = 5
 LEAST_SHARE = 0.5
-# Items of up to so many words are short: their words must all stand at one place.
+# Words that a place must share with an item; shorter items must match whole.
 LEAST_WORDS = 13
 _NAME, _NUMBER, _UNIT = "\u0001", "\u0002", "\u0003"
 _UNITS = ("percent|km|cm|mm|kg|mg|ml|m|g|l|lb|lbs|oz|ft|mph|kmh|usd|eur|dollars?|euros?|cents?|pounds?|miles?|feet|"
@@ -120,6 +121,11 @@ def _slots_agree(aligned: Column) -> Column:
     return F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item"])))
 
 
+def _enough_words(aligned: Column) -> Column:
+    same = F.filter(aligned, lambda z: (z["item"]["word"] == z["doc"]["word"]) | (z["item"]["plain"] == z["doc"]["plain"]))
+    return F.size(same) >= F.least(F.size(aligned), F.lit(LEAST_WORDS))
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
                        least_share: float = LEAST_SHARE) -> DataFrame:
     """Documents that hold items of ``benchmark`` (``item_id``, ``text``):
@@ -138,7 +144,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, doc_id: st
 
     def holds(place: Column) -> Column:
         aligned = F.transform(place["stretches"], lambda main: _aligned(F.col("item"), F.col("doc"), place["stretches"], main))
-        return F.exists(aligned, lambda a: _slots_agree(a))
+        return F.exists(aligned, lambda a: _slots_agree(a) & _enough_words(a))
 
     shares = F.transform(F.filter("places", holds), lambda p: p["share"])
     best = F.slice(F.sort_array(shares, asc=False), 1, 1)

@@ -122,6 +122,14 @@ def test_every_place_of_a_document_is_judged(spark):
                                   variant.replace("before he", "on the day before he")]) == {(0, 0), (2, 0)}
 
 
+def test_short_questions_must_match_whole(spark):
+    items = ["What is the capital of France?", "Which of the following is the best example of a mutualistic relationship?"]
+    texts = ["Madrid is the capital of Spain.", "So, What is the capital of France?", "What is the capital of Peru?",
+             "What is the capital of debate? Madrid is the capital of Spain.",
+             "Which of the following is the best example of a metaphor?"]
+    assert _found(spark, items, texts) == {(1, 0), (2, 0)}
+
+
 def test_snapshots_collapse_to_the_longest(spark):
     turns = [("user", "a"), ("assistant", "b"), ("user", None), ("assistant", "<|im_end|>")]
     rows = [(c, t, *turns[t]) for c, n in ((1, 2), (2, 4), (3, 4), (4, 1)) for t in range(n)]
