@@ -10,19 +10,24 @@ repeats its own. Every such place is judged, so a variant with other values
 does not hide the item further on. A place allows for words put in or left
 out, up to a quarter of the item's, unless the item is short.
 
-Runs with more than two placeholders tell too little and are not counted, so an
-item without any other run (such as one of under five words) is never reported.
+Runs with more than two placeholders tell too little. An item with fewer than
+two telling runs, such as a sum or a very short question, is also looked up by
+its plain words, whole when it has fewer than five.
 
 Only column functions and joins are used. The benchmark's runs are written
 first, so the planner knows their size: a small benchmark is sent to every
-executor and documents are read in one pass without a shuffle.
+executor and documents are read in one pass without a shuffle (two passes if
+some items are looked up by plain words).
 
 Defined cases: null texts and those without a word hold nothing and are never
-found; equal texts are judged once and reported for each document.
+found; an item of one word is found wherever that word stands; equal texts are
+judged once and reported for each document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +67,13 @@ def _runs(words: Column) -> Column:
     return F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, RUN_WORDS)]))
 
 
+def _plain_runs(words: Column, sizes: Sequence[int]) -> Column:
+    """From each place on, the hash of as many plain words as each of
+    ``sizes`` says; it differs from that of any template run."""
+    return F.transform(words, lambda w, i: F.array(*[
+        F.xxhash64(F.lit(size), w, *[F.get(words, i + k) for k in range(1, size)]) for size in sizes]))
+
+
 def _is_slot(word: Column) -> Column:
     return word.isin(_NAME, _NUMBER, _UNIT)
 
@@ -81,7 +93,14 @@ def benchmark_runs(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     counts = telling.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_runs"))
     columns = ["run", "item_id", "item_at", "n_words", "n_runs", "size"]
     runs = telling.join(counts, "item_id").withColumn("size", F.lit(0)).select(columns)
-    return words, write_table(runs, "benchmark-runs")
+    # One run is too few: what stands before a copy can change its first word's template.
+    size = F.least("n_words", F.lit(RUN_WORDS))
+    plain = words.join(counts.where("n_runs > 1"), "item_id", "left_anti").select(
+        "item_id", n_words, F.col("item.plain").alias("words")).select(
+        "item_id", "n_words", size.alias("size"), (F.col("n_words") - size + 1).alias("n_runs"),
+        F.posexplode(_plain_runs(F.col("words"), range(1, RUN_WORDS + 1))).alias("item_at", "by_size")).where("item_at < n_runs")
+    plain = plain.withColumn("run", F.get("by_size", F.col("size") - 1)).select(columns)
+    return words, write_table(runs.union(plain), "benchmark-runs")
 
 
 def _places(found: DataFrame) -> DataFrame:
@@ -135,6 +154,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, doc_id: st
     digest = F.md5("text").alias("text_digest")
     found = docs.select(digest, template_words(F.col("text")).alias("words")).select(
         "text_digest", F.posexplode(_runs(F.col("words"))).alias("at", "run")).join(runs, "run")
+    sizes = [r["size"] for r in runs.where("size > 0").select("size").distinct().collect()]
+    if sizes:
+        plain = docs.select(digest, plain_words(F.col("text")).alias("words")).select(
+            "text_digest", F.posexplode(_plain_runs(F.col("words"), sizes)).alias("at", "by_size"))
+        found = found.unionByName(plain.select("text_digest", "at", F.explode("by_size").alias("run")).join(runs, "run"))
     likely = write_table(_places(found.distinct()).where(F.col("share") >= least_share).groupBy("text_digest", "item_id").agg(
         F.collect_list(F.struct("share", "stretches")).alias("places")).join(items, "item_id"), "likely-contamination")
     held = join_measured(docs.select("doc_id", "text", digest), likely, "text_digest")

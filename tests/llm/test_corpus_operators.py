@@ -114,6 +114,14 @@ def _found(spark, items: list[str], texts: list[str]) -> set[tuple]:
     return set(rows)
 
 
+def test_questions_without_telling_runs_are_found(spark):
+    items = ["What is 12 + 34 * 5?", "Compute 17 * 23 - 48 / 6.", "Solve 3x + 7 = 22.", "Who wrote Hamlet?",
+             "Who wrote the novel Emma?", "?!"]
+    texts = [f"An exercise, {item} It ends here." for item in items[:5]]
+    clean = ["Who wrote Faust?", "Solve it with 3x + 7 = 21.", "They wrote Hamlet 12 34 5", "?!"]
+    assert _found(spark, items, texts + clean) == {(i, i) for i in range(5)}
+
+
 def test_every_place_of_a_document_is_judged(spark):
     item = "A farmer sells 12 apples and then 12 pears to Maria before he drives 40 km to the next market town"
     variant = item.replace("12 apples", "7 apples").replace("12 pears", "8 pears")
