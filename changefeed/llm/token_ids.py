@@ -3,7 +3,8 @@
 Encoding a word costs far more than looking it up, and most words of a corpus
 recur. A text is cut before every space that follows a character other than
 white space, where both byte-level and word-level vocabularies always begin a
-new token, so the pieces' ids joined are the text's ids.
+new token, so the pieces' ids joined are the text's ids. A text that holds
+the name of an added token, such as an end marker, is encoded whole.
 """
 
 from __future__ import annotations
@@ -78,8 +79,8 @@ class Encoder(dict):
     def __init__(self, file: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         config = json.loads(self.tokenizer.to_str())
+        self.added_names = [token["content"] for token in config["added_tokens"]]
         pattern = _split_pattern(config)
         self.split = regex.compile(pattern).findall if pattern else None
         self.normalize, self.model = _normalized(self.tokenizer, config), self.tokenizer.model
@@ -111,6 +112,8 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if any(name in text for name in self.added_names):
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         first, *words = _CUT.split(text) if text[:1] == " " or _IRREGULAR.search(text) else text.split(" ")
         return self._ids(first) + b"".join(map(self.__getitem__, words))
 

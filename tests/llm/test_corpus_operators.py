@@ -189,10 +189,9 @@ def test_encoder_equals_the_library():
     from tokenizers import Tokenizer
 
     odd = ["", " ", "  a", " a", "a ", "a  b   c", "a \n b\t c\n\nd ", "It's 5km, don't! 3.5%", "ÀÉ ñandú ß İ ΟΔΟΣ",
-           "日本語 テキスト 123", "<|endoftext|> x", "x" * 300 + " b", "\x85 a\x1c b", "ﬁ ½ ² x²", "é a"]
+           "日本語 テキスト 123", "<|endoftext|> x", "see <|endoftext|> x", "a  <|startoftext|>  b<|endoftext|>c", "<|ENDOFTEXT|> x", "x" * 300 + " b", "\x85 a\x1c b", "ﬁ ½ ² x²", "é a"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder, plain = Encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
-        plain.encode_special_tokens = True
         for text in odd:
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
