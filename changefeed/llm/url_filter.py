@@ -4,8 +4,8 @@ A rule fits a host with all its subdomains and the paths that begin with the
 rule's; the longest fitting rule decides. A page that no rule fits shares the
 decision of its aliases: pages that redirect to each other or name the same
 canonical address, directly or through others, form one group (a connected
-component), and the group is blocked when a rule blocks one of its pages and
-no rule allows another. All other pages are allowed.
+component), and the group is blocked when a rule blocks one of its addresses
+and no rule allows another, whether or not these are among the pages. All other pages are allowed.
 
 Only column functions and joins are used. Pages without such links never
 enter the component search. A null url, or one without ``://``, has an empty
@@ -53,14 +53,14 @@ def _address(url: Column) -> Column:
     return F.when(url.isNotNull(), F.concat(host_of(url), F.regexp_replace(path_of(url), r"/$", ""), query))
 
 
-def _link_target(html: Column, url: Column) -> Column:
-    """The absolute url of the page's redirect or canonical link, else null."""
+def _link_targets(html: Column, url: Column) -> Column:
+    """The absolute url of the page's redirect or canonical link, in an array."""
     marked = F.when(html.rlike(r"(?i)canonical|http-equiv"), html)
     refresh = F.regexp_extract(marked, _REFRESH, 1)
     href = F.when(refresh != "", refresh).otherwise(F.nullif(F.regexp_extract(marked, _CANONICAL, 1), F.lit("")))
-    return (F.when(href.contains("://"), href)
-            .when(href.startswith("//"), F.concat(F.lit("http:"), href))
-            .when(href.startswith("/"), F.concat(F.lit("http://"), host_of(url), href)))
+    return F.array(F.when(href.contains("://"), href)
+                   .when(href.startswith("//"), F.concat(F.lit("http:"), href))
+                   .when(href.startswith("/"), F.concat(F.lit("http://"), host_of(url), href)))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], *, page_id: str = "page_id",
@@ -68,16 +68,22 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], *, page_id:
     """``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every
     page, with its ``alias_group`` where the page has aliases by a link."""
     address = F.col(url).cast("string")
+    targets = F.transform(_link_targets(F.col(html), address), lambda t: F.struct(
+        host_of(t).alias("host"), path_of(t).alias("path"), _address(t).alias("address")))
     seen = write_table(pages.select(
         F.col(page_id).alias("page_id"), host_of(address).alias("host"), path_of(address).alias("path"),
-        _address(address).alias("address"), _address(_link_target(F.col(html), address)).alias("target"),
+        _address(address).alias("address"), targets.alias("targets"),
     ).withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)), "judged-urls")
-    links = seen.where((F.col("address") != "") & (F.col("target") != "") & (F.col("target") != F.col("address")))
-    linked = links.select(F.explode(F.array("address", "target")).alias("address"), F.col("target").alias("hub"))
+    links = seen.select("address", F.explode("targets").alias("target")).where(
+        (F.col("address") != "") & (F.col("target.address") != "") & (F.col("target.address") != F.col("address")))
+    linked = links.select(F.explode(F.array("address", "target.address")).alias("address"), F.col("target.address").alias("hub"))
     groups = connected_components(linked, "address", "hub")
     seen = seen.join(groups, "address", "left").withColumn("page_group", F.coalesce("component", "address"))
+    # A target need not be among the pages for its rule to count.
+    beyond = links.select("target.*").distinct().withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)).where(
+        "fit is not null").join(groups, "address").select(F.col("component").alias("page_group"), "address", "fit")
     blocked = write_table(
-        seen.where(F.col("fit").isNotNull() & (F.col("address") != "")).groupBy("page_group")
+        seen.select("page_group", "address", "fit").union(beyond).where(F.col("fit").isNotNull() & (F.col("address") != "")).groupBy("page_group")
         .agg(F.bool_or(F.col("fit.verdict") == "allow").alias("allowed"))
         .where(~F.col("allowed")).select("page_group", F.lit("block").alias("inherited")), "blocked-groups")
     return seen.join(blocked, "page_group", "left").select(

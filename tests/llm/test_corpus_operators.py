@@ -185,6 +185,22 @@ def test_block_decisions_reach_aliases(spark):
     assert got[10].host == "x.bad.net" and got[10].rule == "net/es/" and (got[5].host, got[9].path) == ("", "")
 
 
+def _verdicts(spark, pages: list[tuple], rules: list[tuple]) -> dict:
+    rows = [(i, *page) for i, page in enumerate(pages)]
+    out = url_filter.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()
+    assert len(out) == len(pages)
+    return {r.page_id: r.verdict for r in out}
+
+
+def test_rules_count_for_link_targets_that_are_no_pages(spark):
+    link = "<link rel=canonical href={}>"
+    pages = [("http://a.org/", link.format("http://bad.net/es/1")), ("http://b.org/", link.format("http://c.org/")),
+             ("http://bad.net/es/2", link.format("http://d.org/")), ("http://d.org/", link.format("http://ok.com/")),
+             ("http://e.org/", link.format("http://d.org/"))]
+    got = _verdicts(spark, pages, [("allow", "com/"), ("block", "net/es/")])
+    assert got == {0: "block", 1: "allow", 2: "block", 3: "allow", 4: "allow"}
+
+
 def test_encoder_equals_the_library():
     from tokenizers import Tokenizer
 
