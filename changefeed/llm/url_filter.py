@@ -53,14 +53,33 @@ def _address(url: Column) -> Column:
     return F.when(url.isNotNull(), F.concat(host_of(url), F.regexp_replace(path_of(url), r"/$", ""), query))
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    return F.array_join(F.aggregate(steps, F.array().cast("array<string>"), lambda taken, step: (
+        F.when(step == "..", F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(1))))
+        .when(step == ".", taken).otherwise(F.concat(taken, F.array(step))))), "/")
+
+
+def _absolute(href: Column, url: Column) -> Column:
+    """``href`` as seen from the page at ``url``; null for addresses that are
+    no web pages (``mailto:``) and for relative ones on a page without a host."""
+    path = F.regexp_extract(href, r"(?s)^([^?#]*)", 1)
+    rest = F.regexp_extract(href, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(url), r"(?s)^/(.*/)?", 1))
+    full = (F.when(path == "", path_of(url)).when(path.startswith("/"), _without_dots(path))
+            .otherwise(_without_dots(F.concat(folder, path))))
+    return (F.when(href.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), href)
+            .when(href.startswith("//"), F.concat(F.lit("http:"), href))
+            .when(~href.rlike("^(#|[A-Za-z][A-Za-z0-9+.-]*:)") & (host_of(url) != ""),
+                  F.concat(F.lit("http://"), host_of(url), full, rest)))
+
+
 def _link_targets(html: Column, url: Column) -> Column:
-    """The absolute url of the page's redirect or canonical link, in an array."""
+    """The absolute urls of the page's redirect and canonical link."""
     marked = F.when(html.rlike(r"(?i)canonical|http-equiv"), html)
-    refresh = F.regexp_extract(marked, _REFRESH, 1)
-    href = F.when(refresh != "", refresh).otherwise(F.nullif(F.regexp_extract(marked, _CANONICAL, 1), F.lit("")))
-    return F.array(F.when(href.contains("://"), href)
-                   .when(href.startswith("//"), F.concat(F.lit("http:"), href))
-                   .when(href.startswith("/"), F.concat(F.lit("http://"), host_of(url), href)))
+    hrefs = F.array(F.regexp_extract(marked, _REFRESH, 1), F.regexp_extract(marked, _CANONICAL, 1))
+    return F.when(marked.isNotNull(), F.transform(F.filter(hrefs, lambda h: h != ""), lambda h: _absolute(h, url)))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], *, page_id: str = "page_id",

@@ -201,6 +201,17 @@ def test_rules_count_for_link_targets_that_are_no_pages(spark):
     assert got == {0: "block", 1: "allow", 2: "block", 3: "allow", 4: "allow"}
 
 
+def test_both_links_and_relative_ones_join_aliases(spark):
+    link, refresh = "<link rel=canonical href='{}'>", "<meta http-equiv=refresh content='0; url={}'>"
+    pages = [("http://a.org/", refresh.format("http://b.org/") + link.format("http://bad.net/es/1")), ("http://b.org/", ""),
+             ("http://c.org/x/y/z?q", link.format("../a")), ("http://c.org/x/a", link.format("index.html")),
+             ("http://c.org/x/index.html", link.format("?p=1")), ("http://c.org/x/index.html?p=1", link.format("/../d/./e/..")),
+             ("http://c.org/d", link.format("http://bad.net/es/2")), ("http://f.org", link.format("g?u=http://bad.net/es/")),
+             ("http://f.org/g?u=http://bad.net/es/", link.format("mailto:x@bad.net")), ("no address", link.format("g"))]
+    got = _verdicts(spark, pages, [("block", "net/es/")])
+    assert {i for i, v in got.items() if v == "block"} == {0, 1, 2, 3, 4, 5, 6}
+
+
 def test_encoder_equals_the_library():
     from tokenizers import Tokenizer
 
