@@ -73,10 +73,24 @@ TITLES = [
     (r"creative commons attribution", "cc-by", "commons"),
     (r"(?:creative commons zero|cc0)", "cc0", "c"),
 ]
+# Short ids as they stand after "SPDX-License-Identifier:".
+SPDX_IDS = """
+0BSD AFL-1.1 AFL-1.2 AFL-2.0 AFL-2.1 AFL-3.0 AGPL-1.0 AGPL-3.0 Apache-1.0 Apache-1.1 Apache-2.0 APSL-2.0
+Artistic-1.0 Artistic-1.0-Perl Artistic-2.0 Beerware BlueOak-1.0.0 BSD-1-Clause BSD-2-Clause BSD-2-Clause-Patent
+BSD-3-Clause BSD-3-Clause-Clear BSD-4-Clause BSL-1.0 BUSL-1.1 bzip2-1.0.6 CC-BY-1.0 CC-BY-2.0 CC-BY-2.5 CC-BY-3.0
+CC-BY-4.0 CC-BY-NC-2.0 CC-BY-NC-2.5 CC-BY-NC-3.0 CC-BY-NC-4.0 CC-BY-NC-ND-2.0 CC-BY-NC-ND-2.5 CC-BY-NC-ND-3.0
+CC-BY-NC-ND-4.0 CC-BY-NC-SA-2.0 CC-BY-NC-SA-2.5 CC-BY-NC-SA-3.0 CC-BY-NC-SA-4.0 CC-BY-ND-2.0 CC-BY-ND-2.5
+CC-BY-ND-3.0 CC-BY-ND-4.0 CC-BY-SA-1.0 CC-BY-SA-2.0 CC-BY-SA-2.5 CC-BY-SA-3.0 CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 CDDL-1.1
+CECILL-2.0 CECILL-2.1 CECILL-B CECILL-C CPAL-1.0 CPL-1.0 curl ECL-2.0 EFL-2.0 Elastic-2.0 EPL-1.0 EPL-2.0 EUPL-1.1
+EUPL-1.2 FSFAP FTL GFDL-1.1 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 HPND ICU IJG IPL-1.0 ISC JSON LGPL-2.0 LGPL-2.1
+LGPL-3.0 Libpng libtiff LPL-1.02 LPPL-1.3c MirOS MIT MIT-0 MIT-CMU MPL-1.0 MPL-1.1 MPL-2.0 MS-PL MS-RL MulanPSL-2.0 NCSA
+NTP ODbL-1.0 ODC-By-1.0 OFL-1.0 OFL-1.1 OLDAP-2.8 OpenSSL OSL-1.0 OSL-2.0 OSL-2.1 OSL-3.0 PDDL-1.0 PHP-3.0 PHP-3.01
+PostgreSQL PSF-2.0 Python-2.0 QPL-1.0 Ruby SSPL-1.0 SISSL Sleepycat TCL Unicode-3.0 Unicode-DFS-2016 Unlicense UPL-1.0
+Vim W3C WTFPL X11 Xnet Zend-2.0 Zlib ZPL-2.0 ZPL-2.1
+""".split()
 # How a text names a licence, the most telling way first: each form takes
 # every title. The last is the bare title.
 NOTICES = [
-    (r"spdx license identifier {}", 0.99),
     (r"(?:licen[sc]ed|released|distributed|published|available) under (?:the )?(?:terms of (?:the )?)?{}", 0.95),
     (r"(?:subject to|governed by|under) (?:the )?(?:terms of (?:the )?)?{}", 0.85),
     (r"(?:see|read) (?:the )?{} for (?:more )?details", 0.8),
@@ -110,13 +124,29 @@ def _rule(pattern: str, label: str, keyword: str, priority: int, confidence: flo
     return Rule(re.compile(rf"(?<= ){pattern}(?= )".encode()), label, keyword.encode(), priority, confidence)
 
 
+def _spdx_rules() -> list[Rule]:
+    """A rule for each short id, alone or within an expression such as
+    ``(MIT OR Apache-2.0)``. The finding is the id itself, so the ids of one
+    expression do not suppress each other; longer ids go first."""
+    words = {i: re.sub("[^a-z0-9]+", " ", i.lower()) + "(?: only| or later)?" for i in sorted(SPDX_IDS, key=len, reverse=True)}
+    before = rf"(?:(?:{'|'.join(words.values())})(?: with(?: [a-z0-9]+){{1,6}}?)? (?:or|and) ){{0,9}}"
+    labels = {label for _, label, _ in TITLES}
+    rules = []
+    for priority, (name, pattern) in enumerate(reversed(words.items()), 1):
+        family = re.sub(r"-[0-9]+(?:\.[0-9]+)+$", "", name.lower())
+        label = family if name.lower() not in labels and family in labels else name.lower()
+        rules.append(_rule(f"spdx license identifier {before}({pattern})", label, "spdx", priority, 0.99))
+    return rules
+
+
 def signature_rules() -> list[Rule]:
-    """Every form of notice with every title, then the other notices; earlier
-    forms and, within a form, earlier titles have the higher priority."""
+    """The short ids, every form of notice with every title, then the other
+    notices; earlier forms and, within a form, earlier titles have the higher
+    priority."""
     rules = [_rule(form.format(title), label, keyword, -len(TITLES) * i - j, confidence)
              for i, (form, confidence) in enumerate(NOTICES)
              for j, (title, label, keyword) in enumerate(TITLES)]
-    return rules + [_rule(p, label, keyword, -10_000 - i, c) for i, (p, label, keyword, c) in enumerate(OTHER)]
+    return _spdx_rules() + rules + [_rule(p, label, keyword, -10_000 - i, c) for i, (p, label, keyword, c) in enumerate(OTHER)]
 
 
 def _unsuppressed(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
@@ -134,9 +164,10 @@ class Scanner:
     def __init__(self, base: dict[str, str]):
         self.base = [_rule(re.escape(p), label, max(p.split(), key=len), 0, 0.6) for p, label in base.items()]
         self.rules = signature_rules()
+        self.keywords = {r.keyword for r in self.rules}
         # A text without any of these words has no finding.
         self.gate = sorted({r.keyword for r in self.base} | {b"licen", b"copyright", b"spdx", b"permission", b"domain",
-                           b"redistribution", b"reproduced", b"personal use", b"commons", b"cc", b"bsd"})
+                           b"redistribution", b"reproduced", b"personal", b"commons", b"cc", b"bsd"})
 
     def scan(self, text: str | None) -> tuple:
         raw = (text or "").encode("utf-8", "surrogatepass").lower()
@@ -144,7 +175,8 @@ class Scanner:
             return 0, None, None, "", "", 0.0
         words = b" " + b" ".join(_WORD.findall(raw)) + b" "
         spots = [(m.start(), m.end(), r) for r in self.base if r.keyword in words for m in r.pattern.finditer(words)]
-        found = [(m.start(), m.end(), r) for r in self.rules if r.keyword in words for m in r.pattern.finditer(words)]
+        present = {k for k in self.keywords if k in words}
+        found = [(*m.span(m.lastindex or 0), r) for r in self.rules if r.keyword in present for m in r.pattern.finditer(words)]
         kept = _unsuppressed(found)
         starts = [b for b, _, _ in spots]
         place = [words.count(b" ", 0, b) - 1 for b in (min(starts), max(starts))] if starts else [None, None]

@@ -173,6 +173,16 @@ def test_license_phrases_and_suppression(spark):
     assert [tuple(got[i])[:6] for i in (3, 4)] == [(0, None, None, "", "", 0.0)] * 2 and got[5].n_words == 3
 
 
+def test_short_license_ids_and_personal_use():
+    scan = license_scan.Scanner(license_scan.BASE_PHRASES).scan
+    tags = {"MIT": "mit", "Apache-2.0": "apache-2.0", "GPL-2.0-only": "gpl-2.0", "ISC": "isc", "MPL-2.0": "mpl-2.0",
+            "MIT-0": "mit-0", "BSD-3-Clause": "bsd-3-clause", "CC0-1.0": "cc0", "LGPL-2.1-or-later": "lgpl-2.1",
+            "(MIT OR Apache-2.0)": "apache-2.0,mit", "GPL-2.0-only WITH Classpath-exception-2.0 OR ISC": "gpl-2.0,isc",
+            "CC-BY-NC-4.0": "cc-by,cc-by-nc", "LicenseRef-own": ""}
+    assert {tag: scan(f"# SPDX-License-Identifier: {tag}\n# Text")[4] for tag in tags} == tags
+    assert [scan(f"for personal{gap}use only")[4] for gap in "- \n"] == ["personal-use"] * 3
+
+
 def test_block_decisions_reach_aliases(spark):
     link, refresh = '<link href="{}" rel=canonical>', '<meta http-equiv="refresh" content="0; url={}">'
     pages = [(1, "http://bad.net/es/1", ""), (2, "http://a.org/x", link.format("http://bad.net/es/1")),
