@@ -51,21 +51,26 @@ def _ways_to_fill(sizes: list[int], room: int, first: int = 0) -> Iterator[tuple
 def _best_mix(ways: np.ndarray, need: np.ndarray) -> np.ndarray:
     """How often to use each way (a column of item counts) so that together
     they hold ``need`` with the fewest sequences: a revised simplex method
-    that starts from one item per sequence."""
+    that starts from one item per sequence and turns the basis inverse by one
+    pivot a step. It uses elementwise arithmetic only: matrix inversion by
+    numpy's threaded routines may never return beside a running JVM."""
     n = len(need)
     basis = [int(np.flatnonzero((ways.sum(axis=0) == 1) & (ways[i] == 1))[0]) for i in range(n)]
+    inverse, amounts = np.eye(n), need.astype(float)
     for _ in range(200 * n):
-        inverse = np.linalg.inv(ways[:, basis].astype(float))
-        amounts = inverse @ need
-        gain = inverse.sum(axis=0) @ ways
+        gain = (inverse.sum(axis=0)[:, None] * ways).sum(axis=0)
         entering = int(gain.argmax())
         if gain[entering] <= 1 + 1e-9:
             break
-        change = inverse @ ways[:, entering]
+        change = (inverse * ways[:, entering]).sum(axis=1)
         ratio = np.where(change > 1e-9, amounts / np.maximum(change, 1e-9), np.inf)
-        basis[int(ratio.argmin())] = entering
+        leaving = int(ratio.argmin())
+        row, amount = inverse[leaving] / change[leaving], ratio[leaving]
+        inverse -= change[:, None] * row
+        amounts -= change * amount
+        inverse[leaving], amounts[leaving], basis[leaving] = row, amount, entering
     out = np.zeros(ways.shape[1])
-    out[basis] = np.maximum(inverse @ need, 0)
+    out[basis] = np.maximum(amounts, 0)
     return out
 
 

@@ -14,14 +14,18 @@ import os
 import re
 import struct
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cache
+from sys import getsizeof
 
 import regex
 from tokenizers import Tokenizer
 
-# Words, and parts of words, that a process remembers: about 300 MB at most.
-_REMEMBERED = 1_000_000
+# Memory that a process spends on words, and on parts of words.
+_WORD_BYTES = 48 << 20
+_PART_BYTES = 24 << 20
 _LONGEST_REMEMBERED = 48
+# A dictionary's own memory for one entry, at its fullest and its emptiest.
+_ENTRY_BYTES = 104
 _IRREGULAR = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S) ")
 # How a byte-level vocabulary splits text unless its file says otherwise.
@@ -71,21 +75,40 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class Encoder(dict):
-    """Encodes texts with a ``tokenizers`` vocabulary file. As a dictionary it
-    holds the ids of words that follow a space, as little-endian unsigned
-    32-bit integers."""
+class Remembered(dict):
+    """What a function gives for short texts, computed once while it fits
+    into ``max_bytes``; then the memory starts anew."""
 
-    def __init__(self, file: str):
+    def __init__(self, function: Callable[[str], bytes], max_bytes: int):
         super().__init__()
+        self.function, self.max_bytes, self.room = function, max_bytes, max_bytes
+
+    def __missing__(self, text: str) -> bytes:
+        out = self.function(text)
+        if len(text) <= _LONGEST_REMEMBERED:
+            self.room -= getsizeof(text) + getsizeof(out) + _ENTRY_BYTES
+            if self.room < 0:
+                self.clear()
+                self.room = self.max_bytes
+            self[text] = out
+        return out
+
+
+class Encoder:
+    """Encodes texts with a ``tokenizers`` vocabulary file. With
+    ``plain_names``, the names of added tokens are ordinary text."""
+
+    def __init__(self, file: str, plain_names: bool = False):
         self.tokenizer = Tokenizer.from_file(file)
+        self.tokenizer.encode_special_tokens = plain_names
         config = json.loads(self.tokenizer.to_str())
-        self.added_names = [token["content"] for token in config["added_tokens"]]
+        self.added_names = [] if plain_names else [token["content"] for token in config["added_tokens"]]
         pattern = _split_pattern(config)
         self.split = regex.compile(pattern).findall if pattern else None
         self.normalize, self.model = _normalized(self.tokenizer, config), self.tokenizer.model
         self.letters = dict(enumerate(_byte_letters()))
-        self.remembered_part = lru_cache(_REMEMBERED)(self._part_ids)
+        self.parts = Remembered(self._part_ids, _PART_BYTES)
+        self.words = Remembered(lambda word: self._ids(" " + word), _WORD_BYTES)
 
     def _part_ids(self, part: str) -> bytes:
         """Ids of what the vocabulary's own split leaves in one part."""
@@ -99,31 +122,18 @@ class Encoder(dict):
         # Beyond these letters, versions of Unicode may class characters differently.
         if self.split is None or max(piece, default=" ") > "\u024f":
             return _packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-        return b"".join([(self.remembered_part if len(part) <= _LONGEST_REMEMBERED else self._part_ids)(part)
-                         for part in self.split(self.normalize(piece))])
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._ids(" " + word)
-        if len(word) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
+        return b"".join(map(self.parts.__getitem__, self.split(self.normalize(piece))))
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
         if any(name in text for name in self.added_names):
             return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         first, *words = _CUT.split(text) if text[:1] == " " or _IRREGULAR.search(text) else text.split(" ")
-        return self._ids(first) + b"".join(map(self.__getitem__, words))
-
-
-_encoders: dict[str, Encoder] = {}
+        return self._ids(first) + b"".join(map(self.words.__getitem__, words))
 
 
-def encoder_for(file: str) -> Encoder:
+@cache
+def encoder_for(file: str, plain_names: bool = False) -> Encoder:
     """This process's encoder for ``file``: a worker keeps what it has
     learned from one task to the next."""
-    if file not in _encoders:
-        _encoders[file] = Encoder(file)
-    return _encoders[file]
+    return Encoder(file, plain_names)
