@@ -93,16 +93,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-# Rows that a Python worker gets at once, when each may hold a long text.
-TEXT_BATCH_ROWS = 1_000
 _shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Ready the session for functions over texts in Python workers: bound
-    the rows they get at once, and send them this package, once per
-    application."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXT_BATCH_ROWS))
+    """Send this package to the Python workers, once per application."""
     context = spark.sparkContext
     if context.applicationId not in _shipped:
         package = os.path.dirname(os.path.abspath(__file__))
