@@ -6,12 +6,14 @@ whole tables.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.llm import (
-    chat_format, decontamination, jaccard_join, language_id, license_scan, packing, token_files, url_filter,
-    vector_search, warc_bundles,
+    chat_format, decontamination, jaccard_join, language_id, license_scan, merkle_manifest, packing, sentence_pieces,
+    token_alignment, token_files, url_filter, vector_search, warc_bundles,
 )
 from changefeed.llm.token_ids import tokenizer_file
 from changefeed.sources.tables import read_table
@@ -85,3 +87,34 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return vector_search.search(read_table(spark, tables_dir, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded
+    from them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = sentence_pieces.encode_and_decode(docs, tokenizer_file("piece_bpe_32k.model"))
+    return coded.select("doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def proved_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in the manifest of its table, with a check that
+    a fifth of them, put into lower case, no longer lead to the root."""
+    docs = read_table(spark, tables_dir, "documents")
+    values = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select("doc_id", "source", merkle_manifest.row_digest(*values, "text").alias("leaf"),
+                         F.when(held_out(), merkle_manifest.row_digest(*values, lowered)).alias("tampered"))
+    proofs = merkle_manifest.build_manifest(leaves, "source", "doc_id", "leaf").proofs()
+    folded = merkle_manifest.fold(F.coalesce("row.tampered", "leaf"), "path")
+    return proofs.select(
+        "row.doc_id", "leaf", "subroot", "root", F.sha2(merkle_manifest.proof_text("path"), 256).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common the pairs of
+    tokens are that cover the same bytes."""
+    return token_alignment.score_alignments(
+        read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

@@ -38,7 +38,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that byte-level vocabularies write for each byte: printable
     bytes stand for themselves, the others follow from U+0100 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -106,7 +106,7 @@ class Encoder:
         pattern = _split_pattern(config)
         self.split = regex.compile(pattern).findall if pattern else None
         self.normalize, self.model = _normalized(self.tokenizer, config), self.tokenizer.model
-        self.letters = dict(enumerate(_byte_letters()))
+        self.letters = dict(enumerate(byte_letters()))
         self.parts = Remembered(self._part_ids, _PART_BYTES)
         self.words = Remembered(lambda word: self._ids(" " + word), _WORD_BYTES)
 
@@ -128,8 +128,10 @@ class Encoder:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
         if any(name in text for name in self.added_names):
             return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        first, *words = _CUT.split(text) if text[:1] == " " or _IRREGULAR.search(text) else text.split(" ")
-        return self._ids(first) + b"".join(map(self.words.__getitem__, words))
+        first, *words = _CUT.split(text) if _IRREGULAR.search(text) else text.split(" ")
+        # A space in front belongs to the first word, unless another follows it.
+        start = b"" if text[:1] == " " and not first else self._ids(first)
+        return start + b"".join(map(self.words.__getitem__, words))
 
 
 @cache
