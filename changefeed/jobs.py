@@ -1,89 +1,40 @@
-"""Named jobs of the onboarding flow and a launcher that starts one by name.
+"""A launcher for the jobs of the onboarding flow.
 
-Each job reads the captured tables from a folder, runs as one Spark
-application and publishes its events as schema-id-framed Avro records,
-partitioned by record key, under an output folder:
+Each job reads the captured tables from a folder (and topics that other jobs
+publish), and publishes its events as schema-id-framed Avro records under an
+output folder, one folder per topic:
 
 * ``proposal-created``  -- proposal change topic to proposal-created events;
 * ``card-created``      -- card change topic to card-created events;
-* ``client-created``    -- the point-in-time join to client-created events;
-* ``client-by-product`` -- client events routed to one topic per product;
-* ``onboarding``        -- all of the above in one plan, no intermediate topics.
+* ``client-created``    -- both created-event topics to client-created events;
+* ``client-by-product`` -- client-created events to one topic per product;
+* ``client-feed-by-product`` -- the same for the ``client_feed`` table;
+* ``onboarding``        -- the first four, one after the other.
 
 Usage::
 
     python -m changefeed run <job> --tables DIR --out DIR [--on-error fail|skip]
 
-The job name is trimmed; an unknown name is an error. Decoding stops at the
-first undecodable record by default (``--on-error fail``); the
-client-created job skips and counts them, as the join must not stop on one
-bad record.
+A job publishes what is new since its last run into the same folder, also
+after it was stopped. It stops at the first bad record by default; with
+``--on-error skip`` such records go to the ``dead-letters`` topic.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from changefeed.plans import flow
-from changefeed.schemas import (
-    CARD_CREATED_TOPIC, CARD_FIELDS, CLIENT_CREATED_TOPIC, CLIENT_FIELDS, CLIENT_READER_SCHEMA_ID,
-    PROPOSAL_CREATED_TOPIC, PROPOSAL_FIELDS,
-)
+from changefeed.plans import publishing
 from changefeed.session import configure, session_builder
-from changefeed.sources.logs import as_records, write_records
 
-# Registered value schema ids of the created-event topics.
-PROPOSAL_CREATED_SCHEMA_ID = 4
-CARD_CREATED_SCHEMA_ID = 5
-DEFAULT_PARTITIONS = 6
+JOBS: dict[str, tuple[str, ...]] = {"onboarding": publishing.FLOW} | {name: (name,) for name in publishing.JOBS}
 
 
-def _proposal_created(spark, tables, on_error) -> DataFrame:
-    ev = flow.proposal_created_events(spark, tables, on_error)
-    return as_records(ev, F.col("record_key"), PROPOSAL_FIELDS, PROPOSAL_CREATED_SCHEMA_ID,
-                      PROPOSAL_CREATED_TOPIC, DEFAULT_PARTITIONS)
-
-
-def _card_created(spark, tables, on_error) -> DataFrame:
-    ev = flow.card_created_events(spark, tables, on_error)
-    return as_records(ev, F.col("record_key"), CARD_FIELDS, CARD_CREATED_SCHEMA_ID,
-                      CARD_CREATED_TOPIC, DEFAULT_PARTITIONS)
-
-
-def _client_created(spark, tables, on_error) -> DataFrame:
-    ev = flow.client_created_events(spark, tables)
-    return as_records(ev, F.col("record_key"), CLIENT_FIELDS, CLIENT_READER_SCHEMA_ID,
-                      CLIENT_CREATED_TOPIC, DEFAULT_PARTITIONS)
-
-
-def _client_by_product(spark, tables, on_error) -> DataFrame:
-    ev = flow.clients_by_product(spark, tables, on_error)
-    return as_records(ev, F.col("record_key"), CLIENT_FIELDS, CLIENT_READER_SCHEMA_ID,
-                      F.col("topic"), DEFAULT_PARTITIONS)
-
-
-def _onboarding(spark, tables, on_error) -> DataFrame:
-    ev = flow.onboarding_routed(spark, tables)
-    return as_records(ev, F.col("record_key"), CLIENT_FIELDS, CLIENT_READER_SCHEMA_ID,
-                      F.col("topic"), DEFAULT_PARTITIONS)
-
-
-JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
-    "proposal-created": _proposal_created,
-    "card-created": _card_created,
-    "client-created": _client_created,
-    "client-by-product": _client_by_product,
-    "onboarding": _onboarding,
-}
-
-
-def job_by_name(name: str | None) -> Callable[[SparkSession, str, str], DataFrame]:
-    """The job registered under ``name`` (surrounding spaces ignored)."""
+def job_by_name(name: str | None) -> tuple[str, ...]:
+    """The steps of the job registered under ``name`` (surrounding spaces ignored)."""
     key = (name or "").strip()
     if not key:
         raise ValueError("no job name given")
@@ -93,10 +44,10 @@ def job_by_name(name: str | None) -> Callable[[SparkSession, str, str], DataFram
 
 
 def run(spark: SparkSession, name: str, tables_dir: str, out_dir: str, on_error: str = "fail") -> None:
-    """Run the named job over ``tables_dir`` and write its records to ``out_dir``."""
-    job = job_by_name(name)
+    """Run the named job over ``tables_dir`` and publish to ``out_dir``."""
     configure(spark)
-    write_records(job(spark, tables_dir, on_error), out_dir)
+    for step in job_by_name(name):
+        publishing.run_job(spark, step, tables_dir, out_dir, on_error)
 
 
 def main(argv: list[str] | None = None) -> int:

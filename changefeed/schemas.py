@@ -33,6 +33,9 @@ PROPOSAL_SUBJECT = "event-proposal-created-value"
 CARD_SUBJECT = "event-card-created-value"
 # Registered id of the client reader schema (fields in CLIENT_FIELDS order).
 CLIENT_READER_SCHEMA_ID = 1
+# Registered schema ids of the created-event topics.
+PROPOSAL_CREATED_SCHEMA_ID = 4
+CARD_CREATED_SCHEMA_ID = 5
 
 # Moment the capture started: rows that existed then form the snapshot.
 CAPTURE_START = "2026-03-02 00:00:00"

@@ -93,6 +93,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which readers see whole or not at all."""
+    target, fs = _hadoop_path(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
+    # Names that start with an underscore are hidden from Spark's readers.
+    draft, _ = _hadoop_path(spark, os.path.join(os.path.dirname(path), f"_{uuid.uuid4().hex}"))
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(draft, target):
+        raise FileExistsError(path)
+
+
 _shipped: set[str] = set()
 
 

@@ -75,9 +75,9 @@ def decode_json(df: DataFrame, fields: Sequence[str], required: Sequence[str] |
     ``deleted``, ``op`` and ``ts_ms`` (the capture metadata) and
     ``field_names`` (the object's top-level names, for drift checks).
 
-    ``on_error='fail'`` stops the job at an undecodable record, naming its
-    partition and offset; ``'skip'`` keeps it as an ``undecodable`` row for
-    the caller to count, quarantine or drop.
+    ``on_error='fail'`` stops the job at a record that does not decode or
+    lacks a required field, naming its partition and offset; ``'skip'`` keeps
+    such rows for the caller to count, quarantine or drop.
     """
     if on_error not in ("skip", "fail"):
         raise ValueError(f"on_error must be 'skip' or 'fail', not {on_error!r}")
@@ -113,6 +113,12 @@ def decode_json(df: DataFrame, fields: Sequence[str], required: Sequence[str] |
             F.raise_error(F.format_string(
                 "undecodable record in %s at partition %d offset %d: %s",
                 F.col("topic"), F.col("partition"), F.col("offset"), F.col("reason"))),
+        ).when(
+            F.col("raw_value").isNotNull() & missing,
+            F.raise_error(F.format_string(
+                "required fields %s missing in %s at partition %d offset %d",
+                F.array_join(_missing([F.col(f"_j.{f}") for f in required], required), ", "),
+                F.col("topic"), F.col("partition"), F.col("offset"))),
         ).otherwise(outcome)
     ok = F.col("reason").isNull() & F.col("raw_value").isNotNull()
     bound = [F.when(ok, F.col(f"_j.{f}")).alias(f) for f in fields]
@@ -129,12 +135,14 @@ def decode_json(df: DataFrame, fields: Sequence[str], required: Sequence[str] |
     )
 
 
+def _missing(values: Sequence[Column], names: Sequence[str]) -> Column:
+    found = [F.when(v.isNull(), F.lit(n)) for v, n in zip(values, names, strict=True)]
+    return F.filter(F.array(*found), lambda x: x.isNotNull())
+
+
 def missing_fields(required: Sequence[str]) -> Column:
     """Array of the required fields that are null, in the given order."""
-    return F.filter(
-        F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in required]),
-        lambda x: x.isNotNull(),
-    )
+    return _missing([F.col(f) for f in required], required)
 
 
 def require_fields(df: DataFrame, fields: Sequence[str], on_error: str = "fail") -> DataFrame:

@@ -1,45 +1,16 @@
-"""Publishing events as topic records.
+"""Reading and writing topics of a Kafka cluster, and logs kept as files.
 
-A published record has a string key (UTF-8 bytes), a value (here a
-schema-id-framed Avro record), a topic and a partition chosen from the key,
-so equal keys always share a partition and keep their relative order. The
-file form writes one folder per topic and partition; the Kafka form hands
-the same columns to Spark's Kafka sink when its connector is on the
-classpath.
+The Kafka forms use Spark's own source and sink and need its connector on the
+classpath. Topics that jobs keep as files are in ``topic_store``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from changefeed.sources.avro_frames import encode_frame
-
-
-def as_records(df: DataFrame, key: Column, fields: Sequence[str], schema_id: int,
-               topic: str | Column, partitions: int, order: Sequence[str] = ()) -> DataFrame:
-    """Topic records of ``df``: key bytes, framed Avro value of ``fields``,
-    topic, and the partition ``pmod(hash(key), partitions)``."""
-    t = F.lit(topic) if isinstance(topic, str) else topic
-    return df.select(
-        F.encode(key, "UTF-8").alias("key"),
-        encode_frame([F.col(f) for f in fields], schema_id).alias("value"),
-        t.alias("topic"),
-        F.pmod(F.hash(key), F.lit(partitions)).cast("int").alias("partition"),
-        *order,
-    )
-
-
-def write_records(records: DataFrame, out_dir: str, order: Sequence[str] = (),
-                  mode: str = "append") -> None:
-    """Write topic records to ``out_dir/topic=<t>/partition=<p>``; within a
-    partition, records keep the given ``order``."""
-    r = records.repartition("topic", "partition")
-    if order:
-        r = r.sortWithinPartitions(*order)
-    r.drop(*order).write.mode(mode).partitionBy("topic", "partition").parquet(out_dir)
+from changefeed.sources.tables import read_table, read_table_stream
 
 
 def write_kafka(records: DataFrame, bootstrap_servers: str) -> None:
@@ -74,21 +45,8 @@ def read_log(spark, source: str, streaming: bool = False, *, kafka_servers: str
     if kafka_servers:
         return read_kafka(spark, kafka_servers, source, streaming,
                           max_offsets_per_trigger=max_offsets_per_trigger)
-    import os
-
-    from changefeed.sources.tables import read_table, read_table_stream
     folder, name = os.path.split(source.rstrip("/"))
     name = name[:-len(".parquet")] if name.endswith(".parquet") else name
     if streaming:
         return read_table_stream(spark, folder, name, max_files_per_trigger)
     return read_table(spark, folder, name)
-
-
-def write_log(records: DataFrame, sink: str, *, kafka_servers: str | None = None,
-              order: Sequence[str] = ()) -> None:
-    """Append topic records to Kafka (``kafka_servers``) or to a folder,
-    equal keys in one partition, in ``order`` within it."""
-    if kafka_servers:
-        write_kafka(records, kafka_servers)
-    else:
-        write_records(records, sink, order)

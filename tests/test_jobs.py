@@ -1,8 +1,7 @@
-"""The job launcher, publishing, the event contract check and taps."""
+"""The job launcher, the event contract check and taps."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 import pytest
@@ -10,9 +9,8 @@ from pyspark.sql import functions as F
 
 from changefeed import jobs
 from changefeed.operators.metrics import count_where, tap
-from changefeed.sources.avro_frames import decode_frames
 from changefeed.sources.json_feed import require_fields
-from changefeed.sources.logs import as_records, write_records
+from changefeed.sources.logs import read_log
 
 
 def test_job_names_are_trimmed_and_checked():
@@ -23,36 +21,10 @@ def test_job_names_are_trimmed_and_checked():
         jobs.job_by_name("   ")
 
 
-def test_run_publishes_framed_records_by_key(spark, tables_dir, scratch):
-    with pytest.raises(Exception, match="undecodable frame .* at partition \\d+ offset \\d+"):
-        jobs.run(spark, "client-by-product", tables_dir, os.path.join(scratch, "failed"))
-    out = os.path.join(scratch, "out")
-    jobs.run(spark, " client-by-product ", tables_dir, out, on_error="skip")
-    recs = spark.read.parquet(out)
-    assert set(recs.columns) == {"key", "value", "topic", "partition"}
-    # Equal record keys always share a partition.
-    per_key = recs.groupBy("topic", "key").agg(F.countDistinct("partition").alias("n"))
-    assert per_key.where("n > 1").count() == 0
-    assert {r.topic for r in recs.select("topic").distinct().collect()} <= {
-        "event-new-client-consignado", "event-new-client-private"}
-    # Published values decode again with the registry.
-    registry = spark.read.parquet(os.path.join(tables_dir, "schema_versions.parquet"))
-    raw = recs.select("key", "value", "topic", F.col("partition").cast("int"),
-                      F.monotonically_increasing_id().alias("offset"),
-                      F.current_timestamp().alias("timestamp"))
-    dec = decode_frames(raw, registry, "event-client-created-value",
-                        ["key", "cardNumber", "proposalNumber", "document", "product", "status"])
-    assert dec.where("outcome <> 'event'").count() == 0
-    assert dec.count() == recs.count()
-
-
-def test_as_records_partition_follows_key(spark, scratch):
-    df = spark.createDataFrame([("D1", "x"), ("D1", "y"), ("D2", "z")], "doc string, f string")
-    recs = as_records(df, F.col("doc"), ["f"], 9, "t", 4)
-    rows = recs.collect()
-    assert len({r.partition for r in rows if r.key == b"D1"}) == 1
-    write_records(recs, os.path.join(scratch, "recs"))
-    assert spark.read.parquet(os.path.join(scratch, "recs")).count() == 3
+def test_read_log_gives_every_record(spark, tables_dir):
+    path = os.path.join(tables_dir, "card_feed.parquet")
+    assert read_log(spark, path).count() == spark.read.parquet(path).count()
+    assert read_log(spark, path, streaming=True).isStreaming
 
 
 def _events(spark):
