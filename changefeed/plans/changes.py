@@ -19,7 +19,7 @@ from changefeed.operators.temporal import point_in_time_lookup
 from changefeed.sources.tables import distinct_records, read_table
 
 
-def _changes(spark: SparkSession, tables_dir: str, name: str, wanted: Column | None = None) -> DataFrame:
+def distinct_changes(spark: SparkSession, tables_dir: str, name: str, wanted: Column | None = None) -> DataFrame:
     """The change records of a table, each once. Copies are equal, so records
     that are not ``wanted`` go before the shuffle that finds copies."""
     records = read_table(spark, tables_dir, name)
@@ -29,14 +29,14 @@ def _changes(spark: SparkSession, tables_dir: str, name: str, wanted: Column | N
 def unwrap_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposal envelopes replaced by their new row state; deletes and
     tombstones dropped (the capture's default unwrapping)."""
-    return cdc.unwrap_changes(_changes(spark, tables_dir, "proposal_changes", F.col("op").isin(*cdc.UPSERT_OPS)))
+    return cdc.unwrap_changes(distinct_changes(spark, tables_dir, "proposal_changes", F.col("op").isin(*cdc.UPSERT_OPS)))
 
 
 def unwrap_changes_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposal envelopes unwrapped with deletes kept as their old row
     flagged ``__deleted='true'``, and the operation and commit time copied
     into the row."""
-    return cdc.unwrap_changes(_changes(spark, tables_dir, "proposal_changes", F.col("op").isNotNull()),
+    return cdc.unwrap_changes(distinct_changes(spark, tables_dir, "proposal_changes", F.col("op").isNotNull()),
                               deletes="rewrite", add_fields=("op", "ts_ms"))
 
 
@@ -65,18 +65,18 @@ def card_replica_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def proposal_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every proposal row with its validity interval."""
     return cdc.history(read_table(spark, tables_dir, "proposal_rows"),
-                       _changes(spark, tables_dir, "proposal_changes", F.col("op").isNotNull()))
+                       distinct_changes(spark, tables_dir, "proposal_changes", F.col("op").isNotNull()))
 
 
 def card_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every card row with its validity interval."""
     return cdc.history(read_table(spark, tables_dir, "card_rows"),
-                       _changes(spark, tables_dir, "card_changes", F.col("op").isNotNull()))
+                       distinct_changes(spark, tables_dir, "card_changes", F.col("op").isNotNull()))
 
 
 def _proposal_changes_in_order(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str], str]:
     return cdc.changes_in_order(read_table(spark, tables_dir, "proposal_rows"),
-                                _changes(spark, tables_dir, "proposal_changes", F.col("op").isNotNull()))
+                                distinct_changes(spark, tables_dir, "proposal_changes", F.col("op").isNotNull()))
 
 
 def document_key_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def proposal_rows_vs_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes that disagree with the rows at capture start: updates or
     deletes of keys not present at that point, creates of keys present."""
     rows = read_table(spark, tables_dir, "proposal_rows").select("key", F.lit(True).alias("_had_row"))
-    env = _changes(spark, tables_dir, "proposal_changes", F.col("op").isNotNull()).select(
+    env = distinct_changes(spark, tables_dir, "proposal_changes", F.col("op").isNotNull()).select(
         "key", "partition", "offset", "op", F.col("source.lsn").alias("lsn"))
     order = ["lsn", "partition", "offset"]
     bucket = F.floor(F.col("lsn") / F.lit(cdc.LSN_BUCKET))
@@ -131,7 +131,7 @@ def key_only_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     at all), which break jobs that expect a full row with a document."""
     out = None
     for name in ("proposal_changes", "card_changes"):
-        c = _changes(spark, tables_dir, name, F.col("op") == "d")
+        c = distinct_changes(spark, tables_dir, name, F.col("op") == "d")
         others = [f for f in c.schema["before"].dataType.fieldNames() if f != "key"]
         only_key = F.col("before.key").isNotNull()
         for f in others:
@@ -167,7 +167,7 @@ def envelope_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     per envelope naming every broken rule."""
     out = None
     for name in ("proposal_changes", "card_changes"):
-        c = _changes(spark, tables_dir, name)
+        c = distinct_changes(spark, tables_dir, name)
         broken = F.filter(
             F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(label)) for label, cond in envelope_rules()]),
             lambda x: x.isNotNull())
@@ -217,7 +217,7 @@ def _images(spark: SparkSession, tables_dir: str, rows_name: str, changes_name:
         F.col("key").alias("row_key"),
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
     )
-    ch = _changes(spark, tables_dir, changes_name, F.col("op").isNotNull())
+    ch = distinct_changes(spark, tables_dir, changes_name, F.col("op").isNotNull())
     env = ch.select(
         F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after")).alias("row"),
         F.lit(1).alias("phase"), F.col("source.lsn").alias("lsn"), F.lit(side).alias("side"),

@@ -7,8 +7,9 @@ import os
 
 import pytest
 
-from changefeed.plans import changes, decoding, flow, holders, logs, signup_slice
+from changefeed.plans import capture, changes, decoding, flow, holders, logs, signup_slice
 from changefeed.streaming import jobs as streaming_jobs
+from changefeed.streaming import portfolio
 from tests.conftest import data_dir
 from tests.oracle import compare, duck_connection
 
@@ -50,6 +51,8 @@ CHECKED = {
     "audit_documents_sample": (changes.audit_documents_sample, changes.AUDIT_DOCUMENTS_SAMPLE_SQL),
     "audit_documents_official": (changes.audit_documents_official, changes.AUDIT_DOCUMENTS_OFFICIAL_SQL),
     "onboarding_end_to_end": (changes.onboarding_end_to_end, changes.ONBOARDING_END_TO_END_SQL),
+    "capture_topics": (capture.capture_topics, capture.CAPTURE_TOPICS_SQL),
+    "credit_book_daily": (capture.credit_book_daily, capture.CREDIT_BOOK_DAILY_SQL),
     "duplicate_deliveries": (logs.duplicate_deliveries, logs.DUPLICATE_DELIVERIES_SQL),
     "late_records": (logs.late_records, logs.LATE_RECORDS_SQL),
     "partition_stats": (logs.partition_stats, logs.PARTITION_STATS_SQL),
@@ -63,6 +66,7 @@ CHECKED = {
 }
 
 STREAMING = {
+    "holder_portfolio": (portfolio.holder_portfolio, portfolio.HOLDER_PORTFOLIO_SQL),
     "proposal_created_feed": (streaming_jobs.proposal_created_feed, flow.PROPOSAL_CREATED_EVENTS_SQL),
     "card_created_feed": (streaming_jobs.card_created_feed, flow.CARD_CREATED_EVENTS_SQL),
     "client_created_feed": (streaming_jobs.client_created_feed, flow.CLIENT_CREATED_EVENTS_SQL),
