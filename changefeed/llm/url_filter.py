@@ -75,11 +75,23 @@ def _absolute(href: Column, url: Column) -> Column:
                   F.concat(F.lit("http://"), host_of(url), full, rest)))
 
 
+# Characters with a meaning in addresses and their names in HTML; the ampersand last, as it starts all of these.
+_REFERENCES = {"/": "sol", ":": "colon", "?": "quest", "#": "num", "=": "equals", "%": "percnt", "&": "amp"}
+
+
+def _decoded(href: Column) -> Column:
+    """``href`` with its character references replaced: HTML writes ``&`` as ``&amp;``."""
+    for character, name in _REFERENCES.items():
+        code = ord(character)
+        href = F.regexp_replace(href, rf"(?i)&(?:{name}|#0*{code}|#x0*{code:x});", character)
+    return href
+
+
 def _link_targets(html: Column, url: Column) -> Column:
     """The absolute urls of the page's redirect and canonical link."""
     marked = F.when(html.rlike(r"(?i)canonical|http-equiv"), html)
     hrefs = F.array(F.regexp_extract(marked, _REFRESH, 1), F.regexp_extract(marked, _CANONICAL, 1))
-    return F.when(marked.isNotNull(), F.transform(F.filter(hrefs, lambda h: h != ""), lambda h: _absolute(h, url)))
+    return F.when(marked.isNotNull(), F.transform(F.filter(hrefs, lambda h: h != ""), lambda h: _absolute(_decoded(h), url)))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], *, page_id: str = "page_id",
