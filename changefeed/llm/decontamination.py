@@ -20,8 +20,8 @@ executor and documents are read in one pass without a shuffle (two passes if
 some items are looked up by plain words).
 
 Defined cases: null texts and those without a word hold nothing and are never
-found; an item of one word is found wherever that word stands; equal texts are
-judged once and reported for each document.
+found; an item of a single word proves nothing about a text and is never found
+either; equal texts are judged once and reported for each document.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def benchmark_runs(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     and ``size``, the number of plain words in a run or 0 for template runs)."""
     both = F.arrays_zip(template_words(F.col("text")).alias("word"), plain_words(F.col("text")).alias("plain"))
     zipped = items.where(F.col("text").isNotNull()).select("item_id", F.filter(both, lambda w: w["word"] != "").alias("item"))
-    words = write_table(zipped.where(F.size("item") > 0).distinct(), "benchmark-words")
+    words = write_table(zipped.where(F.size("item") > 1).distinct(), "benchmark-words")
     n_words = F.size("item").alias("n_words")
     slots = F.size(F.filter(F.slice("words", F.col("item_at") + 1, RUN_WORDS), _is_slot))
     telling = words.select("item_id", n_words, F.col("item.word").alias("words")).select(
@@ -161,7 +161,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, doc_id: st
         found = found.unionByName(plain.select("text_digest", "at", F.explode("by_size").alias("run")).join(runs, "run"))
     likely = write_table(_places(found.distinct()).where(F.col("share") >= least_share).groupBy("text_digest", "item_id").agg(
         F.collect_list(F.struct("share", "stretches")).alias("places")).join(items, "item_id"), "likely-contamination")
-    held = join_measured(docs.select("doc_id", "text", digest), likely, "text_digest")
+    # Only digests are sent to all executors; few texts meet the items' words.
+    digests = write_table(likely.select("text_digest").distinct(), "likely-texts")
+    held = join_measured(docs.select("doc_id", "text", digest), digests, "text_digest", "left_semi").join(likely, "text_digest")
     # A generator keeps the words from being worked out anew for each use.
     words = F.arrays_zip(template_words(F.col("text")).alias("word"), plain_words(F.col("text")).alias("plain"))
     held = held.select("doc_id", "item_id", "text_digest", "item", "places", F.explode(F.array(words)).alias("doc"))
