@@ -114,15 +114,14 @@ def _may_link(percent: int) -> Column:
 
 
 def _sets(texts: DataFrame, size: int) -> DataFrame:
-    """``set_id`` and ``elements`` of the texts' sets. Half of each hash is
-    kept, which tells the elements of two single sets apart."""
+    """``set_id`` and ``elements`` of the texts' sets."""
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [s for s in shingle_sets(list(batch["text"]), size) if len(s)]
             yield pd.DataFrame({"set_id": [_fingerprint(s) for s in sets],
-                                "elements": [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets]})
+                                "elements": [s.view(np.int64) for s in sets]})
 
-    found = texts.select("text").mapInPandas(build, "set_id long, elements array<int>")
+    found = texts.select("text").mapInPandas(build, "set_id long, elements array<long>")
     return write_table(found.dropDuplicates(["set_id"]), "compared-sets")
 
 
