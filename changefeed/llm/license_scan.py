@@ -73,6 +73,20 @@ TITLES = [
     (r"creative commons attribution", "cc-by", "commons"),
     (r"(?:creative commons zero|cc0)", "cc0", "c"),
 ]
+# Short names that tell a licence only after a phrase such as "licensed under".
+SHORT_TITLES = [
+    (r"(?:gnu )?agpl(?: ?(?:version |v ?)?3(?: 0)?)?", "agpl", "agpl"),
+    (r"(?:gnu )?lgpl ?(?:version |v ?)?2 1", "lgpl-2.1", "lgpl"),
+    (r"(?:gnu )?lgpl ?(?:version |v ?)?3(?: 0)?", "lgpl-3.0", "lgpl"),
+    (r"(?:gnu )?lgpl", "lgpl", "lgpl"),
+    (r"(?:gnu )?gpl ?(?:version |v ?)?2(?: 0)?", "gpl-2.0", "gpl"),
+    (r"(?:gnu )?gpl ?(?:version |v ?)?3(?: 0)?", "gpl-3.0", "gpl"),
+    (r"(?:gnu )?gpl", "gpl", "gpl"),
+    (r"apache ?(?:version |v ?)?2(?: 0)?", "apache-2.0", "apache"),
+    (r"mpl ?(?:version |v ?)?2(?: 0)?", "mpl-2.0", "mpl"),
+    (r"mit", "mit", "mit"),
+    (r"bsd", "bsd", "bsd"),
+]
 # Short ids as they stand after "SPDX-License-Identifier:".
 SPDX_IDS = """
 0BSD AFL-1.1 AFL-1.2 AFL-2.0 AFL-2.1 AFL-3.0 AGPL-1.0 AGPL-3.0 Apache-1.0 Apache-1.1 Apache-2.0 APSL-2.0
@@ -88,6 +102,8 @@ NTP ODbL-1.0 ODC-By-1.0 OFL-1.0 OFL-1.1 OLDAP-2.8 OpenSSL OSL-1.0 OSL-2.0 OSL-2.
 PostgreSQL PSF-2.0 Python-2.0 QPL-1.0 Ruby SSPL-1.0 SISSL Sleepycat TCL Unicode-3.0 Unicode-DFS-2016 Unlicense UPL-1.0
 Vim W3C WTFPL X11 Xnet Zend-2.0 Zlib ZPL-2.0 ZPL-2.1
 """.split()
+# A notice that denies a licence hides the title in it and gives no label.
+_DENIED = r"not (?:be )?(?:(?:licen[sc]ed|released|distributed|published|available) )?under (?:the )?(?:terms of (?:the )?)?{}"
 # How a text names a licence, the most telling way first: each form takes
 # every title. The last is the bare title.
 NOTICES = [
@@ -98,7 +114,10 @@ NOTICES = [
 ]
 # Notices that name no licence.
 OTHER = [
-    (r"copyright (?:c )?(?:19|20)[0-9]{2}", "copyright", "copyright", 0.5),
+    (r"copyright (?:(?:c|©) )?(?:19|20)[0-9]{2}", "copyright", "copyright", 0.5),
+    (r"© (?:copyright )?(?:19|20)[0-9]{2}", "copyright", "©", 0.5),
+    (r"this (?:program|library|file|package|software) is free software (?:and )?you (?:can|may) redistribute it", "gpl", "redistribute", 0.8),
+    (r"(?:the|this) (?:software|program|library|material) is provided (?:by [^ ]+(?: [^ ]+){0,8} )?as is", "warranty-disclaimer", "provided", 0.7),
     (r"permission is hereby granted free of charge", "mit", "permission", 0.9),
     (r"redistribution and use in source and binary forms", "bsd", "redistribution", 0.9),
     (r"permission to use copy modify and or distribute this software", "isc", "permission", 0.9),
@@ -143,18 +162,32 @@ def signature_rules() -> list[Rule]:
     """The short ids, every form of notice with every title, then the other
     notices; earlier forms and, within a form, earlier titles have the higher
     priority."""
-    rules = [_rule(form.format(title), label, keyword, -len(TITLES) * i - j, confidence)
-             for i, (form, confidence) in enumerate(NOTICES)
-             for j, (title, label, keyword) in enumerate(TITLES)]
+    titles = TITLES + SHORT_TITLES
+    # A short title alone is an ordinary word, so the last form takes full titles only.
+    rules = [_rule(form.format(title), label if confidence else "", keyword, -len(titles) * i - j, confidence)
+             for i, (form, confidence) in enumerate([(_DENIED, 0.0), *NOTICES])
+             for j, (title, label, keyword) in enumerate(titles if i < len(NOTICES) else TITLES)]
     return _spdx_rules() + rules + [_rule(p, label, keyword, -10_000 - i, c) for i, (p, label, keyword, c) in enumerate(OTHER)]
 
 
 def _unsuppressed(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
-    """Findings not inside another of higher priority (or an equal, longer one)."""
-    kept: list[tuple[int, int, Rule]] = []
+    """Findings not inside another of higher priority (or an equal, longer one).
+
+    A tree over the findings' begins (Fenwick's) gives the furthest end of all
+    kept ones that begin no later, so a text of many notices takes hardly
+    longer for each than one with few."""
+    begins = {begin: i for i, begin in enumerate(sorted({f[0] for f in found}), 1)}
+    furthest, kept = [0] * (len(begins) + 1), []
     for begin, end, rule in sorted(found, key=lambda f: (-f[2].priority, f[0] - f[1])):
-        if not any(b <= begin and end <= e for b, e, _ in kept):
+        i, reach = begins[begin], 0
+        while i:
+            reach, i = max(reach, furthest[i]), i & (i - 1)
+        if reach < end:
             kept.append((begin, end, rule))
+            i = begins[begin]
+            while i <= len(begins):
+                furthest[i] = max(furthest[i], end)
+                i += i & -i
     return kept
 
 
@@ -167,7 +200,8 @@ class Scanner:
         self.keywords = {r.keyword for r in self.rules}
         # A text without any of these words has no finding.
         self.gate = sorted({r.keyword for r in self.base} | {b"licen", b"copyright", b"spdx", b"permission", b"domain",
-                           b"redistribution", b"reproduced", b"personal", b"commons", b"cc", b"bsd"})
+                           b"redistribution", b"redistribute", b"reproduced", b"provided", b"personal", b"commons", b"cc", b"bsd", b"gpl",
+                           "©".encode()})
 
     def scan(self, text: str | None) -> tuple:
         raw = (text or "").encode("utf-8", "surrogatepass").lower()
@@ -177,7 +211,7 @@ class Scanner:
         spots = [(m.start(), m.end(), r) for r in self.base if r.keyword in words for m in r.pattern.finditer(words)]
         present = {k for k in self.keywords if k in words}
         found = [(*m.span(m.lastindex or 0), r) for r in self.rules if r.keyword in present for m in r.pattern.finditer(words)]
-        kept = _unsuppressed(found)
+        kept = [f for f in _unsuppressed(found) if f[2].label]
         starts = [b for b, _, _ in spots]
         place = [words.count(b" ", 0, b) - 1 for b in (min(starts), max(starts))] if starts else [None, None]
         base = {r.label for _, _, r in spots}
