@@ -122,7 +122,8 @@ class Manifest:
 def build_manifest(rows: DataFrame, source: str, row_id: str, leaf: str) -> Manifest:
     """The manifest of ``rows`` with digests in ``leaf``. All columns stay
     with the leaves and come back with their proofs, so keep them few."""
-    placed = number_rows(rows, [source], [F.col(row_id).asc_nulls_first(), F.col(leaf)], "_at", "_nodes")
+    # Written first: dealing rows into ranges reads them twice.
+    placed = number_rows(write_table(rows, "leaves"), [source], [F.col(row_id).asc_nulls_first(), F.col(leaf)], "_at", "_nodes")
     levels, subroots = _climb(placed.select(
         F.struct(F.col(source).alias("source")).alias("tree"), F.col("_at").alias("at"), F.col(leaf).alias("digest"),
         F.struct(*rows.columns).alias("row"), F.col("_nodes").alias("nodes")))
