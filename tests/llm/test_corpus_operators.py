@@ -115,6 +115,7 @@ def _found(spark, items: list[str], texts: list[str]) -> set[tuple]:
 
 
 def test_questions_without_telling_runs_are_found(spark):
+    assert _found(spark, ["Why?"], ["I asked her why she left the town.", "Why?"]) == set()
     items = ["What is 12 + 34 * 5?", "Compute 17 * 23 - 48 / 6.", "Solve 3x + 7 = 22.", "Who wrote Hamlet?",
              "Who wrote the novel Emma?", "?!"]
     texts = [f"An exercise, {item} It ends here." for item in items[:5]]
@@ -183,6 +184,26 @@ def test_short_license_ids_and_personal_use():
     assert [scan(f"for personal{gap}use only")[4] for gap in "- \n"] == ["personal-use"] * 3
 
 
+def test_common_notices_and_denied_ones():
+    scan = license_scan.Scanner(license_scan.BASE_PHRASES).scan
+    notices = {"This program is free software; you can redistribute it": "gpl", 'THE SOFTWARE IS PROVIDED "AS IS"': "warranty-disclaimer",
+               "Licensed under GPLv3": "gpl-3.0", "available under AGPL-3.0": "agpl", "Copyright \u00a9 2020": "copyright",
+               "Not released under the MIT license": "", "Released under the MIT license": "mit", "a mit of gpl": ""}
+    assert {text: scan(text)[4] for text in notices} == notices
+
+
+def test_findings_are_suppressed_as_by_comparing_all():
+    rng = random.Random(2)
+    rules = [license_scan._rule("x", str(i), "x", rng.randrange(5), 1.0) for i in range(30)]
+    for _ in range(200):
+        found = [(b, b + rng.randrange(1, 9), rng.choice(rules)) for b in (rng.randrange(20) for _ in range(rng.randrange(25)))]
+        kept: list = []
+        for begin, end, rule in sorted(found, key=lambda f: (-f[2].priority, f[0] - f[1])):
+            if not any(b <= begin and end <= e for b, e, _ in kept):
+                kept.append((begin, end, rule))
+        assert license_scan._unsuppressed(found) == kept
+
+
 def test_block_decisions_reach_aliases(spark):
     link, refresh = '<link href="{}" rel=canonical>', '<meta http-equiv="refresh" content="0; url={}">'
     pages = [(1, "http://bad.net/es/1", ""), (2, "http://a.org/x", link.format("http://bad.net/es/1")),
@@ -222,6 +243,14 @@ def test_both_links_and_relative_ones_join_aliases(spark):
     assert {i for i, v in got.items() if v == "block"} == {0, 1, 2, 3, 4, 5, 6}
 
 
+def test_links_are_read_as_html_writes_them(spark):
+    link = "<link rel=canonical href='{}'>"
+    pages = [("http://a.org/", link.format("http://b.org/?x=1&amp;y=2")), ("http://b.org/?x=1&y=2", link.format("http://bad.net&#47;es&#x2F;")),
+             ("http://c.org/", link.format("http://b.org/?x=1"))]
+    assert _verdicts(spark, pages, [("block", "net/es/")]) == {0: "block", 1: "block", 2: "allow"}
+    assert _verdicts(spark, [], [("block", "net/es/")]) == {}
+
+
 def test_encoder_equals_the_library():
     from tokenizers import Tokenizer
 
