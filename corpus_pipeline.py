@@ -18,8 +18,11 @@ from changefeed.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the language models do not reject."""
+    """Documents that the language models do not reject: all of them when none
+    has a label to learn from."""
     model = language_id.learn(docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("language")))
+    if not model.languages:
+        return docs
     return language_id.identify(docs, "text", model, "_judged").where("not _judged.rejected").drop("_judged")
 
 
