@@ -5,6 +5,10 @@ recur. A text is cut before every space that follows a character other than
 white space, where both byte-level and word-level vocabularies always begin a
 new token, so the pieces' ids joined are the text's ids. A text that holds
 the name of an added token, such as an end marker, is encoded whole.
+
+A byte-level vocabulary whose ids follow its merges is also a table of ranks.
+Texts in Latin letters are then encoded by ``tiktoken``, which gives the same
+ids several times faster and needs to remember nothing.
 """
 
 from __future__ import annotations
@@ -17,15 +21,21 @@ from collections.abc import Callable
 from functools import cache
 from sys import getsizeof
 
+import numpy as np
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 # Memory that a process spends on words, and on parts of words.
-_WORD_BYTES = 48 << 20
-_PART_BYTES = 24 << 20
+_WORD_BYTES = 128 << 20
+_PART_BYTES = 64 << 20
 _LONGEST_REMEMBERED = 48
-# A dictionary's own memory for one entry, at its fullest and its emptiest.
-_ENTRY_BYTES = 104
+# What a dictionary itself takes for an entry.
+_ENTRY_BYTES = 32
+# Letters beyond these may be classed differently by versions of Unicode.
+_LAST_LETTER = "\u024f"
+# Longer words and gaps are left to the tokenizer itself.
+_LONG_RUN = re.compile(r"\S{2000}|\s{2000}")
 _IRREGULAR = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S) ")
 # How a byte-level vocabulary splits text unless its file says otherwise.
@@ -61,6 +71,17 @@ def _split_pattern(config: dict) -> str | None:
     return None
 
 
+def _ranked(tokenizer: Tokenizer, config: dict, pattern: str | None) -> tiktoken.Encoding | None:
+    """The vocabulary as ranks, when its ids rise with its merges."""
+    model, vocabulary = config["model"], tokenizer.get_vocab(with_added_tokens=False)
+    merged = [vocabulary["".join(pair)] for pair in map(lambda m: m.split(" ") if isinstance(m, str) else m, model["merges"])]
+    if pattern is None or config["normalizer"] or model.get("end_of_word_suffix") or merged != list(range(256, 256 + len(merged))):
+        return None
+    of_letter = {letter: byte for byte, letter in enumerate(byte_letters())}
+    ranks = {bytes(map(of_letter.__getitem__, token)): i for token, i in vocabulary.items() if i < 256 + len(merged)}
+    return tiktoken.Encoding("ranked", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 def _normalized(tokenizer: Tokenizer, config: dict) -> Callable[[str], str]:
     """The tokenizer's normalization of a piece of Latin text."""
     steps = config["normalizer"] or {"normalizers": []}
@@ -104,6 +125,7 @@ class Encoder:
         config = json.loads(self.tokenizer.to_str())
         self.added_names = [] if plain_names else [token["content"] for token in config["added_tokens"]]
         pattern = _split_pattern(config)
+        self.ranked = _ranked(self.tokenizer, config, pattern)
         self.split = regex.compile(pattern).findall if pattern else None
         self.normalize, self.model = _normalized(self.tokenizer, config), self.tokenizer.model
         self.letters = dict(enumerate(byte_letters()))
@@ -119,8 +141,7 @@ class Encoder:
         return _packed([token.id for token in self.model.tokenize(letters)])
 
     def _ids(self, piece: str) -> bytes:
-        # Beyond these letters, versions of Unicode may class characters differently.
-        if self.split is None or max(piece, default=" ") > "\u024f":
+        if self.split is None or max(piece, default=" ") > _LAST_LETTER:
             return _packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
         return b"".join(map(self.parts.__getitem__, self.split(self.normalize(piece))))
 
@@ -128,6 +149,8 @@ class Encoder:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
         if any(name in text for name in self.added_names):
             return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if self.ranked and (text.isascii() or max(text) <= _LAST_LETTER) and not _LONG_RUN.search(text):
+            return np.array(self.ranked.encode_ordinary(text), "<u4").tobytes()
         first, *words = _CUT.split(text) if _IRREGULAR.search(text) else text.split(" ")
         # A space in front belongs to the first word, unless another follows it.
         start = b"" if text[:1] == " " and not first else self._ids(first)
