@@ -107,11 +107,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+# Bytes that a Python worker gets at once. Short rows still come by the
+# thousands, and long texts do not pile up in its memory.
+BATCH_BYTES = 4 << 20
 _shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the Python workers, once per application."""
+    """Ready the session for functions over texts in Python workers: bound
+    what they get at once, and send them this package, once per application."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     context = spark.sparkContext
     if context.applicationId not in _shipped:
         package = os.path.dirname(os.path.abspath(__file__))
