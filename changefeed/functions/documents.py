@@ -61,3 +61,11 @@ def document_class(doc: Column, scheme: str) -> Column:
         .when(valid, F.lit("valid"))
         .otherwise(F.lit("invalid"))
     )
+
+
+def holder_digits(doc: Column) -> Column:
+    """The 11 digits a typed document stands for, whatever else was typed:
+    full-width digits count, other characters do not, and leading zeros that
+    were left out are added. Null without a digit or with more than 11."""
+    digits = F.regexp_replace(F.translate(doc, "０１２３４５６７８９", "0123456789"), "[^0-9]", "")
+    return F.when(F.length(digits).between(1, 11), F.lpad(digits, 11, "0"))

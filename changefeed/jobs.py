@@ -9,6 +9,7 @@ output folder, one folder per topic:
 * ``client-created``    -- both created-event topics to client-created events;
 * ``client-by-product`` -- client-created events to one topic per product;
 * ``client-feed-by-product`` -- the same for the ``client_feed`` table;
+* ``recovered-clients`` -- clients that the join lost, found again by the holder's digits;
 * ``onboarding``        -- the first four, one after the other.
 
 Usage::

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from changefeed.operators.routing import product_topic
 from changefeed.operators.temporal import latest_by_key, point_in_time_lookup
+from changefeed.plans import recovery
 from changefeed.schemas import (
     CARD_CREATED_SCHEMA_ID, CARD_CREATED_TOPIC, CARD_FIELDS, CARD_SUBJECT, CLIENT_CREATED_TOPIC, CLIENT_FIELDS,
     CLIENT_READER_SCHEMA_ID, CLIENT_SUBJECT, CLIENT_TOPIC_PREFIX, PROPOSAL_CREATED_SCHEMA_ID, PROPOSAL_CREATED_TOPIC,
@@ -34,9 +35,8 @@ from changefeed.session import new_work_dir
 from changefeed.sources.avro_frames import decode_frames, encode_frame
 from changefeed.sources.json_feed import decode_json, missing_fields
 from changefeed.sources.tables import read_table
-from changefeed.sources.topic_store import DEAD_LETTERS, PUBLISHED, JobRun, read_topic
+from changefeed.sources.topic_store import DEAD_LETTERS, PARTITIONS, PUBLISHED, JobRun, read_topic
 
-PARTITIONS = 6
 CLIENT_TOPICS = tuple(CLIENT_TOPIC_PREFIX + p for p in ROUTED_PRODUCTS)
 
 # (change table, topic, fields, column with the document, schema id)
@@ -133,6 +133,8 @@ JOBS: dict[str, Callable[[JobRun, str, str], None]] = {
     "client-by-product": _by_product,
     # The same routing for client events that another system publishes.
     "client-feed-by-product": _feed_by_product,
+    # Clients that the join lost, found again once their proposal is there.
+    recovery.JOB: recovery.publish_recovered,
 }
 FLOW = ("proposal-created", "card-created", "client-created", "client-by-product")
 

@@ -10,8 +10,8 @@ commit, so no record is lost and none is published twice.
 A topic is the folder ``<topics_dir>/<topic>``, with one folder for each run.
 Its records hold ``key``, ``value``, ``partition``, ``offset`` and
 ``timestamp``, and where they come from: ``source_partition`` and
-``source_offset``. Each topic is written by one job, and one run of a job is
-active at a time.
+``source_offset``. Jobs may share a topic, and take turns at writing it: one run
+at a time is active for each topic.
 
 Records that a job rejects go to the topic ``dead-letters`` in the same
 commit, with their key and value as received, their ``source_topic``, and
@@ -41,6 +41,8 @@ TOPIC_RECORD = ("partition int, offset long, timestamp timestamp, key binary, va
 # Rows given to JobRun.publish: the topic, and what a job knows of a record.
 PUBLISHED = ("topic", "timestamp", "key", "value", "source_partition", "source_offset", "source_topic", "outcome", "reason")
 _SOURCE = ["source_topic", "source_partition", "source_offset"]
+# Partitions of every topic of the flow.
+PARTITIONS = 6
 
 
 def _commits(spark: SparkSession, topics_dir: str) -> list[dict]:
@@ -72,8 +74,13 @@ class JobRun:
 
     def __init__(self, spark: SparkSession, topics_dir: str, job: str):
         self.spark, self.topics_dir, self.job = spark, topics_dir, job
-        done = [c for c in _commits(spark, topics_dir) if c["job"] == job]
-        self.last = done[-1] if done else {"run": 0, "read": {}, "latest": {}, "next": {}, "state": None}
+        commits = _commits(spark, topics_dir)
+        self.done = [c for c in commits if c["job"] == job]
+        self.last = self.done[-1] if self.done else {"run": 0, "read": {}, "latest": {}, "state": None}
+        self.next: dict[str, int] = {}
+        for commit in commits:
+            for place, offset in commit["next"].items():
+                self.next[place] = max(offset, self.next.get(place, 0))
         self.read, self.latest = dict(self.last["read"]), dict(self.last["latest"])
 
     def new_records(self, name: str, log: DataFrame) -> DataFrame:
@@ -100,6 +107,11 @@ class JobRun:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.last["state"])
 
+    def all_states(self, schema: str) -> DataFrame:
+        """What all runs of the job kept, for jobs that keep only what is new."""
+        kept = [c["state"] for c in self.done if c["state"]]
+        return self.spark.read.schema(schema).parquet(*kept) if kept else self.spark.createDataFrame([], schema)
+
     def not_yet_published(self, records: DataFrame, topics: Sequence[str]) -> DataFrame:
         """``records`` whose source has no record in ``topics`` yet."""
         for topic in topics:
@@ -120,8 +132,8 @@ class JobRun:
         numbered = number_rows(records.select(*PUBLISHED, own.alias("partition")), ["topic", "partition"],
                                [F.col(c) for c in ("timestamp", "source_partition", "source_offset")], "offset")
         place = F.concat("topic", F.lit("/"), F.col("partition").cast("string"))
-        numbered = numbered.withColumn("offset", F.col("offset") + _by_key(self.last["next"], place, 0))
-        following = dict(self.last["next"])
+        numbered = numbered.withColumn("offset", F.col("offset") + _by_key(self.next, place, 0))
+        following = dict(self.next)
         for topic in topics:
             path = os.path.join(self.topics_dir, topic, folder)
             numbered.where(F.col("topic") == topic).select(*[c.split()[0] for c in TOPIC_RECORD.split(", ")]).write.parquet(path)

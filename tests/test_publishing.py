@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from changefeed import jobs
 from changefeed.functions.partitioning import murmur2
-from changefeed.plans import decoding, flow, publishing
+from changefeed.plans import decoding, flow, publishing, recovery
 from changefeed.schemas import CARD_CREATED_TOPIC, CLIENT_CREATED_TOPIC, CLIENT_FIELDS, CLIENT_SUBJECT, PROPOSAL_CREATED_TOPIC
 from changefeed.sources import topic_store
 from changefeed.sources.avro_frames import decode_frames
@@ -116,3 +116,22 @@ def test_jobs_stop_at_a_bad_record_by_default(spark, tables_dir, scratch):
     with pytest.raises(Exception, match="undecodable frame .* at partition \\d+ offset \\d+"):
         jobs.run(spark, "client-feed-by-product", tables_dir, scratch)
     assert topic_store.read_topic(spark, scratch, PROPOSAL_CREATED_TOPIC).isEmpty()
+
+
+def test_recovered_clients_are_published_once(spark, tables_dir, scratch):
+    """The logs grow between two runs; a third finds nothing new."""
+    tables, topics = os.path.join(scratch, "tables"), os.path.join(scratch, "topics")
+    read_table(spark, tables_dir, "schema_versions").write.parquet(f"{tables}/schema_versions.parquet")
+    for name in ("proposal_feed", "card_feed"):
+        log = topic_store.log_records(read_table(spark, tables_dir, name))
+        log.where("arrival < '2026-04-10'").drop("arrival").write.parquet(f"{tables}/{name}.parquet")
+    publishing.run_job(spark, "client-created", tables, topics)
+    first = recovery.recovered_clients(spark, tables, topics).collect()
+    both = recovery.recovered_clients(spark, tables_dir, topics).collect()
+    again = recovery.recovered_clients(spark, tables_dir, topics).collect()
+    assert 0 < len(first) < len(both) and set(first) <= set(both) and sorted(both) == sorted(again)
+    assert len({r.card_key for r in both}) == len(both)
+    sent = topic_store.read_topic(spark, topics, CLIENT_CREATED_TOPIC)
+    clients = decode_frames(sent, read_table(spark, tables_dir, "schema_versions"), CLIENT_SUBJECT, CLIENT_FIELDS)
+    assert sorted(map(tuple, clients.select(*CLIENT_FIELDS).collect())) == sorted(tuple(r[f] for f in CLIENT_FIELDS) for r in both)
+    assert sent.select("partition", "offset").distinct().count() == sent.count()

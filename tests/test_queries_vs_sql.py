@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from changefeed.plans import capture, changes, decoding, flow, holders, logs, signup_slice
+from changefeed.plans import capture, changes, decoding, flow, holders, logs, recovery, signup_slice
 from changefeed.streaming import jobs as streaming_jobs
 from changefeed.streaming import portfolio
 from tests.conftest import data_dir
@@ -53,6 +53,7 @@ CHECKED = {
     "onboarding_end_to_end": (changes.onboarding_end_to_end, changes.ONBOARDING_END_TO_END_SQL),
     "capture_topics": (capture.capture_topics, capture.CAPTURE_TOPICS_SQL),
     "credit_book_daily": (capture.credit_book_daily, capture.CREDIT_BOOK_DAILY_SQL),
+    "recovered_clients": (recovery.recovered_clients, recovery.RECOVERED_CLIENTS_SQL),
     "duplicate_deliveries": (logs.duplicate_deliveries, logs.DUPLICATE_DELIVERIES_SQL),
     "late_records": (logs.late_records, logs.LATE_RECORDS_SQL),
     "partition_stats": (logs.partition_stats, logs.PARTITION_STATS_SQL),
