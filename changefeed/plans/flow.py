@@ -391,14 +391,18 @@ STAGE_OUTCOMES = (
 )
 
 
-def stage_counts(decoded_proposals: DataFrame, decoded_cards: DataFrame) -> DataFrame:
-    """Records at each stage of the flow, as (stage, outcome, records)."""
+def stage_counts(decoded_proposals: DataFrame, decoded_cards: DataFrame, in_force: DataFrame | None = None) -> DataFrame:
+    """Records at each stage of the flow, as (stage, outcome, records).
+    ``in_force`` holds proposal events of earlier inputs that cards may match;
+    they are not counted."""
     reads = (
         decoded_proposals.select(F.lit("proposal_read").alias("stage"), "outcome")
         .unionByName(decoded_cards.select(F.lit("card_read").alias("stage"), "outcome"))
     )
-    joined = cards_with_proposal(
-        feeds.proposal_events(decoded_proposals), feeds.card_events(decoded_cards), "left")
+    proposals = feeds.proposal_events(decoded_proposals)
+    if in_force is not None:
+        proposals = proposals.unionByName(in_force, allowMissingColumns=True)
+    joined = cards_with_proposal(proposals, feeds.card_events(decoded_cards), "left")
     clients = joined.select(
         F.lit("client").alias("stage"),
         F.when(F.col("proposal").isNotNull(), F.lit("matched")).otherwise(F.lit("unmatched")).alias("outcome"),
@@ -575,7 +579,8 @@ SELECT CAST(date_trunc('week', timezone('UTC', "timestamp")) AS DATE) AS week,
        count(*) FILTER (WHERE kind = 'routed') AS routed
 FROM k GROUP BY ALL"""
 
-ONBOARDING_STAGE_COUNTS_SQL = f"""
+# ``domain``: every stage and outcome; ``c``: one row for each record at a stage.
+_STAGES_SQL = f"""
 WITH domain(stage, outcome) AS (VALUES
   ('proposal_read', 'event'), ('proposal_read', 'tombstone'), ('proposal_read', 'undecodable'),
   ('proposal_read', 'incomplete'), ('card_read', 'event'), ('card_read', 'tombstone'),
@@ -584,12 +589,21 @@ WITH domain(stage, outcome) AS (VALUES
   ('route', 'event-new-client-private'), ('route', 'dropped')
 ), j AS (SELECT * FROM ({feeds.CARDS_WITH_PROPOSAL_SQL}) WHERE side = 1),
 c AS (
-  SELECT 'proposal_read' AS stage, outcome FROM ({feeds.PROPOSAL_DECODED_SQL})
-  UNION ALL SELECT 'card_read', outcome FROM ({feeds.CARD_DECODED_SQL})
-  UNION ALL SELECT 'client', CASE WHEN inforce IS NULL THEN 'unmatched' ELSE 'matched' END FROM j
-  UNION ALL SELECT 'route', coalesce({_ROUTE_SQL.format(c='inforce.product')}, 'dropped')
+  SELECT 'proposal_read' AS stage, outcome, arrival FROM ({feeds.PROPOSAL_DECODED_SQL})
+  UNION ALL SELECT 'card_read', outcome, arrival FROM ({feeds.CARD_DECODED_SQL})
+  UNION ALL SELECT 'client', CASE WHEN inforce IS NULL THEN 'unmatched' ELSE 'matched' END, arrival FROM j
+  UNION ALL SELECT 'route', coalesce({_ROUTE_SQL.format(c='inforce.product')}, 'dropped'), arrival
             FROM j WHERE inforce IS NOT NULL
-)
+)"""
+
+ONBOARDING_STAGE_COUNTS_SQL = f"""{_STAGES_SQL}
 SELECT d.stage, d.outcome, count(c.stage) AS records
 FROM domain d LEFT JOIN c ON d.stage = c.stage AND d.outcome = c.outcome
 GROUP BY d.stage, d.outcome"""
+
+WEEKLY_STAGE_COUNTS_SQL = f"""{_STAGES_SQL},
+w AS (SELECT *, CAST(date_trunc('week', timezone('UTC', arrival)) AS DATE) AS week FROM c)
+SELECT weeks.week, d.stage, d.outcome, count(w.stage) AS records
+FROM (SELECT DISTINCT week FROM w) weeks CROSS JOIN domain d
+LEFT JOIN w ON weeks.week = w.week AND d.stage = w.stage AND d.outcome = w.outcome
+GROUP BY ALL"""

@@ -107,6 +107,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder that this run wrote its final name, which must be free."""
+    (old, fs), (new, _) = _hadoop_path(spark, source), _hadoop_path(spark, target)
+    fs.mkdirs(new.getParent())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise FileExistsError(target)
+
+
 # Bytes that a Python worker gets at once. Short rows still come by the
 # thousands, and long texts do not pile up in its memory.
 BATCH_BYTES = 4 << 20

@@ -9,7 +9,7 @@ import pytest
 
 from changefeed.plans import capture, changes, decoding, flow, holders, logs, recovery, signup_slice
 from changefeed.streaming import jobs as streaming_jobs
-from changefeed.streaming import portfolio
+from changefeed.streaming import portfolio, weekly_counts
 from tests.conftest import data_dir
 from tests.oracle import compare, duck_connection
 
@@ -67,6 +67,7 @@ CHECKED = {
 }
 
 STREAMING = {
+    "batch_stage_counts": (weekly_counts.batch_stage_counts, flow.WEEKLY_STAGE_COUNTS_SQL),
     "holder_portfolio": (portfolio.holder_portfolio, portfolio.HOLDER_PORTFOLIO_SQL),
     "proposal_created_feed": (streaming_jobs.proposal_created_feed, flow.PROPOSAL_CREATED_EVENTS_SQL),
     "card_created_feed": (streaming_jobs.card_created_feed, flow.CARD_CREATED_EVENTS_SQL),
