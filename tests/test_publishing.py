@@ -99,6 +99,8 @@ def test_rejected_records_stay_whole_and_can_be_replayed(spark, tables_dir, scra
     raw = read_table(spark, tables_dir, "proposal_feed").distinct()
     assert mine.join(raw, ["topic", "partition", "offset", "timestamp", "key", "value"]).count() == mine.count() > 0
     assert found.where("reason is null").isEmpty()
+    shared = topic_store.read_topic(spark, scratch, topic_store.DEAD_LETTERS)  # three jobs write it
+    assert shared.select("partition", "offset").distinct().count() == shared.count()
     # Made up for the test: one of them with all its fields, and one that stays broken.
     good = '{"key":"k","proposalnumber":1,"proponentdocument":"1","product":"private","status":"CREATED"}'
     repaired = mine.orderBy("partition", "offset").limit(2).withColumn(
