@@ -31,7 +31,7 @@ from changefeed.schemas import CARD_FIELDS, CLIENT_FIELDS, CLIENT_SUBJECT, PROPO
 from changefeed.session import STATE_STORE, is_folder, new_work_dir
 from changefeed.sources.avro_frames import decode_frames
 from changefeed.sources.json_feed import decode_json
-from changefeed.sources.tables import read_table, read_table_stream
+from changefeed.sources.tables import offset_block, read_table, read_table_stream
 from changefeed.schemas import CAPTURE_START_MS
 from changefeed.streaming.processors import (
     ArrivalStamper, HistoryKeeper, InForceJoin, LatestProposal, ReplicaMerge, SeenOffsets,
@@ -45,6 +45,10 @@ CARD_SRC = "card"
 # stays per key inside a bucket. Fixed for the lifetime of a checkpoint.
 STATE_BUCKETS = 1024
 
+# Offsets of a topic partition whose copies are found together. Fixed for the
+# lifetime of a checkpoint.
+SEEN_BLOCK = 1 << 20
+
 
 def by_state_bucket(df: DataFrame, key: str, buckets: int = STATE_BUCKETS):
     """``df`` grouped by a stable hash bucket of its ``key`` column."""
@@ -178,12 +182,17 @@ def stamped(streams: dict[str, DataFrame]) -> DataFrame:
 
 
 def once_per_record(raw: DataFrame) -> DataFrame:
-    """A raw topic stream with re-delivered copies dropped, per topic
-    partition, in any arrival order; the state per partition is its seen
-    offsets as merged intervals, so it stays small while the partition is
-    read in order and never holds one row per record."""
-    return raw.select(*_RAW_COLS).groupBy("partition").transformWithStateInPandas(
-        statefulProcessor=SeenOffsets(), outputStructType=RAW_SCHEMA,
+    """A raw topic stream with re-delivered copies dropped, in any arrival
+    order. State is kept per topic partition and block of offsets, as merged
+    intervals of the offsets seen; a micro-batch reads and writes only the
+    blocks that it has records of, and their number is what runs at once.
+    Records of several topics are told apart by a column ``src``."""
+    fields = RAW_SCHEMA.fields + ([T.StructField("src", T.StringType())] if "src" in raw.columns else [])
+    schema = T.StructType(fields)
+    topic = ["src"] if "src" in raw.columns else []
+    blocks = raw.select(*schema.fieldNames(), offset_block("offset", SEEN_BLOCK).alias("offset_block"))
+    return blocks.groupBy(*topic, "partition", "offset_block").transformWithStateInPandas(
+        statefulProcessor=SeenOffsets(schema.fieldNames()), outputStructType=schema,
         outputMode="Append", timeMode="None")
 
 

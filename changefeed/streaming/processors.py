@@ -4,10 +4,9 @@
   records already seen and stamps each record with its arrival, the running
   maximum timestamp of its partition. State: the seen offsets as merged
   intervals and the greatest timestamp.
-* :class:`SeenOffsets`, keyed by topic partition: drops copies of records
-  already seen, whatever order the partition's records arrive in. State:
-  the seen offsets as merged intervals, one interval when the partition is
-  delivered in order.
+* :class:`SeenOffsets`, keyed by topic partition and block of offsets: drops
+  copies of records already seen, whatever order the partition's records
+  arrive in. State: the block's seen offsets as merged intervals.
 * :class:`InForceJoin`, keyed by a bucket of documents: applies the batch's
   proposal and card events in join order and gives each card the proposal
   in force when it arrived. State: each document's latest proposal, with
@@ -109,32 +108,32 @@ def covered(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 class SeenOffsets(StatefulProcessor):
-    """Per topic partition: pass each record once, dropping copies of
-    records seen in this or an earlier micro-batch, in any arrival order."""
+    """Per block of a topic partition's offsets: pass each record once,
+    dropping copies of records seen in this or an earlier micro-batch, in any
+    arrival order. Rows pass through piece by piece, so memory holds one piece
+    and the block's intervals however many records a micro-batch has."""
+
+    def __init__(self, out_cols) -> None:
+        self.out_cols = list(out_cols)
 
     def init(self, handle) -> None:
         self.seen = handle.getValueState("seen", "starts array<long>, ends array<long>")
 
     def handleInputRows(self, key, rows, timerValues):
-        pdf = _concat(rows)
-        if pdf.empty:
-            return
-        pdf = pdf.drop_duplicates("offset")
-        offsets = pdf["offset"].to_numpy(dtype="int64")
-        if self.seen.exists():
-            st = self.seen.get()
-            starts = np.asarray(st[0], dtype="int64")
-            ends = np.asarray(st[1], dtype="int64")
-        else:
-            starts = ends = np.zeros(0, dtype="int64")
-        fresh = ~covered(offsets, starts, ends)
-        if not fresh.any():
-            return
-        pdf, offsets = pdf[fresh], offsets[fresh]
-        starts, ends = merge_intervals(np.concatenate([starts, offsets]),
-                                       np.concatenate([ends, offsets]))
-        self.seen.update((starts.tolist(), ends.tolist()))
-        yield pdf
+        st = self.seen.get() if self.seen.exists() else ([], [])
+        starts, ends = np.asarray(st[0], dtype="int64"), np.asarray(st[1], dtype="int64")
+        changed = False
+        for pdf in rows:
+            pdf = pdf.drop_duplicates("offset")
+            offsets = pdf["offset"].to_numpy(dtype="int64")
+            fresh = ~covered(offsets, starts, ends)
+            if not fresh.any():
+                continue
+            changed, offsets = True, offsets[fresh]
+            starts, ends = merge_intervals(np.concatenate([starts, offsets]), np.concatenate([ends, offsets]))
+            yield pdf.loc[fresh, self.out_cols]
+        if changed:
+            self.seen.update((starts.tolist(), ends.tolist()))
 
     def close(self) -> None:
         pass

@@ -4,10 +4,11 @@ partition, against a plain set of offsets."""
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from changefeed.streaming.processors import covered, merge_intervals
+from changefeed.streaming.processors import SeenOffsets, covered, merge_intervals
 
 batches = st.lists(st.lists(st.integers(min_value=0, max_value=60), max_size=15), max_size=8)
 
@@ -35,3 +36,46 @@ def test_in_order_delivery_keeps_one_interval():
         fresh = np.arange(lo, lo + 100, dtype="int64")
         starts, ends = merge_intervals(np.concatenate([starts, fresh]), np.concatenate([ends, fresh]))
     assert starts.tolist() == [0] and ends.tolist() == [999]
+
+
+class _Value:
+    """A value state in memory, for a processor run without Spark."""
+
+    def __init__(self):
+        self.value = None
+
+    def getValueState(self, name, schema):
+        return self
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def _processor(state):
+    seen = SeenOffsets(["offset", "value"])
+    seen.init(state)
+    return seen
+
+
+def _piece(*offsets):
+    return pd.DataFrame({"offset": offsets, "value": [b"v"] * len(offsets), "offset_block": 0})
+
+
+def test_records_pass_piece_by_piece():
+    read = []
+
+    def pieces():
+        for i in range(3):
+            read.append(i)
+            yield _piece(i, i + 1)
+
+    out = _processor(_Value()).handleInputRows((0, 0), pieces(), None)
+    assert next(out)["offset"].tolist() == [0, 1]
+    assert read == [0]  # the rest of the partition is not in memory yet
+    assert [p["offset"].tolist() for p in out] == [[2], [3]]
