@@ -79,3 +79,10 @@ def test_records_pass_piece_by_piece():
     assert next(out)["offset"].tolist() == [0, 1]
     assert read == [0]  # the rest of the partition is not in memory yet
     assert [p["offset"].tolist() for p in out] == [[2], [3]]
+
+
+def test_copies_of_earlier_micro_batches_are_dropped():
+    state = _Value()
+    for pieces, passed in (([_piece(5, 9), _piece(9, 7)], [5, 9, 7]), ([_piece(9, 6), _piece(5)], [6])):
+        out = list(_processor(state).handleInputRows((0, 0), iter(pieces), None))
+        assert [o for p in out for o in p["offset"]] == passed
