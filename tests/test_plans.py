@@ -52,3 +52,12 @@ def test_stream_copy_removal_keeps_state_per_partition(spark, tables_dir):
     # step keyed by topic partition.
     assert "Deduplicate" not in plan
     assert "TransformWithStateInPySpark" in plan
+
+
+def test_stream_copy_removal_splits_topic_partitions(spark, tables_dir):
+    from changefeed.sources.tables import read_table_stream
+    from changefeed.streaming.jobs import once_per_record
+
+    plan = once_per_record(read_table_stream(spark, tables_dir, "client_feed"))._jdf.queryExecution().analyzed().toString()
+    step = next(line for line in plan.splitlines() if "TransformWithStateInPySpark" in line)
+    assert "offset_block" in step or "offset_block" in plan.split(step, 1)[1].splitlines()[1]
