@@ -18,6 +18,7 @@ against given folders for a long-running deployment.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +34,10 @@ from changefeed.sources.avro_frames import decode_frames
 from changefeed.sources.json_feed import decode_json
 from changefeed.sources.tables import offset_block, read_table, read_table_stream
 from changefeed.schemas import CAPTURE_START_MS
-from changefeed.streaming.processors import (
-    ArrivalStamper, HistoryKeeper, InForceJoin, LatestProposal, ReplicaMerge, SeenOffsets,
+from changefeed.streaming.in_force import (
+    CARD_SRC, PROPOSAL_SRC, apply_batch, cards_in_force, open_store, replaced_proposals,
 )
-
-PROPOSAL_SRC = "proposal"
-CARD_SRC = "card"
+from changefeed.streaming.processors import HistoryKeeper, ReplicaMerge, SeenOffsets
 
 # Buckets that key-grouped state is spread over. Each micro-batch makes at
 # most this many Python calls per stateful step, each over many keys; state
@@ -54,44 +53,14 @@ def by_state_bucket(df: DataFrame, key: str, buckets: int = STATE_BUCKETS):
     """``df`` grouped by a stable hash bucket of its ``key`` column."""
     return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")).groupBy("_bucket")
 
-_RAW_COLS = ["key", "value", "topic", "partition", "offset", "timestamp"]
-STAMPED_SCHEMA = T.StructType([
+# A raw topic record, as read.
+RAW_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
     T.StructField("timestamp", T.TimestampType()),
-    T.StructField("src", T.StringType()),
-    T.StructField("arrival", T.TimestampType()),
-])
-
-# A raw topic record, as read.
-RAW_SCHEMA = T.StructType(STAMPED_SCHEMA.fields[:len(_RAW_COLS)])
-
-JOIN_INPUT_COLS = [
-    "document", "arrival", "side", "partition", "offset",
-    "card_key", "cardnumber", "card_status", "card_deleted", "card_timestamp",
-    "p_key", "p_proposalnumber", "p_product", "p_status", "p_deleted",
-]
-JOINED_SCHEMA = T.StructType([
-    T.StructField("document", T.StringType()),
-    T.StructField("arrival", T.TimestampType()),
-    T.StructField("side", T.IntegerType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("card_key", T.StringType()),
-    T.StructField("cardnumber", T.StringType()),
-    T.StructField("card_status", T.StringType()),
-    T.StructField("card_deleted", T.StringType()),
-    T.StructField("card_timestamp", T.TimestampType()),
-    T.StructField("p_key", T.StringType()),
-    T.StructField("p_proposalnumber", T.StringType()),
-    T.StructField("p_product", T.StringType()),
-    T.StructField("p_status", T.StringType()),
-    T.StructField("p_deleted", T.StringType()),
-    T.StructField("p_partition", T.IntegerType()),
-    T.StructField("p_offset", T.LongType()),
 ])
 
 PROPOSAL_EVENT_SCHEMA = T.StructType([
@@ -114,19 +83,22 @@ def _batch_folder(out_dir: str, name: str, batch_id: int) -> str:
     return os.path.join(out_dir, name, f"batch_id={batch_id}")
 
 
-def _writer(out_dir: str, outputs: dict, partition_by: dict | None = None):
-    """foreachBatch function writing each named output of a micro-batch to
-    its own batch folder (overwritten when the batch is replayed)."""
-    partition_by = partition_by or {}
+def _write_outputs(batch: DataFrame, batch_id: int, out_dir: str, outputs: dict, partition_by: dict | None = None) -> None:
+    """Write each named output of a micro-batch to its own batch folder
+    (overwritten when the batch is replayed)."""
+    for name, select in outputs.items():
+        w = select(batch).write.mode("overwrite")
+        if partition_by and name in partition_by:
+            w = w.partitionBy(*partition_by[name])
+        w.parquet(_batch_folder(out_dir, name, batch_id))
+
 
+def _writer(out_dir: str, outputs: dict, partition_by: dict | None = None):
+    """foreachBatch function writing the named outputs of each micro-batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for name, select in outputs.items():
-                w = select(batch).write.mode("overwrite")
-                if name in partition_by:
-                    w = w.partitionBy(*partition_by[name])
-                w.parquet(_batch_folder(out_dir, name, batch_id))
+            _write_outputs(batch, batch_id, out_dir, outputs, partition_by)
         finally:
             batch.unpersist()
 
@@ -137,7 +109,15 @@ def start(stream: DataFrame, out_dir: str, checkpoint: str, outputs: dict, *,
           output_mode: str = "append", partition_by: dict | None = None,
           available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
     """Start ``stream`` writing ``outputs`` (name -> batch selector) under
-    ``out_dir``, with its checkpoint at ``checkpoint``.
+    ``out_dir``, with its checkpoint at ``checkpoint``."""
+    return start_batches(stream, checkpoint, _writer(out_dir, outputs, partition_by),
+                         output_mode=output_mode, available_now=available_now, query_name=query_name)
+
+
+def start_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], *,
+                  output_mode: str = "append", available_now: bool = True,
+                  query_name: str | None = None) -> StreamingQuery:
+    """Start ``stream`` giving each micro-batch and its id to ``handle``.
 
     The stateful steps keep several state variables each, which only the
     RocksDB state store supports, so it is selected here whatever the session
@@ -146,7 +126,7 @@ def start(stream: DataFrame, out_dir: str, checkpoint: str, outputs: dict, *,
     stream.sparkSession.conf.set(*STATE_STORE)
     w = (stream.writeStream.outputMode(output_mode)
          .option("checkpointLocation", checkpoint)
-         .foreachBatch(_writer(out_dir, outputs, partition_by)))
+         .foreachBatch(handle))
     if query_name:
         w = w.queryName(query_name)
     w = w.trigger(availableNow=True) if available_now else w
@@ -169,18 +149,6 @@ def run_to_end(query: StreamingQuery) -> None:
 
 # ------------------------------------------------------------ stream shapes
 
-def stamped(streams: dict[str, DataFrame]) -> DataFrame:
-    """Raw topic streams (source name -> stream) as one stream with copies
-    dropped and each record's ``arrival`` stamped, per topic partition."""
-    u = None
-    for src, s in streams.items():
-        one = s.select(*_RAW_COLS, F.lit(src).alias("src"))
-        u = one if u is None else u.unionByName(one)
-    return u.groupBy("src", "partition").transformWithStateInPandas(
-        statefulProcessor=ArrivalStamper(), outputStructType=STAMPED_SCHEMA,
-        outputMode="Append", timeMode="None")
-
-
 def once_per_record(raw: DataFrame) -> DataFrame:
     """A raw topic stream with re-delivered copies dropped, in any arrival
     order. State is kept per topic partition and block of offsets, as merged
@@ -201,26 +169,16 @@ def _observed(df: DataFrame, name: str) -> DataFrame:
                               for o in ("event", "incomplete", "undecodable", "tombstone")])
 
 
-def proposal_event_stream(stamped_stream: DataFrame) -> DataFrame:
-    d = _observed(decode_json(stamped_stream.where(F.col("src") == PROPOSAL_SRC), PROPOSAL_FIELDS),
-                  "proposal_outcomes")
-    return d.where(F.col("outcome") == "event")
-
-
-def card_event_stream(stamped_stream: DataFrame) -> DataFrame:
-    d = _observed(decode_json(stamped_stream.where(F.col("src") == CARD_SRC), CARD_FIELDS),
-                  "card_outcomes")
-    return d.where(F.col("outcome") == "event")
-
-
 _BOTH_FIELDS = list(dict.fromkeys(list(PROPOSAL_FIELDS) + list(CARD_FIELDS)))
 
 
-def _join_rows(stamped_stream: DataFrame) -> DataFrame:
-    """Proposal and card events of one stamped stream, in the join's shape,
-    decoded in a single pass (no fork of the stream, so the stamping state
-    is kept once)."""
-    d = decode_json(stamped_stream, _BOTH_FIELDS, required=[])
+def _decoded_changes(streams: dict[str, DataFrame]) -> DataFrame:
+    """Raw topic streams (source name -> stream) as one stream of distinct
+    records, decoded in a single pass. Records that are no events stay, since
+    their timestamps count for the arrival of later ones."""
+    raw = reduce(DataFrame.unionByName, [s.select(*RAW_SCHEMA.fieldNames(), F.lit(src).alias("src"))
+                                         for src, s in streams.items()])
+    d = decode_json(once_per_record(raw), _BOTH_FIELDS, required=[])
     is_p = F.col("src") == PROPOSAL_SRC
 
     def complete(fields):
@@ -231,40 +189,27 @@ def _join_rows(stamped_stream: DataFrame) -> DataFrame:
                .when(~is_p & complete(CARD_FIELDS), F.lit("event"))
                .otherwise(F.lit("incomplete")))
     d = d.withColumn("outcome", outcome).observe(
-        "outcomes", *[F.count(F.when(is_p & (F.col("outcome") == o), 1)).alias(f"proposal_{o}")
-                      for o in ("event", "incomplete", "undecodable", "tombstone")],
-        *[F.count(F.when(~is_p & (F.col("outcome") == o), 1)).alias(f"card_{o}")
-          for o in ("event", "incomplete", "undecodable", "tombstone")])
-    ev = d.where(F.col("outcome") == "event")
-
-    def when_p(c):
-        return F.when(is_p, c)
+        "outcomes", *[F.count(F.when((F.col("src") == src) & (F.col("outcome") == o), 1)).alias(f"{src}_{o}")
+                      for src in streams for o in ("event", "incomplete", "undecodable", "tombstone")])
+    return d.select(
+        "src", "partition", "offset", "timestamp", "outcome",
+        F.when(is_p, F.col("proponentdocument")).otherwise(F.col("portadordocument")).alias("document"),
+        "key", "proposalnumber", "product", "cardnumber", "status", "deleted")
 
-    def when_c(c):
-        return F.when(~is_p, c)
 
-    return ev.select(
-        F.when(is_p, F.col("proponentdocument")).otherwise(F.col("portadordocument")).alias("document"),
-        "arrival",
-        F.when(is_p, F.lit(0)).otherwise(F.lit(1)).alias("side"),
-        "partition", "offset",
-        when_c(F.col("key")).alias("card_key"), when_c(F.col("cardnumber")).alias("cardnumber"),
-        when_c(F.col("status")).alias("card_status"), when_c(F.col("deleted")).alias("card_deleted"),
-        when_c(F.col("timestamp")).alias("card_timestamp"),
-        when_p(F.col("key")).alias("p_key"), when_p(F.col("proposalnumber")).alias("p_proposalnumber"),
-        when_p(F.col("product")).alias("p_product"), when_p(F.col("status")).alias("p_status"),
-        when_p(F.col("deleted")).alias("p_deleted"),
-    )
+def _run_with_proposals(spark: SparkSession, streams: dict[str, DataFrame], work: str, result: Callable[..., DataFrame],
+                        outputs: dict, partition_by: dict | None = None) -> str:
+    """Run the streams to their end with the latest proposal per document at
+    hand (see ``in_force.apply_batch``), write the ``outputs`` of each
+    micro-batch's ``result``, and return the folder they are in."""
+    out, store = os.path.join(work, "out"), open_store(spark, work)
 
+    def write(rows: DataFrame, batch_id: int) -> None:
+        _write_outputs(rows, batch_id, out, outputs, partition_by)
 
-def joined_stream(proposal_raw: DataFrame, card_raw: DataFrame) -> DataFrame:
-    """Every card event with the proposal in force at its arrival (``p_*``
-    null when none), keeping the latest proposal per document as state."""
-    s = stamped({PROPOSAL_SRC: proposal_raw, CARD_SRC: card_raw})
-    rows = _join_rows(s)
-    return by_state_bucket(rows, "document").transformWithStateInPandas(
-        statefulProcessor=InForceJoin(JOINED_SCHEMA.fieldNames()), outputStructType=JOINED_SCHEMA,
-        outputMode="Append", timeMode="None")
+    run_to_end(start_batches(_decoded_changes(streams), os.path.join(work, "checkpoint"),
+                             lambda batch, batch_id: apply_batch(store, batch, batch_id, result, write)))
+    return out
 
 
 def client_columns(joined: DataFrame) -> DataFrame:
@@ -337,14 +282,9 @@ def card_created_feed(spark: SparkSession, tables_dir: str, *,
 def _joined_job(spark: SparkSession, tables_dir: str, name: str, outputs: dict,
                 partition_by: dict | None, max_files_per_trigger: int | None,
                 work_dir: str | None) -> str:
-    work = work_dir or new_work_dir(spark, name)
-    j = joined_stream(read_table_stream(spark, tables_dir, "proposal_feed", max_files_per_trigger),
-                      read_table_stream(spark, tables_dir, "card_feed", max_files_per_trigger))
-    j = j.observe("join", F.count(F.when(F.col("p_key").isNotNull(), 1)).alias("matched"),
-                  F.count(F.when(F.col("p_key").isNull(), 1)).alias("unmatched"))
-    run_to_end(start(j, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
-                     outputs, partition_by=partition_by))
-    return os.path.join(work, "out")
+    streams = {PROPOSAL_SRC: read_table_stream(spark, tables_dir, "proposal_feed", max_files_per_trigger),
+               CARD_SRC: read_table_stream(spark, tables_dir, "card_feed", max_files_per_trigger)}
+    return _run_with_proposals(spark, streams, work_dir or new_work_dir(spark, name), cards_in_force, outputs, partition_by)
 
 
 def client_created_feed(spark: SparkSession, tables_dir: str, *,
@@ -427,12 +367,6 @@ def client_product_topics(spark: SparkSession, tables_dir: str, *,
     return read_output(spark, os.path.join(work, "out"), "routed", schema).select(*schema.fieldNames())
 
 
-def _proposal_events_for_table(stamped_stream: DataFrame) -> DataFrame:
-    return proposal_event_stream(stamped_stream).select(
-        F.col("proponentdocument").alias("document"), "key", "proposalnumber", "product", "status",
-        "deleted", "timestamp", "arrival", "partition", "offset")
-
-
 def latest_proposal_upserts(spark: SparkSession, tables_dir: str, *,
                             max_files_per_trigger: int | None = None,
                             work_dir: str | None = None) -> DataFrame:
@@ -479,15 +413,11 @@ def proposal_table_changelog(spark: SparkSession, tables_dir: str, *,
     """Every update of the per-document proposal table as a stream of
     changes: the new entry and the entry it replaced."""
     work = work_dir or new_work_dir(spark, "proposal-changelog")
-    s = stamped({PROPOSAL_SRC: read_table_stream(spark, tables_dir, "proposal_feed", max_files_per_trigger)})
+    streams = {PROPOSAL_SRC: read_table_stream(spark, tables_dir, "proposal_feed", max_files_per_trigger)}
     schema = T.StructType(PROPOSAL_EVENT_SCHEMA.fields + [
         T.StructField("previous_key", T.StringType()), T.StructField("previous_offset", T.LongType())])
-    changes = by_state_bucket(_proposal_events_for_table(s), "document").transformWithStateInPandas(
-        statefulProcessor=LatestProposal(schema.fieldNames()), outputStructType=schema,
-        outputMode="Append", timeMode="None")
-    run_to_end(start(changes, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
-                     {"changes": lambda b: b}))
-    return read_output(spark, os.path.join(work, "out"), "changes", schema)
+    out = _run_with_proposals(spark, streams, work, replaced_proposals, {"changes": lambda b: b})
+    return read_output(spark, out, "changes", schema)
 
 
 def proposal_replica_upserts(spark: SparkSession, tables_dir: str, *,

@@ -1,18 +1,8 @@
 """Stateful processors for the continuous jobs (``transformWithStateInPandas``).
 
-* :class:`ArrivalStamper`, keyed by (source, partition): drops copies of
-  records already seen and stamps each record with its arrival, the running
-  maximum timestamp of its partition. State: the seen offsets as merged
-  intervals and the greatest timestamp.
 * :class:`SeenOffsets`, keyed by topic partition and block of offsets: drops
   copies of records already seen, whatever order the partition's records
   arrive in. State: the block's seen offsets as merged intervals.
-* :class:`InForceJoin`, keyed by a bucket of documents: applies the batch's
-  proposal and card events in join order and gives each card the proposal
-  in force when it arrived. State: each document's latest proposal, with
-  no expiry.
-* :class:`LatestProposal`, keyed by a bucket of documents: keeps each
-  document's latest proposal event and emits every update of that table.
 * :class:`ReplicaMerge`, keyed by a bucket of primary keys: applies
   captured changes by commit position, ignoring replayed or older changes;
   readers merge its output over the rows at capture start.
@@ -38,49 +28,14 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 # Processors run in Python workers; ship this module with them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_NS_PER_US = 1000
 _NO_POSITION = -(1 << 63)
 
 
-def _micros(s: pd.Series) -> np.ndarray:
-    return s.values.astype("datetime64[us]").astype("int64")
-
-
 def _concat(rows) -> pd.DataFrame:
     parts = [p for p in rows if len(p)]
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
 
-class ArrivalStamper(StatefulProcessor):
-    """Per topic partition: drop re-delivered copies, stamp arrival. A record
-    that comes after later ones of its partition is stamped from the records
-    before it in its micro-batch, so it never looks newer than it is."""
-
-    def init(self, handle) -> None:
-        self.seen = handle.getValueState("seen", "starts array<long>, ends array<long>, max_ts long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _concat(rows)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values("offset", kind="stable").drop_duplicates("offset")
-        starts, ends, max_ts = self.seen.get() if self.seen.exists() else ([], [], None)
-        starts, ends = np.asarray(starts, dtype="int64"), np.asarray(ends, dtype="int64")
-        pdf = pdf[~covered(pdf["offset"].to_numpy(dtype="int64"), starts, ends)]
-        if pdf.empty:
-            return
-        offsets = pdf["offset"].to_numpy(dtype="int64")
-        arrival = np.maximum.accumulate(_micros(pdf["timestamp"]))
-        if max_ts is not None:
-            arrival = np.where(offsets > ends[-1], np.maximum(arrival, max_ts), arrival)
-        starts, ends = merge_intervals(np.concatenate([starts, offsets]), np.concatenate([ends, offsets]))
-        self.seen.update((starts.tolist(), ends.tolist(), int(max(arrival[-1], arrival[-1] if max_ts is None else max_ts))))
-        yield pdf.assign(arrival=pd.to_datetime(arrival * _NS_PER_US))
-
-    def close(self) -> None:
-        pass
-
-
 def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Union of closed integer intervals, as sorted disjoint intervals;
     intervals that overlap or touch (end + 1 == next start) merge."""
@@ -139,113 +94,6 @@ class SeenOffsets(StatefulProcessor):
         pass
 
 
-PROPOSAL_STATE = ("key string, proposalnumber string, product string, status string, "
-                  "deleted string, partition int, offset long, arrival long")
-_P_FIELDS = ("key", "proposalnumber", "product", "status", "deleted", "partition", "offset", "arrival")
-
-
-def _keep_latest(state, latest: pd.DataFrame, prefix: str = "") -> None:
-    """Put each document's row of ``latest`` into the map state ``state``,
-    unless the entry there is newer."""
-    for r in latest.itertuples(index=False):
-        position = (int(r.arr_us), int(r.partition), int(r.offset))
-        held = state.getValue((r.document,))
-        if held is None or (held[7], held[5], held[6]) < position:
-            state.updateValue((r.document,), (*[getattr(r, prefix + f) for f in _P_FIELDS[:5]],
-                                              position[1], position[2], position[0]))
-
-
-def _last_before(pdf: pd.DataFrame, is_marked: np.ndarray, by: str) -> pd.Series:
-    """Position of the last marked row at or before each row within its
-    ``by`` group (rows already sorted by group, then order); NaN if none."""
-    idx = pd.Series(np.where(is_marked, np.arange(len(pdf)), np.nan))
-    return idx.groupby(pdf[by].to_numpy()).ffill()
-
-
-class InForceJoin(StatefulProcessor):
-    """Per bucket of documents: each card event with the proposal in force
-    for its document at its arrival.
-
-    Input rows have ``document``, ``side`` 0 (proposal, fields ``p_*``) or 1
-    (card), ``arrival``, ``partition`` and ``offset``. Output rows are the
-    cards with ``p_*`` filled from the proposal in force, or null when none
-    is. State: the latest proposal of every document, keyed by document.
-    """
-
-    def __init__(self, out_cols) -> None:
-        self.out_cols = list(out_cols)
-
-    def init(self, handle) -> None:
-        self.proposals = handle.getMapState("proposal", "document string", PROPOSAL_STATE)
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _concat(rows)
-        if pdf.empty:
-            return
-        pdf = pdf.assign(arr_us=_micros(pdf["arrival"])).sort_values(
-            ["document", "arr_us", "side", "partition", "offset"], kind="stable").reset_index(drop=True)
-        is_p = (pdf["side"] == 0).to_numpy()
-        src = _last_before(pdf, is_p, "document")
-        cards = pdf[~is_p].reset_index(drop=True)
-        pos = src[~is_p].reset_index(drop=True)
-        has = pos.notna().to_numpy()
-        at = pos.fillna(0).astype("int64").to_numpy()
-        prior = {d: self.proposals.getValue((d,)) for d in cards.loc[~has, "document"].unique()}
-        empty = (None,) * len(_P_FIELDS)
-        fallback = [prior.get(d) or empty for d in cards["document"]]
-        for n, f in enumerate(_P_FIELDS[:5]):
-            batch_vals = pdf[f"p_{f}"].to_numpy(dtype=object)[at]
-            cards[f"p_{f}"] = [b if h else fb[n] for b, h, fb in zip(batch_vals, has, fallback)]
-        for n, f in ((5, "partition"), (6, "offset")):
-            batch_vals = pdf[f].to_numpy()[at]
-            vals = [int(b) if h else fb[n] for b, h, fb in zip(batch_vals, has, fallback)]
-            cards[f"p_{f}"] = pd.array(vals, dtype="Int32" if f == "partition" else "Int64")
-        _keep_latest(self.proposals, pdf[is_p].groupby("document", sort=False).tail(1), "p_")
-        if len(cards):
-            yield cards[self.out_cols]
-
-    def close(self) -> None:
-        pass
-
-
-class LatestProposal(StatefulProcessor):
-    """Per bucket of documents: every update of the table that holds each
-    document's latest proposal event, in order, with the entry it replaced
-    (``previous_key``, ``previous_offset``). State: the current entry of every
-    document."""
-
-    def __init__(self, out_cols) -> None:
-        self.out_cols = list(out_cols)
-
-    def init(self, handle) -> None:
-        self.current = handle.getMapState("proposal", "document string", PROPOSAL_STATE)
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _concat(rows)
-        if pdf.empty:
-            return
-        pdf = pdf.assign(arr_us=_micros(pdf["arrival"])).sort_values(
-            ["document", "arr_us", "partition", "offset"], kind="stable").reset_index(drop=True)
-        first = ~pdf["document"].duplicated().to_numpy()
-        prior = {d: self.current.getValue((d,)) for d in pdf.loc[first, "document"]}
-        prev_key = pdf.groupby("document", sort=False)["key"].shift(1).astype(object)
-        prev_off = pdf.groupby("document", sort=False)["offset"].shift(1)
-        pk, po = [], []
-        for d, f, k, o in zip(pdf["document"], first, prev_key, prev_off):
-            if f:
-                p = prior.get(d)
-                pk.append(None if p is None else p[0])
-                po.append(None if p is None else int(p[6]))
-            else:
-                pk.append(k)
-                po.append(int(o))
-        _keep_latest(self.current, pdf.groupby("document", sort=False).tail(1))
-        yield pdf.assign(previous_key=pk, previous_offset=pd.array(po, dtype="Int64"))[self.out_cols]
-
-    def close(self) -> None:
-        pass
-
-
 class ReplicaMerge(StatefulProcessor):
     """Per bucket of primary keys: the row after each key's newest applied
     change.
