@@ -30,3 +30,11 @@ def test_cards_find_proposals_of_earlier_batches_once(spark, scratch):
     assert [r.p_key for r in _run(spark, store, 1, in_force.cards_in_force, ("card", 5, "c5"))] == ["p4"]
     _run(spark, store, 2, in_force.cards_in_force, ("proposal", 0, "p0"))
     assert [r.p_key for r in _run(spark, store, 3, in_force.cards_in_force, ("card", 6, "c6"))] == ["p4"]
+
+
+def test_changelog_names_the_replaced_proposal_across_batches(spark, scratch):
+    store = in_force.open_store(spark, scratch)
+    first = _run(spark, store, 0, in_force.replaced_proposals, ("proposal", 1, "p1"), ("proposal", 2, "p2"))
+    second = _run(spark, store, 1, in_force.replaced_proposals, ("proposal", 3, "p3"))
+    assert {r.key: (r.previous_key, r.previous_offset) for r in first + second} == {
+        "p1": (None, None), "p2": ("p1", 1), "p3": ("p2", 2)}
