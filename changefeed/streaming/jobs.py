@@ -26,18 +26,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from changefeed.operators.cdc import history
 from changefeed.operators.routing import product_topic
 from changefeed.operators.temporal import latest_by_key, log_records
 from changefeed.schemas import CARD_FIELDS, CLIENT_FIELDS, CLIENT_SUBJECT, PROPOSAL_FIELDS
 from changefeed.session import STATE_STORE, is_folder, new_work_dir
 from changefeed.sources.avro_frames import decode_frames
 from changefeed.sources.json_feed import decode_json
-from changefeed.sources.tables import offset_block, read_table, read_table_stream
+from changefeed.sources.tables import distinct_records, offset_block, read_table, read_table_stream
 from changefeed.schemas import CAPTURE_START_MS
 from changefeed.streaming.in_force import (
     CARD_SRC, PROPOSAL_SRC, apply_batch, cards_in_force, open_store, replaced_proposals,
 )
-from changefeed.streaming.processors import HistoryKeeper, ReplicaMerge, SeenOffsets
+from changefeed.streaming.processors import ReplicaMerge, SeenOffsets
 
 # Buckets that key-grouped state is spread over. Each micro-batch makes at
 # most this many Python calls per stateful step, each over many keys; state
@@ -471,54 +472,43 @@ def history_feed(spark: SparkSession, tables_dir: str, table: str = "proposal",
                  max_files_per_trigger: int | None = None,
                  work_dir: str | None = None) -> DataFrame:
     """Keep the type 2 history of ``<table>_rows`` up to date from
-    ``<table>_changes``: each micro-batch closes the open version of every
-    changed key and appends the new versions. The history reads as the
-    newest emission per (key, version), over the capture-start rows as the
-    first versions."""
+    ``<table>_changes``: each micro-batch keeps its changes and writes the
+    versions of every changed key anew, so an older change that arrives late
+    moves the versions after it. The history reads as the newest emission per
+    (key, version), over the capture-start rows as the first versions."""
     work = work_dir or new_work_dir(spark, f"{table}-history")
     rows = read_table(spark, tables_dir, f"{table}_rows")
-    fields = [f for f in rows.columns if f != "key"]
-    types = [rows.schema[f].dataType.simpleString() for f in fields]
     changes = read_table_stream(spark, tables_dir, f"{table}_changes", max_files_per_trigger)
-    ch = changes.where(F.col("op").isNotNull()).select(
-        "key", "op", *[F.when(F.col("op") != "d", F.col(f"after.{f}")).alias(f) for f in fields],
-        F.col("ts_ms").alias("valid_from"), F.col("source.lsn").alias("lsn"), "partition", "offset")
-    schema = T.StructType(
-        [T.StructField("key", T.StringType()), T.StructField("version", T.IntegerType())]
-        + [rows.schema[f] for f in fields]
-        + [T.StructField("valid_from_ms", T.LongType()), T.StructField("valid_to_ms", T.LongType()),
-           T.StructField("is_current", T.BooleanType())])
-    versions = by_state_bucket(ch, "key").transformWithStateInPandas(
-        statefulProcessor=HistoryKeeper(fields, types, schema.fieldNames(), CAPTURE_START_MS),
-        outputStructType=schema, outputMode="Append", timeMode="None",
-        initialState=by_state_bucket(rows, "key"))
-    out = os.path.join(work, "out")
-    run_to_end(start(versions, out, os.path.join(work, "checkpoint"), {"versions": lambda b: b}))
-    return history_view(spark, rows, out, schema)
-
-
-def history_view(spark: SparkSession, rows: DataFrame, out_dir: str, schema: T.StructType) -> DataFrame:
+    out, kept = os.path.join(work, "out"), os.path.join(work, "kept")
+    kept_schema = T.StructType(changes.schema.fields + [T.StructField("batch_id", T.IntegerType())])
+
+    def write_versions(batch: DataFrame, batch_id: int) -> None:
+        batch.where(F.col("op").isNotNull()).write.mode("overwrite").parquet(_batch_folder(kept, "changes", batch_id))
+        known = spark.read.schema(kept_schema).parquet(os.path.join(kept, "changes")).where(F.col("batch_id") <= batch_id)
+        changed = known.where(F.col("batch_id") == batch_id).select("key").distinct()
+        versions = history(rows.join(changed, "key", "left_semi"),
+                           distinct_records(known.drop("batch_id").join(changed, "key", "left_semi")))
+        _write_outputs(versions, batch_id, out, {"versions": lambda v: v})
+
+    run_to_end(start_batches(changes, os.path.join(work, "checkpoint"), write_versions))
+    return history_view(spark, rows, out)
+
+
+def history_view(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
     """The history table from the emitted versions: the newest emission of
     each (key, version) wins; capture-start rows are the open first versions
     of keys that have not changed yet."""
     fields = [f for f in rows.columns if f != "key"]
-    base = rows.select("key", F.lit(1).alias("version"), *fields,
-                       F.lit(CAPTURE_START_MS).cast("long").alias("valid_from_ms"),
-                       F.lit(None).cast("long").alias("valid_to_ms"), F.lit(True).alias("is_current"),
+    interval = ["valid_from", "valid_to", "is_current"]
+    allv = rows.select("key", F.lit(1).alias("version"), *fields,
+                       F.timestamp_millis(F.lit(CAPTURE_START_MS)).alias("valid_from"),
+                       F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"),
                        F.lit(-1).alias("batch_id"))
     path = os.path.join(out_dir, "versions")
-    allv = base
     if is_folder(spark, path):
-        emitted = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())])
-                                    ).parquet(path)
-        allv = base.unionByName(emitted.select(*base.columns))
-    latest = latest_by_key(allv, ["key", "version"], ["batch_id"],
-                           F.struct(*fields, "valid_from_ms", "valid_to_ms", "is_current"), "v")
-    return latest.select(
-        "key", "version", *[F.col(f"v.{f}").alias(f) for f in fields],
-        F.timestamp_millis("v.valid_from_ms").alias("valid_from"),
-        F.timestamp_millis("v.valid_to_ms").alias("valid_to"),
-        F.col("v.is_current").alias("is_current"))
+        allv = allv.unionByName(spark.read.schema(allv.schema).parquet(path))
+    latest = latest_by_key(allv, ["key", "version"], ["batch_id"], F.struct(*fields, *interval), "v")
+    return latest.select("key", "version", *[F.col(f"v.{f}").alias(f) for f in fields + interval])
 
 
 def proposal_history_feed(spark: SparkSession, tables_dir: str, **options) -> DataFrame:

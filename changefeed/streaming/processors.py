@@ -17,7 +17,6 @@ the micro-batch.
 
 from __future__ import annotations
 
-import json
 import sys
 
 import numpy as np
@@ -137,87 +136,3 @@ class ReplicaMerge(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class HistoryKeeper(StatefulProcessor):
-    """Per bucket of primary keys: type 2 versions of each row, kept up to
-    date as changes arrive, in any order.
-
-    Input rows carry ``key``, ``op``, the row image ``fields`` (null for a
-    delete), ``valid_from`` (commit time, ms) and the position ``lsn``,
-    ``partition``, ``offset``. By position, each change closes the key's open
-    version (its ``valid_to`` is the change's commit time), and a create,
-    update or snapshot read opens the next one. Emits every version that a
-    micro-batch adds or alters, in its latest form. State: each key's changes,
-    since an older change that arrives late moves the versions after it.
-    """
-
-    def __init__(self, fields, field_types, out_cols, start_ms: int) -> None:
-        self.fields = list(fields)
-        self.field_types = list(field_types)
-        self.out_cols = list(out_cols)
-        self.start_ms = start_ms
-
-    def init(self, handle) -> None:
-        # A JSON list of [lsn, partition, offset, op, valid_from, image].
-        self.changes = handle.getMapState("changes", "key string", "changes string")
-
-    def _image(self, r) -> list:
-        vals = []
-        for f, t in zip(self.fields, self.field_types):
-            v = getattr(r, f)
-            if v is None or (isinstance(v, float) and v != v):
-                v = None
-            elif t in ("bigint", "int", "smallint", "tinyint"):
-                v = int(v)
-            vals.append(v)
-        return vals
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        for r in initialState.itertuples(index=False):
-            self.changes.updateValue((r.key,), (json.dumps([[_NO_POSITION, -1, -1, "r", self.start_ms, self._image(r)]]),))
-
-    @staticmethod
-    def _versions(changes: list) -> dict[int, tuple]:
-        """(image, valid_from, valid_to, is_current) of each version."""
-        out, version, is_open = {}, 0, False
-        for *_, op, ts, image in changes:
-            if is_open:
-                out[version] = (*out[version][:2], ts, False)
-            is_open = op != "d"
-            if is_open:
-                version += 1
-                out[version] = (image, ts, None, True)
-        return out
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _concat(rows)
-        if pdf.empty:
-            return
-        pdf = pdf.assign(lsn_pos=pdf["lsn"].fillna(_NO_POSITION).astype("int64"))
-        out = []
-        for k, group in pdf.groupby("key", sort=False):
-            held = self.changes.getValue((k,))
-            before = json.loads(held[0]) if held else []
-            known = {tuple(c[:3]): c for c in before}
-            for r in group.itertuples(index=False):
-                ts = None if r.valid_from is None or r.valid_from != r.valid_from else int(r.valid_from)
-                position = (int(r.lsn_pos), int(r.partition), int(r.offset))
-                known.setdefault(position, [*position, r.op, ts, self._image(r)])
-            if len(known) == len(before):  # only copies
-                continue
-            changes = [known[position] for position in sorted(known)]
-            self.changes.updateValue((k,), (json.dumps(changes),))
-            old = self._versions(before)
-            out += [(k, version, *row[0], *row[1:]) for version, row in self._versions(changes).items()
-                    if old.get(version) != row]
-        if out:
-            cols = ["key", "version", *self.fields, "valid_from_ms", "valid_to_ms", "is_current"]
-            frame = pd.DataFrame(out, columns=cols)
-            frame["version"] = frame["version"].astype("int32")
-            for c in ("valid_from_ms", "valid_to_ms", *[f for f, t in zip(self.fields, self.field_types) if t == "bigint"]):
-                frame[c] = pd.array(frame[c], dtype="Int64")
-            yield frame[self.out_cols]
-
-    def close(self) -> None:
-        pass
