@@ -140,7 +140,7 @@ def test_client_topics_stream_equals_batch_on_odd_tables(spark):
     assert spark_rows(got) == spark_rows(flow.clients_by_product(spark, odd))
 
 
-@pytest.mark.parametrize("feed", [jobs.proposal_history_feed])
+@pytest.mark.parametrize("feed", [jobs.proposal_history_feed, jobs.card_history_feed])
 def test_history_needs_no_state_per_key(spark, tables_dir, scratch, feed):
     feed(spark, tables_dir, work_dir=scratch)
     assert os.path.isdir(os.path.join(scratch, "checkpoint", "commits"))
