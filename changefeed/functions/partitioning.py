@@ -7,6 +7,8 @@ other programs publish under the same key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,29 +28,37 @@ def _mixed(value: Column, shift: int) -> Column:
     return value.bitwiseXOR(F.shiftright(value, shift))
 
 
-def _little_endian(digits: Column, start: Column, size: int) -> Column:
-    """The number in ``size`` bytes of a hex text from byte ``start`` (from 0) on."""
-    parts = [F.substr(digits, 2 * (start + i) + 1, F.lit(2)) for i in reversed(range(size))]
+def _little_endian(data: Column, start: Column, size: int) -> Column:
+    """The number in ``size`` bytes of a binary from byte ``start`` (from 0) on."""
+    parts = [F.hex(F.substring(data, start + i + 1, 1)) for i in reversed(range(size))]
     return F.conv(F.concat(*parts), 16, 10).cast("long")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def murmur2(key: Column) -> Column:
     """32-bit MurmurHash2 of binary ``key``, as a long; null for a null key."""
-    digits, size = F.hex(key), F.length(key).cast("long")
-    whole = F.floor(size / 4).cast("int")
-
-    def step(state: Column, i: Column) -> Column:
-        k = _times(_mixed(_times(_little_endian(digits, 4 * i, 4)), 24))
-        return _times(state).bitwiseXOR(k)
-
-    start = size.bitwiseXOR(F.lit(_SEED).cast("long"))
-    words = F.when(whole > 0, F.sequence(F.lit(0), whole - 1)).otherwise(F.array().cast("array<int>"))
-    h = F.aggregate(words, start, step)
-    rest = size % 4
-    tail = F.when(rest == 1, _little_endian(digits, 4 * whole, 1)).when(rest == 2, _little_endian(digits, 4 * whole, 2)).when(
-        rest == 3, _little_endian(digits, 4 * whole, 3))
-    return F.transform(F.array(F.when(rest == 0, h).otherwise(_times(h.bitwiseXOR(tail)))),
-                       lambda x: _mixed(_times(_mixed(x, 13)), 15))[0]
+    def hashed(data: Column) -> Column:
+        size = F.length(data).cast("long")
+        whole = F.floor(size / 4).cast("int")
+        places = F.when(whole > 0, F.sequence(F.lit(0), whole - 1)).otherwise(F.array().cast("array<int>"))
+        # One pass for each step: a step uses its input twice, so nesting them would repeat all earlier ones.
+        words = F.transform(places, lambda i: _little_endian(data, 4 * i, 4))
+        for step in (_times, lambda w: _mixed(w, 24), _times):
+            words = F.transform(words, step)
+        h = F.aggregate(words, size.bitwiseXOR(F.lit(_SEED).cast("long")), lambda state, w: _times(state).bitwiseXOR(w))
+        rest = size % 4
+        tail = F.when(rest == 1, _little_endian(data, 4 * whole, 1)).when(rest == 2, _little_endian(data, 4 * whole, 2)).when(
+            rest == 3, _little_endian(data, 4 * whole, 3))
+        h = F.when(rest == 0, h).otherwise(_once(h.bitwiseXOR(tail), _times))
+        for step in (lambda x: _mixed(x, 13), _times, lambda x: _mixed(x, 15)):
+            h = _once(h, step)
+        return h
+
+    return _once(key, hashed)
 
 
 def key_partition(key: Column, partitions: int) -> Column:

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.functions.partitioning import key_partition
+from changefeed.operators.graph import write_table
 from changefeed.operators.numbering import number_rows
 from changefeed.operators.temporal import log_records
 from changefeed.session import is_folder, write_text
@@ -129,8 +130,9 @@ class JobRun:
         """
         folder = f"run-{uuid.uuid4().hex}"
         own = F.coalesce(key_partition(F.col("key"), partitions), F.col("source_partition") % partitions)
-        numbered = number_rows(records.select(*PUBLISHED, own.alias("partition")), ["topic", "partition"],
-                               [F.col(c) for c in ("timestamp", "source_partition", "source_offset")], "offset")
+        # Numbering reads its rows twice, so they are written first: records are decoded once.
+        rows = write_table(records.select(*PUBLISHED, own.alias("partition")), "publishing")
+        numbered = number_rows(rows, ["topic", "partition"], [F.col(c) for c in ("timestamp", "source_partition", "source_offset")], "offset")
         place = F.concat("topic", F.lit("/"), F.col("partition").cast("string"))
         numbered = numbered.withColumn("offset", F.col("offset") + _by_key(self.next, place, 0))
         following = dict(self.next)

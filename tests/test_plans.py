@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from changefeed.operators.temporal import log_records
 from changefeed.plans import changes, flow
 from changefeed.sources.tables import read_table
@@ -61,3 +63,11 @@ def test_stream_copy_removal_splits_topic_partitions(spark, tables_dir):
     plan = once_per_record(read_table_stream(spark, tables_dir, "client_feed"))._jdf.queryExecution().analyzed().toString()
     step = next(line for line in plan.splitlines() if "TransformWithStateInPySpark" in line)
     assert "offset_block" in step or "offset_block" in plan.split(step, 1)[1].splitlines()[1]
+
+
+def test_key_hash_reads_the_key_once(spark):
+    from changefeed.functions.partitioning import murmur2
+
+    plan = spark.range(1).select(murmur2(F.encode(F.col("id").cast("string"), "UTF-8")))._jdf.queryExecution().analyzed().toString()
+    # The key stands in the expression once, and in the column's name.
+    assert plan.lower().count("encode(") == 2

@@ -137,3 +137,20 @@ def test_recovered_clients_are_published_once(spark, tables_dir, scratch):
     clients = decode_frames(sent, read_table(spark, tables_dir, "schema_versions"), CLIENT_SUBJECT, CLIENT_FIELDS)
     assert sorted(map(tuple, clients.select(*CLIENT_FIELDS).collect())) == sorted(tuple(r[f] for f in CLIENT_FIELDS) for r in both)
     assert sent.select("partition", "offset").distinct().count() == sent.count()
+
+
+def test_records_are_worked_out_once_to_be_published(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(n):
+        seen.add(1)
+        return b"v%d" % n
+
+    # Records made up for the test.
+    records = spark.range(40).select(
+        F.lit("letters").alias("topic"), F.timestamp_seconds("id").alias("timestamp"), F.encode(F.col("id").cast("string"), "UTF-8").alias("key"),
+        F.udf(counted, "binary")("id").alias("value"), F.lit(0).alias("source_partition"), F.col("id").alias("source_offset"),
+        *[F.lit(None).cast("string").alias(c) for c in ("source_topic", "outcome", "reason")])
+    topic_store.JobRun(spark, scratch, "copy").publish(records, ["letters"], 3)
+    assert topic_store.read_topic(spark, scratch, "letters").count() == 40
+    assert seen.value == 40
