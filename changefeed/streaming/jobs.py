@@ -484,10 +484,12 @@ def history_feed(spark: SparkSession, tables_dir: str, table: str = "proposal",
 
     def write_versions(batch: DataFrame, batch_id: int) -> None:
         batch.where(F.col("op").isNotNull()).write.mode("overwrite").parquet(_batch_folder(kept, "changes", batch_id))
-        known = spark.read.schema(kept_schema).parquet(os.path.join(kept, "changes")).where(F.col("batch_id") <= batch_id)
-        changed = known.where(F.col("batch_id") == batch_id).select("key").distinct()
-        versions = history(rows.join(changed, "key", "left_semi"),
-                           distinct_records(known.drop("batch_id").join(changed, "key", "left_semi")))
+        known = spark.read.schema(kept_schema).parquet(os.path.join(kept, "changes"))
+        new = known.where((F.col("batch_id") == batch_id) & F.col("key").isNotNull())
+        changed = new.select("key").distinct()
+        # Only earlier changes can be of other keys, so only they are joined.
+        earlier = known.where(F.col("batch_id") < batch_id).join(changed, "key", "left_semi")
+        versions = history(rows.join(changed, "key", "left_semi"), distinct_records(new.unionByName(earlier).drop("batch_id")))
         _write_outputs(versions, batch_id, out, {"versions": lambda v: v})
 
     run_to_end(start_batches(changes, os.path.join(work, "checkpoint"), write_versions))
