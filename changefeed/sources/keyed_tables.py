@@ -59,7 +59,8 @@ class KeyedTables:
         written, with any columns the table does not keep."""
         path = os.path.join(self.folder, name, f"merge-{uuid.uuid4().hex}")
         bucketed = rows.withColumn("_bucket", bucket_of(self.keys[name]))
-        bucketed.write.partitionBy("_bucket").parquet(path)
+        # One task writes a bucket, so the number of files does not grow with the tasks before.
+        bucketed.repartition("_bucket").write.partitionBy("_bucket").parquet(path)
         written = {str(b): f"{path}/_bucket={b}" for b in buckets}
         self.places[name] = self.places[name] | {b: p if is_folder(self.spark, p) else None for b, p in written.items()}
         return self.spark.read.schema(bucketed.schema).parquet(path).drop("_bucket")

@@ -36,6 +36,8 @@ _RECORDS = ("source string, key binary, value binary, topic string, partition in
             "arrival timestamp, week date")
 _SCHEMAS = {"proposals": "proponentdocument string, product string",
             "counts": "week date, stage string, outcome string, records long"}
+# What decoding gives and no count reads; records are kept without it.
+_UNUSED = ("record_key_bytes", "raw_value", "reason", "op", "ts_ms", "field_names")
 _KEYS = {"proposals": "proponentdocument", "counts": "week"}
 
 
@@ -47,13 +49,16 @@ def count_week(store: KeyedTables, records: DataFrame, batch: int) -> None:
     """Count one week of ``records`` and keep its proposals, once a batch."""
     if store.batch is not None and batch <= store.batch:
         return
-    decoded = [decode_json(records.where(F.col("source") == name), fields).persist()
+    decoded = [decode_json(records.where(F.col("source") == name), fields).drop(*_UNUSED).persist()
                for name, fields in (("proposal_feed", PROPOSAL_FIELDS), ("card_feed", CARD_FIELDS))]
     try:
         # Proposals of earlier weeks stand before every record of this one.
         known = store.read("proposals").select(
             "*", F.timestamp_micros(F.lit(0)).alias("arrival"), F.lit(-1).alias("source_partition"),
             F.lit(-1).cast("long").alias("source_offset"))
+        # Only those whose holder gets a card this week can be found by one.
+        holders = feeds.card_events(decoded[1]).select(F.col("portadordocument").alias("proponentdocument")).distinct()
+        known = known.join(holders, "proponentdocument", "left_semi")
         week = records.select("week").first().week
         counts = [(week, *c) for c in stage_counts(*decoded, in_force=known).collect()]
         _LOG.info("week %s: %s", week, ", ".join(f"{stage} {outcome} {n}" for _, stage, outcome, n in counts))
