@@ -8,6 +8,7 @@ other programs publish under the same key.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,10 +29,15 @@ def _mixed(value: Column, shift: int) -> Column:
     return value.bitwiseXOR(F.shiftright(value, shift))
 
 
-def _little_endian(data: Column, start: Column, size: int) -> Column:
-    """The number in ``size`` bytes of a binary from byte ``start`` (from 0) on."""
-    parts = [F.hex(F.substring(data, start + i + 1, 1)) for i in reversed(range(size))]
-    return F.conv(F.concat(*parts), 16, 10).cast("long")
+def _big_endian(data: Column, start: Column) -> Column:
+    """The number in up to four bytes of a binary from byte ``start`` (from 0) on."""
+    return F.conv(F.hex(F.substring(data, start + 1, F.lit(4))), 16, 10).cast("long")
+
+
+def _turned(value: Column, size: int) -> Column:
+    """The number with the ``size`` bytes of ``value`` in opposite order."""
+    parts = [F.shiftleft(F.shiftright(value, 8 * i).bitwiseAND(F.lit(0xFF)), 8 * (size - 1 - i)) for i in range(size)]
+    return reduce(Column.bitwiseOR, parts)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -46,13 +52,12 @@ def murmur2(key: Column) -> Column:
         whole = F.floor(size / 4).cast("int")
         places = F.when(whole > 0, F.sequence(F.lit(0), whole - 1)).otherwise(F.array().cast("array<int>"))
         # One pass for each step: a step uses its input twice, so nesting them would repeat all earlier ones.
-        words = F.transform(places, lambda i: _little_endian(data, 4 * i, 4))
-        for step in (_times, lambda w: _mixed(w, 24), _times):
+        words = F.transform(places, lambda i: _big_endian(data, 4 * i))
+        for step in (lambda w: _turned(w, 4), _times, lambda w: _mixed(w, 24), _times):
             words = F.transform(words, step)
         h = F.aggregate(words, size.bitwiseXOR(F.lit(_SEED).cast("long")), lambda state, w: _times(state).bitwiseXOR(w))
         rest = size % 4
-        tail = F.when(rest == 1, _little_endian(data, 4 * whole, 1)).when(rest == 2, _little_endian(data, 4 * whole, 2)).when(
-            rest == 3, _little_endian(data, 4 * whole, 3))
+        tail = _once(_big_endian(data, 4 * whole), lambda w: F.when(rest == 1, w).when(rest == 2, _turned(w, 2)).otherwise(_turned(w, 3)))
         h = F.when(rest == 0, h).otherwise(_once(h.bitwiseXOR(tail), _times))
         for step in (lambda x: _mixed(x, 13), _times, lambda x: _mixed(x, 15)):
             h = _once(h, step)

@@ -54,7 +54,8 @@ def _outcomes(decoded: DataFrame, topic: Column, key: Column, fields: Sequence[s
     gives both."""
     good = F.col("outcome") == "event"
     reason = F.coalesce("reason", F.concat(F.lit("missing "), F.array_join(missing_fields(required), ", "))) if required else F.col("reason")
-    rows = decoded.where(F.col("outcome") != "tombstone").select(
+    # Tombstones are known by their null value; asking for the outcome would decode every record twice.
+    rows = decoded.where(F.col("raw_value").isNotNull()).select(
         F.when(good, topic).otherwise(F.lit(DEAD_LETTERS)).alias("to"),
         F.when(good, F.col("arrival")).otherwise(F.col("timestamp")).alias("timestamp"),
         F.when(good, F.encode(key, "UTF-8")).otherwise(F.col("record_key_bytes")).alias("key"),

@@ -193,6 +193,11 @@ def decode_frames(df: DataFrame, schema_versions: DataFrame, subject: str,
     )
 
 
+def _byte(n: Column) -> Column:
+    """The binary of one byte with the value ``n``, cut from all 256."""
+    return F.substring(F.lit(bytes(range(256))), (n + 1).cast("int"), F.lit(1))
+
+
 def _varint(n: Column) -> Column:
     """Avro variable-length encoding of a non-negative long ``n`` (already
     zigzag-encoded), as binary. Lengths of Spark strings fit in five bytes."""
@@ -200,10 +205,10 @@ def _varint(n: Column) -> Column:
     for i in range(5):
         chunk = F.shiftright(n, 7 * i)
         more = F.shiftright(n, 7 * (i + 1)) > 0
-        byte = F.when(more, (chunk % 128) + 128).otherwise(chunk % 128)
-        part = F.unhex(F.lpad(F.hex(byte), 2, "0"))
+        part = _byte(F.when(more, (chunk % 128) + 128).otherwise(chunk % 128))
         parts.append(part if i == 0 else F.when(chunk > 0, part).otherwise(F.unhex(F.lit(""))))
-    return F.concat(*parts)
+    # Most strings are short, and their length is a single byte.
+    return F.when(n < 128, _byte(n)).otherwise(F.concat(*parts))
 
 
 def avro_string(c: Column) -> Column:

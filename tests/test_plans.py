@@ -71,3 +71,14 @@ def test_key_hash_reads_the_key_once(spark):
     plan = spark.range(1).select(murmur2(F.encode(F.col("id").cast("string"), "UTF-8")))._jdf.queryExecution().analyzed().toString()
     # The key stands in the expression once, and in the column's name.
     assert plan.lower().count("encode(") == 2
+
+
+def test_records_are_decoded_once_to_be_published(spark, tables_dir):
+    from changefeed.plans.publishing import _outcomes
+    from changefeed.schemas import PROPOSAL_FIELDS
+    from changefeed.sources.json_feed import decode_json
+
+    records = read_table(spark, tables_dir, "proposal_feed").withColumn("arrival", F.col("timestamp"))
+    events = _outcomes(decode_json(records, PROPOSAL_FIELDS), F.lit("t"), F.col("proponentdocument"), PROPOSAL_FIELDS, 1, PROPOSAL_FIELDS)
+    # Leaving tombstones out does not check all values before they are checked.
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("lengthOfJsonArray") == 1
