batch_stage_counts: look each week's cards up once

Symptom: every weekly micro-batch looked its cards up twice, worked its latest proposals out three times and read the table of earlier proposals once for each of these lookups' steps.
Evidence: Spark's event log of one batch_stage_counts run over sf0.01 (local session, 14 weeks) shows 108,160 rows read in 723 stages, with 5.3 MB shuffled and 81 s of task CPU.
Fix: one row per card gives both its client and its route outcome; the earlier proposals that a week's cards can find and the week's latest proposals are kept for the rest of the micro-batch; week names come from the folders instead of a read of all records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2621 -> 1880 s, shuffle 4.92 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 12.26 -> 7.30 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 6640 -> 5489 s, shuffle 32.27 -> 21.33 GB, spill 0.00 -> 0.00 GB, read 68.47 -> 41.51 GB, longest task 33 -> 25 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 2441 -> 2115 s, shuffle 4.95 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 7.42 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 554 -> 554 MB.

@@ -403,16 +403,13 @@ def stage_counts(decoded_proposals: DataFrame, decoded_cards: DataFrame, in_forc
     if in_force is not None:
         proposals = proposals.unionByName(in_force, allowMissingColumns=True)
     joined = cards_with_proposal(proposals, feeds.card_events(decoded_cards), "left")
-    clients = joined.select(
-        F.lit("client").alias("stage"),
-        F.when(F.col("proposal").isNotNull(), F.lit("matched")).otherwise(F.lit("unmatched")).alias("outcome"),
-    )
-    routes = joined.where(F.col("proposal").isNotNull()).select(
-        F.lit("route").alias("stage"),
-        F.coalesce(product_topic(F.col("proposal.product")), F.lit("dropped")).alias("outcome"),
-    )
-    counted = reads.unionByName(clients).unionByName(routes).groupBy("stage", "outcome").agg(
-        F.count(F.lit(1)).alias("records"))
+    matched = F.col("proposal").isNotNull()
+    # Each card's row gives both of its outcomes, so cards are looked up once.
+    outcomes = joined.select(
+        F.when(matched, F.lit("matched")).otherwise(F.lit("unmatched")).alias("client"),
+        F.when(matched, F.coalesce(product_topic(F.col("proposal.product")), F.lit("dropped"))).alias("route"),
+    ).unpivot([], ["client", "route"], "stage", "outcome").where(F.col("outcome").isNotNull())
+    counted = reads.unionByName(outcomes).groupBy("stage", "outcome").agg(F.count(F.lit(1)).alias("records"))
     spark = decoded_proposals.sparkSession
     domain = spark.createDataFrame(STAGE_OUTCOMES, "stage string, outcome string")
     return domain.join(counted, ["stage", "outcome"], "left").select(

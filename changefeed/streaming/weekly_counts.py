@@ -51,6 +51,7 @@ def count_week(store: KeyedTables, records: DataFrame, batch: int) -> None:
         return
     decoded = [decode_json(records.where(F.col("source") == name), fields).drop(*_UNUSED).persist()
                for name, fields in (("proposal_feed", PROPOSAL_FIELDS), ("card_feed", CARD_FIELDS))]
+    held = [*decoded]
     try:
         # Proposals of earlier weeks stand before every record of this one.
         known = store.read("proposals").select(
@@ -58,17 +59,19 @@ def count_week(store: KeyedTables, records: DataFrame, batch: int) -> None:
             F.lit(-1).cast("long").alias("source_offset"))
         # Only those whose holder gets a card this week can be found by one.
         holders = feeds.card_events(decoded[1]).select(F.col("portadordocument").alias("proponentdocument")).distinct()
-        known = known.join(holders, "proponentdocument", "left_semi")
+        known = known.join(holders, "proponentdocument", "left_semi").persist()
+        held.append(known)
         week = records.select("week").first().week
         counts = [(week, *c) for c in stage_counts(*decoded, in_force=known).collect()]
         _LOG.info("week %s: %s", week, ", ".join(f"{stage} {outcome} {n}" for _, stage, outcome, n in counts))
         new = latest_by_key(feeds.proposal_events(decoded[0]), ["proponentdocument"],
-                            ["arrival", "source_partition", "source_offset"], F.col("product"), "product")
+                            ["arrival", "source_partition", "source_offset"], F.col("product"), "product").persist()
+        held.append(new)
         buckets = store.touched("proposals", new)
         kept = store.read("proposals", buckets).join(new, "proponentdocument", "left_anti")
         store.write("proposals", kept.unionByName(new), buckets)
     finally:
-        for d in decoded:
+        for d in held:
             d.unpersist()
     rows = store.spark.createDataFrame(counts, _SCHEMAS["counts"])
     buckets = store.touched("counts", rows)
@@ -98,8 +101,9 @@ def count_weeks(spark: SparkSession, tables_dir: str, work_dir: str) -> None:
         records = records.where(F.col("week") > F.lit(last))
     apart = os.path.join(work_dir, f"apart-{uuid.uuid4().hex}")
     records.write.partitionBy("week").parquet(apart)
-    weeks = spark.read.schema(_RECORDS).parquet(apart).select("week").distinct().collect()
-    for week in sorted(f"week={r.week}" for r in weeks):
+    # The names of the folders tell the weeks, so no record is read for them.
+    files = spark.read.schema(_RECORDS).parquet(apart).inputFiles()
+    for week in sorted({file.split("/")[-2] for file in files}):
         move_folder(spark, os.path.join(apart, week), os.path.join(work_dir, "weeks", week))
         _count_waiting(spark, work_dir)
 

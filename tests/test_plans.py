@@ -82,3 +82,12 @@ def test_records_are_decoded_once_to_be_published(spark, tables_dir):
     events = _outcomes(decode_json(records, PROPOSAL_FIELDS), F.lit("t"), F.col("proponentdocument"), PROPOSAL_FIELDS, 1, PROPOSAL_FIELDS)
     # Leaving tombstones out does not check all values before they are checked.
     assert events._jdf.queryExecution().optimizedPlan().toString().count("lengthOfJsonArray") == 1
+
+
+def _lookups(df) -> int:
+    """How often the proposals in force are looked up."""
+    return len(re.findall(r"Join LeftOuter, [^\n]*_seg_bucket#", df._jdf.queryExecution().optimizedPlan().toString()))
+
+
+def test_stage_counts_look_each_card_up_once(spark, tables_dir):
+    assert _lookups(flow.onboarding_stage_counts(spark, tables_dir)) == 1
