onboarding_funnel_weekly: count clients and routed clients from one lookup

Symptom: the weekly funnel shuffled many times what it reads, since it looked every card's proposal up twice, once to count clients and once to count those with a product topic.
Evidence: over the 4.8 MB of both topic tables at sf0.1, onboarding_funnel_weekly wrote 41.7 MB of shuffle data and read 68 MB in 35 exchanges; over ten times as much it wrote 410 MB.
Fix: routing can keep clients without a topic, so one row per client serves both counts and the lookup stands in the plan once. Nothing is newly broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1547 -> 895 s, shuffle 4.23 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 7623 -> 4470 s, shuffle 25.22 -> 14.63 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1506 -> 999 s, shuffle 4.23 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -25,9 +25,11 @@ def product_topic(product: Column, products: Sequence[str] = ROUTED_PRODUCTS,
     return F.when(word.isNotNull(), F.concat(F.lit(prefix), word))
 
 
-def route(df: DataFrame, product_col: str = "product", out: str = "topic") -> DataFrame:
-    """Keep events whose product has a topic, with that topic in ``out``."""
-    return df.withColumn(out, product_topic(F.col(product_col))).where(F.col(out).isNotNull())
+def route(df: DataFrame, product_col: str = "product", out: str = "topic", keep_unrouted: bool = False) -> DataFrame:
+    """Keep events whose product has a topic, with that topic in ``out``. With
+    ``keep_unrouted`` the others stay too, with a null topic."""
+    routed = df.withColumn(out, product_topic(F.col(product_col)))
+    return routed if keep_unrouted else routed.where(F.col(out).isNotNull())
 
 
 def unrouted(df: DataFrame, product_col: str = "product") -> DataFrame:

@@ -373,13 +373,13 @@ def onboarding_funnel_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     cards = dc.where(created).select("timestamp", F.lit("cards").alias("kind"))
     clients = to_client_events(cards_with_proposal(
         feeds.proposal_events(dp), feeds.card_events(dc), "inner"))
-    clients_ts = clients.select("timestamp", F.lit("clients").alias("kind"))
-    routed = route(clients).select("timestamp", F.lit("routed").alias("kind"))
-    allk = proposals.unionByName(cards).unionByName(clients_ts).unionByName(routed)
+    # A client's row also tells whether it is routed, so cards are looked up once.
+    clients = route(clients, keep_unrouted=True).select("timestamp", F.lit("clients").alias("kind"), "topic")
+    allk = proposals.unionByName(cards).unionByName(clients, allowMissingColumns=True)
     weekly = allk.withColumn("week", utc_week(F.col("timestamp")))
-    kinds = ["proposals", "cards", "clients", "routed"]
     return weekly.groupBy("week").agg(
-        *[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in kinds])
+        *[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in ("proposals", "cards", "clients")],
+        F.count("topic").alias("routed"))
 
 
 STAGE_OUTCOMES = (

@@ -48,3 +48,8 @@ def test_each_outcome_of_odd_records_counts_once(spark, write_logs):
 
 def test_empty_logs_count_nothing(spark, write_logs):
     assert {r.records for r in flow.onboarding_stage_counts(spark, write_logs([], [])).collect()} == {0}
+
+
+def test_weekly_funnel_counts_odd_records_once(spark, write_logs):
+    # Only creations count as proposals and cards; every matched card is a client.
+    assert [tuple(r) for r in flow.onboarding_funnel_weekly(spark, write_logs(PROPOSALS, CARDS)).collect()] == [(dt.date(2026, 3, 2), 2, 4, 4, 3)]

@@ -91,3 +91,7 @@ def _lookups(df) -> int:
 
 def test_stage_counts_look_each_card_up_once(spark, tables_dir):
     assert _lookups(flow.onboarding_stage_counts(spark, tables_dir)) == 1
+
+
+def test_weekly_funnel_looks_each_card_up_once(spark, tables_dir):
+    assert _lookups(flow.onboarding_funnel_weekly(spark, tables_dir)) == 1
