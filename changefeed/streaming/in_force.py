@@ -82,25 +82,29 @@ def apply_batch(store: KeyedTables, batch: DataFrame, number: int, result: Calla
         batch.write.format("noop").mode("overwrite").save()
         return
     batch = batch.withColumn("place", F.concat_ws("/", "src", "partition")).persist(StorageLevel.DISK_ONLY)
+    places = store.read("places")
+    events = stamp(batch, places).where("outcome = 'event'").persist(StorageLevel.DISK_ONLY)
     try:
-        places = store.read("places")
-        events = stamp(batch, places).where("outcome = 'event'")
+        reached = batch.groupBy("place").agg(F.max("offset").alias("last"), F.max("timestamp").alias("latest"))
+        reached = places.unionByName(reached).groupBy("place").agg(F.max("last").alias("last"), F.max("latest").alias("latest"))
         proposals = events.where(F.col("src") == PROPOSAL_SRC).select(
             "document", "arrival", F.lit(0).alias("side"), "partition", "offset", "timestamp",
             F.struct("key", "proposalnumber", "product", "status", "deleted", "partition", "offset").alias("proposal"))
+        # These read the records and then the events in one pass each, before steps that
+        # run side by side and would each work out what is not kept yet.
+        place_buckets = store.touched("places", reached)
+        buckets = store.touched("proposals", proposals)
         held = store.read("proposals")
         known = held.select(
             "document", F.timestamp_micros(F.lit(0)).alias("arrival"), F.lit(0).alias("side"), F.lit(-1).alias("partition"),
             F.lit(-1).cast("long").alias("offset"), F.lit(None).cast("timestamp").alias("timestamp"), "proposal")
         write(result(known, proposals, events), number)
 
-        buckets = store.touched("proposals", batch.where((F.col("src") == PROPOSAL_SRC) & (F.col("outcome") == "event")))
         entry = ["arrival", "partition", "offset", "proposal"]
         merged = store.read("proposals", buckets).unionByName(proposals.select("document", *entry))
         store.write("proposals", latest_by_key(merged, ["document"], entry[:3], F.struct(*entry), "e").select("document", "e.*"), buckets)
-        reached = batch.groupBy("place").agg(F.max("offset").alias("last"), F.max("timestamp").alias("latest"))
-        reached = places.unionByName(reached).groupBy("place").agg(F.max("last").alias("last"), F.max("latest").alias("latest"))
-        store.write("places", reached, store.touched("places", reached))
+        store.write("places", reached, place_buckets)
         store.commit(number)
     finally:
+        events.unpersist()
         batch.unpersist()

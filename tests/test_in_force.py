@@ -38,3 +38,19 @@ def test_changelog_names_the_replaced_proposal_across_batches(spark, scratch):
     second = _run(spark, store, 1, in_force.replaced_proposals, ("proposal", 3, "p3"))
     assert {r.key: (r.previous_key, r.previous_offset) for r in first + second} == {
         "p1": (None, None), "p2": ("p1", 1), "p3": ("p2", 2)}
+
+
+def test_events_are_stamped_once_for_all_that_read_them(spark, scratch):
+    read = []
+
+    def result(known, proposals, events):
+        joined = in_force.cards_in_force(known, proposals, events)
+        leaves = joined._jdf.queryExecution().optimizedPlan().collectLeaves()
+        read.extend(leaves.apply(i).output().mkString(" ") for i in range(leaves.size()))
+        return joined
+
+    rows = _run(spark, in_force.open_store(spark, scratch), 0, result, ("proposal", 1, "p1"), ("card", 2, "c2"), ("card", 2, "c2"))
+    assert [r.p_key for r in rows] == ["p1", "p1"]
+    # Records come with their arrival, which is not worked out again.
+    records = [columns for columns in read if "outcome#" in columns]
+    assert records and all("arrival#" in columns for columns in records)
